@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from moodcast.functions.text import has_visible_text
+from moodcast.functions.time import seconds_to_timestamp
 
 REASONS = ("null_value", "not_json", "not_object", "bad_type", "no_text")
 
@@ -120,7 +121,7 @@ def decode_posts(messages: DataFrame) -> DataFrame:
     return d.select(
         "partition", "offset",
         F.col("timestamp").alias("broker_time"),
-        F.timestamp_seconds("event_seconds").alias("event_time"),
+        seconds_to_timestamp("event_seconds").alias("event_time"),
         "user", "text", status.alias("status"))
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from moodcast.functions.rules import RULE_A, RULE_B, keyword_class, market_signal, polarity
+from moodcast.functions.time import seconds_to_timestamp
 
 CLASSES = ("positive", "negative", "neutral")
 
@@ -96,7 +97,7 @@ def latest_post_per_user(df: DataFrame) -> DataFrame:
 
 def event_time(seconds: str = "timestamp"):
     """Producer time in epoch seconds as a timestamp, fraction kept."""
-    return F.timestamp_seconds(F.col(seconds))
+    return seconds_to_timestamp(F.col(seconds))
 
 
 def by_hour(df: DataFrame) -> DataFrame:

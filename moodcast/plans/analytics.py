@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodcast.functions.rules import polarity
+from moodcast.functions.time import seconds_to_timestamp
 from moodcast.operators import latency, messages, near_duplicates, sketches, vader
 from moodcast.sources.tables import LEXICON, POST_MESSAGES, SCORED_POSTS, read_table
 
@@ -29,7 +30,7 @@ def approx_score_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate daily median, 90th and 99th percentile of stored scores."""
     s = (_store(spark, tables_dir).select("timestamp", "score")
          .where(F.col("timestamp").isNotNull() & F.col("score").isNotNull()))
-    return sketches.quantiles_per_day(s, F.to_date(F.timestamp_seconds("timestamp")), "score")
+    return sketches.quantiles_per_day(s, F.to_date(seconds_to_timestamp("timestamp")), "score")
 
 
 def latency_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:

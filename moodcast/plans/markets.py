@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodcast.functions.rules import market_signal
+from moodcast.functions.time import seconds_to_timestamp
 from moodcast.operators import mentions, quotes, store, ticks
 from moodcast.sources.tables import (
     PRICE_TICKS,
@@ -159,7 +160,7 @@ def post_price_asof(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("timestamp").isNotNull())
     tickers = _tickers(spark, tables_dir)
     m = mentions.doc_mentions(docs, tickers, keep=("timestamp",)).select(
-        "doc_id", "symbol", F.timestamp_seconds("timestamp").alias("event_time"))
+        "doc_id", "symbol", seconds_to_timestamp("timestamp").alias("event_time"))
     t = ticks.counting_ticks(_ticks(spark, tables_dir), tickers)
     return mentions.price_asof(m, t)
 

@@ -26,6 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from moodcast.functions.rules import RULE_A, RULE_B, keyword_class, polarity
 from moodcast.functions.text import cashtag_symbols
+from moodcast.functions.time import seconds_to_timestamp
 from moodcast.operators import quotes, store
 from moodcast.operators.latency import timed_scores
 from moodcast.operators.lexicon import LexiconLookup, score_columns
@@ -102,7 +103,7 @@ def score_posts(messages: DataFrame, lexicon: DataFrame, out_dir: str, checkpoin
         cols = score_columns(F.col("text"), lookup)
         scored = good.select(
             "partition", "offset", F.col("timestamp").alias("broker_time"),
-            F.timestamp_seconds("event_seconds").alias("event_time"), "user", "text",
+            seconds_to_timestamp("event_seconds").alias("event_time"), "user", "text",
             cols["score"].alias("score"))
         scored = scored.select("*", polarity("score").alias("sentiment"),
                                keyword_class("text", RULE_A).alias("nb_prediction"),
@@ -177,7 +178,7 @@ WINDOW_SCHEMA = ("window_start timestamp, window_end timestamp, n_docs bigint, p
 def windowed_sentiment(scored: DataFrame, log_path: str, checkpoint: str,
                        trigger: dict | None = None, duration: str = "5 minutes") -> StreamingQuery:
     """Sentiment per event-time window; late documents update their own window."""
-    w = F.window(F.timestamp_seconds("timestamp"), duration)
+    w = F.window(seconds_to_timestamp("timestamp"), duration)
     agg = (scored.where(F.col("timestamp").isNotNull()).groupBy(w.alias("w"))
            .agg(F.count(F.lit(1)).alias("n_docs"), *store.class_counts(),
                 F.sum("score").alias("score_sum"), F.count("score").alias("n_scored"))
