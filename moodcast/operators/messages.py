@@ -26,6 +26,7 @@ from pyspark.sql.window import Window
 
 from moodcast.functions.text import has_visible_text
 from moodcast.functions.time import seconds_to_timestamp
+from moodcast.operators.once import with_columns_once
 
 REASONS = ("null_value", "not_json", "not_object", "bad_type", "no_text")
 
@@ -77,16 +78,15 @@ def parse_messages(messages: DataFrame) -> DataFrame:
               .when(~F.col("__is_object"), "not_object")
               .when(~(ts_ok & user_ok & text_ok), "bad_type")
               .when(~has_visible_text(text), "no_text"))
-    return (parsed
-            .withColumns({
-                "event_seconds": F.when(ts_number, F.try_variant_get(v, "$.timestamp", "double")),
-                "user": F.when(user_string, F.try_variant_get(v, "$.user", "string")),
-                "text": text,
-                "user_is_string": user_string,
-                "has_number_timestamp": ts_number,
-                "reason": reason,
-            })
-            .drop("__v", "__is_object", "__ts_t", "__user_t", "__text_t"))
+    derived = {
+        "event_seconds": F.when(ts_number, F.try_variant_get(v, "$.timestamp", "double")),
+        "user": F.when(user_string, F.try_variant_get(v, "$.user", "string")),
+        "text": text,
+        "user_is_string": user_string,
+        "has_number_timestamp": ts_number,
+        "reason": reason,
+    }
+    return with_columns_once(parsed, list(messages.columns), derived)
 
 
 def distinct_deliveries(messages: DataFrame) -> DataFrame:

@@ -11,7 +11,9 @@ The similarity join is exact and runs as ordinary joins:
    each (Bayardo et al., WWW 2007; Vernica et al., SIGMOD 2010). Candidate
    pairs come from an equi-join on (prefix token, partner length), where each
    set only asks for partners whose length passes the length filter
-   ``ceil(t n) <= m <= n``. Rare-first ordering keeps prefix groups small.
+   ``ceil(t n) <= m <= n``. The positional filter (Xiao et al., WWW 2008)
+   drops pairs that cannot reach the needed overlap from the shared token's
+   positions. Rare-first ordering keeps prefix groups small.
 3. Candidates are verified with exact integer arithmetic on the set sizes.
 4. Components come from iterative minimum-label propagation over the
    verified edges, with each round checkpointed to the shared checkpoint
@@ -58,24 +60,32 @@ def similar_set_pairs(sets: DataFrame, threshold: float) -> DataFrame:
     n = F.size("order")
     prefix_len = n - F.floor(_ceil_div(F.lit(num) * n, F.lit(den))).cast("int") + 1
     prefixed = (ordered.join(sized, "sid")
-                .select("sid", "wset", "n",
+                .select("sid", "n",
                         F.transform(F.slice("order", 1, prefix_len), lambda s: s.token)
                         .alias("prefix")))
-    probe = prefixed.select("sid", "wset", "n", F.explode("prefix").alias("token"))
+    probe = prefixed.select("sid", "n", F.posexplode("prefix").alias("pos", "token"))
     min_len = F.floor(_ceil_div(F.lit(num) * F.col("n"), F.lit(den))).cast("int")
     asks = probe.select(
-        F.col("sid").alias("a"), F.col("wset").alias("wa"), F.col("n").alias("na"), "token",
+        F.col("sid").alias("a"), F.col("n").alias("na"), F.col("pos").alias("pa"), "token",
         F.explode(F.sequence(min_len, F.col("n"))).alias("m"))
-    offers = probe.select(F.col("sid").alias("b"), F.col("wset").alias("wb"),
-                          F.col("n").alias("m"), "token")
+    offers = probe.select(F.col("sid").alias("b"), F.col("n").alias("m"),
+                          F.col("pos").alias("pb"), "token")
+    # Positional filter: if this token is the pair's first common token, at
+    # most min(na - pa, m - pb) tokens can be shared; a true pair passes at
+    # its first common token, which lies in both prefixes.
+    reachable = F.least(F.col("na") - F.col("pa"), F.col("m") - F.col("pb"))
+    needed = F.lit(num) * (F.col("na") + F.col("m"))
     cand = (asks.join(offers, ["token", "m"])
             .where((F.col("m") < F.col("na")) | (F.col("a") < F.col("b")))
             .where(F.col("a") != F.col("b"))
-            .select("a", "b", "wa", "wb")
-            .dropDuplicates(["a", "b"]))
+            .where(reachable * F.lit(num + den) >= needed)
+            .select("a", "b").distinct())
+    wsets = sets.select("sid", "wset")
+    pairs = (cand.join(wsets.select(F.col("sid").alias("a"), F.col("wset").alias("wa")), "a")
+             .join(wsets.select(F.col("sid").alias("b"), F.col("wset").alias("wb")), "b"))
     inter = F.size(F.array_intersect("wa", "wb"))
     union = F.size("wa") + F.size("wb") - inter
-    verified = cand.where(inter * F.lit(den) >= union * F.lit(num))
+    verified = pairs.where(inter * F.lit(den) >= union * F.lit(num))
     return verified.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 

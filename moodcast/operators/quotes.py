@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from moodcast.operators.once import with_columns_once
+
 SERIES_PATH = "$['Time Series (5min)']"
 BAR_FIELDS = (("open", "1. open"), ("high", "2. high"), ("low", "3. low"), ("close", "4. close"))
 VOLUME_FIELD = "5. volume"
@@ -49,14 +51,18 @@ def distinct_fetches(payloads: DataFrame) -> DataFrame:
 
 
 def with_series(payloads: DataFrame) -> DataFrame:
-    """Add ``is_object`` and ``series`` (map of bar time text to bar variant)."""
-    v = F.try_parse_json(F.col("payload"))
-    return (payloads.withColumn("__v", v)
-            .withColumn("is_object",
-                        F.coalesce(F.try_variant_get("__v", "$", "map<string, variant>").isNotNull(),
-                                   F.lit(False)))
-            .withColumn("series", F.try_variant_get("__v", SERIES_PATH, "map<string, variant>"))
-            .drop("__v"))
+    """Add ``is_object`` and ``series`` (map of bar time text to bar variant).
+
+    The payload is parsed once per row; later filters on the series do not
+    re-parse it (see ``with_columns_once``).
+    """
+    parsed = payloads.withColumn("__v", F.try_parse_json(F.col("payload")))
+    v = F.col("__v")
+    return with_columns_once(parsed, list(payloads.columns), {
+        "is_object": F.coalesce(F.try_variant_get(v, "$", "map<string, variant>").isNotNull(),
+                                F.lit(False)),
+        "series": F.try_variant_get(v, SERIES_PATH, "map<string, variant>"),
+    })
 
 
 def status(payloads: DataFrame) -> DataFrame:

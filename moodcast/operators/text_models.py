@@ -149,14 +149,20 @@ def classifier_pipeline(kind: str, num_features: int = NUM_FEATURES) -> Pipeline
     return Pipeline(stages=[label_indexer(), *feature_stages(num_features), clf])
 
 
-def fit_classifiers(examples: DataFrame, kinds=("nb", "lr"),
-                    num_features: int = NUM_FEATURES) -> dict[str, PipelineModel]:
+def fit_classifiers(examples: DataFrame, kinds=("nb", "lr"), num_features: int = NUM_FEATURES,
+                    rows_per_partition: int = 200_000) -> dict[str, PipelineModel]:
     """Fit each pipeline on the same training rows.
 
-    The rows are checkpointed once so both fits (and their several passes)
-    read the cleaned table rather than recomputing it from the raw input.
+    The rows are checkpointed once, in one partition per ``rows_per_partition``
+    examples, so both fits (and their many passes) read the cleaned table
+    rather than recomputing it. Every optimiser iteration aggregates a dense
+    gradient of ``num_features`` weights per class from each partition, so a
+    small training set is best held in few partitions.
     """
-    train = examples.select("text", "label").checkpoint()
+    rows = examples.select("text", "label")
+    n = rows.count()
+    parts = max(1, -(-n // rows_per_partition))
+    train = rows.repartition(parts).checkpoint()
     return {k: classifier_pipeline(k, num_features).fit(train) for k in kinds}
 
 

@@ -15,7 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from moodcast.operators import text_models
-from moodcast.plans.training import fit_and_save
+from moodcast.plans.training import saved_models
 from moodcast.sources.tables import (
     LEXICON,
     POST_MESSAGES,
@@ -131,7 +131,7 @@ def stream_ingest_quote_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_predict_with_saved_model(spark: SparkSession, tables_dir: str,
                                     model_path: str | None = None) -> DataFrame:
     """Labels from a saved Naive Bayes model for every good post of the topic."""
-    path = model_path or fit_and_save(spark, tables_dir, ("nb",))["nb"]
+    path = model_path or saved_models(spark, tables_dir, ("nb",))["nb"]
     model = text_models.load_model(path)
     out, cp = _dirs(spark, "predict-posts")
     _run(jobs.predict_posts(_stream(spark, tables_dir, POST_MESSAGES), model, out, cp, DRAIN))

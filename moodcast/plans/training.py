@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodcast.operators import evaluation, messages, text_models
-from moodcast.sources.tables import LABELLED_POSTS, POST_MESSAGES, SCORED_POSTS, read_table
-from moodcast.sources.workspace import ensure_checkpoint_dir, run_dir
+from moodcast.sources.tables import (
+    LABELLED_POSTS,
+    POST_MESSAGES,
+    SCORED_POSTS,
+    read_table,
+    table_path,
+)
+from moodcast.sources.workspace import ensure_checkpoint_dir, run_dir, shared_dir
 
 MODEL_NAMES = {"nb": "naive_bayes", "lr": "logistic_regression"}
 
@@ -90,6 +97,41 @@ def fit_and_save(spark: SparkSession, tables_dir: str, kinds=("nb", "lr"),
     return paths
 
 
+def _fingerprint(spark: SparkSession, path: str) -> str:
+    """A key that changes whenever the table at ``path`` changes."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    summary = fs.getContentSummary(p)
+    status = fs.getFileStatus(fs.makeQualified(p))
+    parts = [str(fs.makeQualified(p)), str(summary.getLength()), str(summary.getFileCount()),
+             str(status.getModificationTime()), str(text_models.NUM_FEATURES)]
+    return hashlib.sha256("|".join(parts).encode()).hexdigest()[:32]
+
+
+def saved_models(spark: SparkSession, tables_dir: str, kinds=("nb", "lr")) -> dict[str, str]:
+    """Paths of classifiers trained on the current labelled table.
+
+    Models are kept under the shared checkpoint folder, keyed by a
+    fingerprint of the labelled table; they are trained and saved only when
+    no saved copy for this version of the table exists, so scoring and
+    evaluation jobs load a model instead of refitting it.
+    """
+    key = _fingerprint(spark, table_path(tables_dir, LABELLED_POSTS))
+    base = os.path.join(shared_dir(spark), "moodcast-models", key)
+    paths = {k: os.path.join(base, MODEL_NAMES[k]) for k in kinds}
+    missing = [k for k in kinds if not _exists(spark, paths[k])]
+    if missing:
+        fit_and_save(spark, tables_dir, tuple(missing), model_dir=base)
+    return paths
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def _per_label(spark: SparkSession, tables_dir: str, model) -> DataFrame:
     labels = text_models.model_labels(model)
     counts = _examples(spark, tables_dir).groupBy("label").agg(
@@ -163,14 +205,14 @@ def train_text_classifiers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def evaluate_models_on_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training-set accuracy and weighted metrics of both classifiers."""
-    paths = fit_and_save(spark, tables_dir)
+    paths = saved_models(spark, tables_dir)
     preds = _predictions(spark, tables_dir, paths)
     return evaluation.weighted_metrics(preds, by=("model",))
 
 
 def model_vs_lexicon_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts of (model, stored sentiment, predicted label) over the whole store."""
-    paths = fit_and_save(spark, tables_dir)
+    paths = saved_models(spark, tables_dir)
     docs = (read_table(spark, tables_dir, SCORED_POSTS).select("text", "sentiment")
             .where(F.col("text").isNotNull() & F.col("sentiment").isNotNull()))
     parts = []
@@ -187,10 +229,10 @@ def predict_with_saved_model(spark: SparkSession, tables_dir: str,
                              model_path: str | None = None) -> DataFrame:
     """Apply a saved Naive Bayes model to every good landed post.
 
-    Without ``model_path`` the model is first trained and saved, then loaded
-    back from where it was saved; scoring never refits.
+    Without ``model_path`` the model saved for the current labelled table
+    is used (trained and saved first if there is none); scoring never refits.
     """
-    path = model_path or fit_and_save(spark, tables_dir, ("nb",))["nb"]
+    path = model_path or saved_models(spark, tables_dir, ("nb",))["nb"]
     model = text_models.load_model(path)
     posts = messages.good_posts(read_table(spark, tables_dir, POST_MESSAGES).select(
         "partition", "offset", "timestamp", "value")).select("partition", "offset", "text")
