@@ -69,13 +69,13 @@ def close_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def intraday_bars_1min(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One-minute OHLCV bars per symbol from trade prints."""
-    t = ticks.counting_ticks(_ticks(spark, tables_dir), _tickers(spark, tables_dir))
+    t = ticks.counting_ticks(_ticks(spark, tables_dir), _tickers(spark, tables_dir), dedupe=False)
     return ticks.ohlcv(t, 60, "minute")
 
 
 def ohlcv_bars_5min(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five-minute OHLCV bars per symbol from trade prints."""
-    t = ticks.counting_ticks(_ticks(spark, tables_dir), _tickers(spark, tables_dir))
+    t = ticks.counting_ticks(_ticks(spark, tables_dir), _tickers(spark, tables_dir), dedupe=False)
     return ticks.ohlcv(t, 300, "bar_start")
 
 
@@ -161,7 +161,7 @@ def post_price_asof(spark: SparkSession, tables_dir: str) -> DataFrame:
     tickers = _tickers(spark, tables_dir)
     m = mentions.doc_mentions(docs, tickers, keep=("timestamp",)).select(
         "doc_id", "symbol", seconds_to_timestamp("timestamp").alias("event_time"))
-    t = ticks.counting_ticks(_ticks(spark, tables_dir), tickers)
+    t = ticks.counting_ticks(_ticks(spark, tables_dir), tickers, dedupe=False)
     return mentions.price_asof(m, t)
 
 
@@ -170,7 +170,7 @@ def sentiment_return_correlation(spark: SparkSession, tables_dir: str) -> DataFr
     tickers = _tickers(spark, tables_dir)
     m = mentions.doc_mentions(_store(spark, tables_dir).select("doc_id", "text", "timestamp", "score"),
                               tickers, keep=("timestamp", "score"))
-    t = ticks.counting_ticks(_ticks(spark, tables_dir), tickers)
+    t = ticks.counting_ticks(_ticks(spark, tables_dir), tickers, dedupe=False)
     return mentions.sentiment_return_correlation(m, t, tickers)
 
 

@@ -20,6 +20,8 @@ def test_price_asof_matches_brute_force(spark):
     # Two prints at the same instant: the larger tick_id is the later one.
     ticks.append((1000, "AAA", T0 + dt.timedelta(hours=5), 1.0))
     ticks.append((1001, "AAA", T0 + dt.timedelta(hours=5), 2.0))
+    # Repeated deliveries of some prints.
+    ticks += ticks[:40]
     posts = [(f"d{i}", rng.choice(["AAA", "BBB", "CCC", "DDD"]),
               T0 + dt.timedelta(minutes=rng.randint(-120, 60 * 32))) for i in range(300)]
     posts.append(("exact", "AAA", T0 + dt.timedelta(hours=5)))
