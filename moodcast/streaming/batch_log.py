@@ -35,6 +35,24 @@ class BatchLog:
             return empty.withColumn("batch_id", F.lit(None).cast("bigint"))
         return _read_batches(spark, self.path, self.schema)
 
+    def batch_ids(self, spark: SparkSession) -> list[int]:
+        """Ids of the batches written so far, ascending (a listing, no data read)."""
+        jvm = spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(self.path)
+        fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(p):
+            return []
+        ids = []
+        for st in fs.listStatus(p):
+            name = st.getPath().getName()
+            if st.isDirectory() and name.startswith("batch_id="):
+                ids.append(int(name[len("batch_id="):]))
+        return sorted(ids)
+
+    def read_batch(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """The rows one batch wrote."""
+        return spark.read.schema(self.schema).parquet(f"{self.path}/batch_id={batch_id}")
+
     def latest_per_key(self, spark: SparkSession, keys: list[str]) -> DataFrame:
         """For each key, the row from the newest batch that wrote it."""
         df = self.read(spark)

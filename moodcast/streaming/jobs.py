@@ -204,28 +204,36 @@ def recent_mood(scored: DataFrame, out_dir: str, checkpoint: str, trigger: dict
                 n: int = 200) -> StreamingQuery:
     """Keep the recent-mood summary over the ``n`` newest documents up to date.
 
-    Each micro-batch logs its own ``n`` newest documents (a distributed
-    top-n), then refreshes the summary from the union of the logged top-n
-    sets, which always contains the overall ``n`` newest.
+    The state is the ``n`` newest documents seen so far, logged per
+    micro-batch: each batch takes the newest ``n`` of its own rows (a
+    distributed top-n) together with the previous batch's ``n``, so the work
+    per batch does not grow with the length of the stream. The summary is
+    refreshed from the new set after every batch.
     """
     tops = BatchLog(f"{out_dir}/tops", TOP_SCHEMA)
     summaries = BatchLog(f"{out_dir}/summary", MOOD_SCHEMA)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        tops.write(store.latest(batch.select("doc_id", "sentiment", "score"), n), batch_id)
-        current = store.latest(tops.read(spark).drop("batch_id"), n)
-        summaries.write(store.mood(current).select(
+        current = store.latest(batch.select("doc_id", "sentiment", "score"), n)
+        earlier = [b for b in tops.batch_ids(spark) if b < batch_id]
+        if earlier:
+            current = store.latest(current.unionByName(tops.read_batch(spark, earlier[-1])), n)
+        tops.write(current, batch_id)
+        newest = store.latest(tops.read_batch(spark, batch_id), n)
+        summaries.write(store.mood(newest).select(
             "positive", "negative", "neutral", "n_posts", "avg_sentiment", "signal"), batch_id)
 
     return _start(scored.writeStream.foreachBatch(write_batch), checkpoint, trigger)
 
 
 def read_recent_mood(spark, out_dir: str, n: int = 200) -> DataFrame:
-    """The summary over the ``n`` newest documents logged so far."""
-    current = store.latest(BatchLog(f"{out_dir}/tops", TOP_SCHEMA).read(spark).drop("batch_id"), n)
-    return store.mood(current).select("positive", "negative", "neutral", "n_posts",
-                                      "avg_sentiment", "signal")
+    """The summary over the ``n`` newest documents, from the newest logged set."""
+    tops = BatchLog(f"{out_dir}/tops", TOP_SCHEMA)
+    ids = tops.batch_ids(spark)
+    current = tops.read_batch(spark, ids[-1]) if ids else spark.createDataFrame([], TOP_SCHEMA)
+    return store.mood(store.latest(current, n)).select(
+        "positive", "negative", "neutral", "n_posts", "avg_sentiment", "signal")
 
 
 # --- running aggregates over the topic ----------------------------------------
