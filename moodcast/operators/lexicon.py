@@ -1,6 +1,6 @@
 """Lexicon scoring: summed word valences normalised into [-1, 1].
 
-Two execution strategies give the same result:
+Three execution paths give the same result:
 
 - ``literal`` (default for a lexicon of bounded size): the lexicon is read
   once, its size is checked, and it becomes a constant hash table inside the
@@ -10,6 +10,10 @@ Two execution strategies give the same result:
 - ``join``: tokens are exploded and joined to the lexicon (broadcast only
   under the size bound, a shuffle join beyond it), then summed back per post.
   This handles a lexicon too large to embed, at the price of one shuffle.
+- ``keyed_scores``: the join path without joining back, for posts already
+  hash-partitioned by their key (as after removing repeated deliveries): no
+  shuffle at all, and every operator is generated code, whereas the
+  higher-order functions of the literal path are interpreted per token.
 """
 
 from __future__ import annotations
@@ -129,15 +133,38 @@ def _join_scores(posts: DataFrame, lexicon: DataFrame, text_col: str,
     })
 
 
+def keyed_scores(posts: DataFrame, lexicon: DataFrame, keys: tuple[str, ...],
+                 text_col: str = "text") -> DataFrame:
+    """``keys`` plus n_tokens, n_rated, valence_sum and score, one row per post.
+
+    Tokens are exploded (keeping posts without tokens), joined to the
+    lexicon, and summed back per post with a hash aggregate; every step is
+    generated code. When ``posts`` is already hash-partitioned by ``keys``
+    (as after removing repeated deliveries) the regrouping needs no shuffle.
+    The lexicon is broadcast only under a checked size bound.
+    """
+    lex = lexicon.select(F.col("token").alias("__tok"), F.col("valence").alias("__val"))
+    if lexicon.limit(MAX_BROADCAST_ENTRIES + 1).count() <= MAX_BROADCAST_ENTRIES:
+        lex = F.broadcast(lex)
+    k = list(keys)
+    tokens = posts.select(*k, F.explode_outer(lexicon_tokens(F.col(text_col))).alias("__tok"))
+    sums = (tokens.join(lex, "__tok", "left")
+            .groupBy(*k)
+            .agg(F.count("__tok").alias("n_tokens"), F.count("__val").alias("n_rated"),
+                 F.coalesce(F.sum("__val"), F.lit(0.0)).alias("valence_sum")))
+    return sums.withColumn("score", F.when(F.col("n_rated") == 0, F.lit(0.0))
+                           .otherwise(normalise_score("valence_sum")))
+
+
 def token_occurrences(posts: DataFrame, text_col: str = "text") -> DataFrame:
     """One row per lexicon-style token occurrence: the post's columns plus ``token``."""
     return posts.withColumn("token", F.explode(lexicon_tokens(F.col(text_col))))
 
 
-def coverage(posts: DataFrame, lexicon: DataFrame, text_col: str = "text") -> DataFrame:
+def coverage(posts: DataFrame, lexicon: DataFrame, text_col: str = "text",
+             keys: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
     """Share of posts and token occurrences the lexicon rates, as one row."""
-    cols = score_columns(F.col(text_col), LexiconLookup(lexicon))
-    scored = posts.select(cols["n_tokens"].alias("n_tokens"), cols["n_rated"].alias("n_rated"))
+    scored = keyed_scores(posts, lexicon, keys, text_col)
     agg = scored.agg(
         F.count(F.lit(1)).alias("n_posts"),
         F.count_if(F.col("n_rated") > 0).alias("n_posts_rated"),

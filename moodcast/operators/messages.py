@@ -90,8 +90,14 @@ def parse_messages(messages: DataFrame) -> DataFrame:
 
 
 def distinct_deliveries(messages: DataFrame) -> DataFrame:
-    """One row per (partition, offset): a replayed delivery is an exact copy."""
-    return messages.dropDuplicates(["partition", "offset"])
+    """One row per (partition, offset): a replayed delivery is an exact copy.
+
+    Because copies are whole-row equal, removing them is a ``distinct`` of
+    the selected columns inside a hash partitioning by (partition, offset):
+    a hash aggregate with no sort, and the result stays partitioned by the
+    message key, so later per-message aggregates need no further shuffle.
+    """
+    return messages.repartition("partition", "offset").distinct()
 
 
 def decoded_messages(messages: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:

@@ -73,20 +73,20 @@ def keyword_hit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def lexicon_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Summed lexicon valences per good post and the normalised compound score."""
     g = _good(spark, tables_dir).select("partition", "offset", "text")
-    scored = lex.lexicon_scores(g, read_table(spark, tables_dir, LEXICON))
+    scored = lex.keyed_scores(g, read_table(spark, tables_dir, LEXICON), ("partition", "offset"))
     return scored.select("partition", "offset", "n_tokens", "n_rated", "valence_sum", "score")
 
 
 def sentiment_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lexicon score and its positive/negative/neutral label per good post."""
     g = _good(spark, tables_dir).select("partition", "offset", "text")
-    scored = lex.lexicon_scores(g, read_table(spark, tables_dir, LEXICON))
+    scored = lex.keyed_scores(g, read_table(spark, tables_dir, LEXICON), ("partition", "offset"))
     return scored.select("partition", "offset", "score", polarity("score").alias("sentiment"))
 
 
 def lexicon_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of good posts and tokens that the lexicon rates."""
-    g = _good(spark, tables_dir).select("text")
+    g = _good(spark, tables_dir).select("partition", "offset", "text")
     return lex.coverage(g, read_table(spark, tables_dir, LEXICON))
 
 
