@@ -112,16 +112,23 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def clusters(texts: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """text, cluster (smallest text of its component), size and n_docs for components of 2+."""
-    items = word_sets(texts)
-    sets = (items.groupBy("wset").agg(F.min("text").alias("min_text"),
-                                      F.count(F.lit(1)).alias("n_texts"))
-            .withColumn("sid", F.sha2(F.to_json("wset"), 256)))
-    edges = similar_set_pairs(sets.select("sid", "wset"), threshold)
-    comp = connected_components(sets.select(F.col("sid").alias("id"), F.col("min_text").alias("label")),
-                                edges)
-    with_sid = items.withColumn("sid", F.sha2(F.to_json("wset"), 256))
-    members = with_sid.join(comp.withColumnRenamed("id", "sid"), "sid")
+    """text, cluster (smallest text of its component), size and n_docs for components of 2+.
+
+    Label propagation runs only over word sets that have at least one
+    verified link; every other set is its own component.
+    """
+    items = word_sets(texts).withColumn("sid", F.sha2(F.to_json("wset"), 256))
+    sets = items.groupBy("sid", "wset").agg(F.min("text").alias("min_text"))
+    edges = similar_set_pairs(sets.select("sid", "wset"), threshold).checkpoint()
+    linked = (edges.select(F.col("a").alias("sid")).unionByName(edges.select(F.col("b").alias("sid")))
+              .distinct())
+    comp = connected_components(
+        sets.join(linked, "sid", "left_semi").select(F.col("sid").alias("id"),
+                                                     F.col("min_text").alias("label")),
+        edges)
+    labels = (sets.join(comp.withColumnRenamed("id", "sid"), "sid", "left")
+              .select("sid", F.coalesce("label", "min_text").alias("label")))
+    members = items.join(labels, "sid")
     sizes = members.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return (members.join(sizes, "label").where(F.col("size") >= 2)
             .select("text", F.col("label").alias("cluster"), "size", "n_docs"))

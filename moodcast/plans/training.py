@@ -82,18 +82,24 @@ def fit_and_save(spark: SparkSession, tables_dir: str, kinds=("nb", "lr"),
     """Fit the classifiers on the cleaned examples and save them; returns their paths.
 
     ``fitted``, when given, receives the in-memory models (whose training
-    summaries are not saved with them).
+    summaries are not saved with them). The fresh models are also kept as
+    the saved models of this version of the labelled table when none are
+    kept yet, so later scoring and evaluation jobs load them.
     """
     ensure_checkpoint_dir(spark)
     models = text_models.fit_classifiers(_examples(spark, tables_dir), kinds)
     if fitted is not None:
         fitted.update(models)
     base = model_dir or run_dir(spark, "text-classifiers")
+    kept = _model_cache_dir(spark, tables_dir)
     paths = {}
     for kind, model in models.items():
         path = os.path.join(base, MODEL_NAMES[kind])
         text_models.save_model(model, path)
         paths[kind] = path
+        cached = os.path.join(kept, MODEL_NAMES[kind])
+        if path != cached and not _exists(spark, cached):
+            text_models.save_model(model, cached)
     return paths
 
 
@@ -117,8 +123,7 @@ def saved_models(spark: SparkSession, tables_dir: str, kinds=("nb", "lr")) -> di
     no saved copy for this version of the table exists, so scoring and
     evaluation jobs load a model instead of refitting it.
     """
-    key = _fingerprint(spark, table_path(tables_dir, LABELLED_POSTS))
-    base = os.path.join(shared_dir(spark), "moodcast-models", key)
+    base = _model_cache_dir(spark, tables_dir)
     paths = {k: os.path.join(base, MODEL_NAMES[k]) for k in kinds}
     missing = [k for k in kinds if not _exists(spark, paths[k])]
     if missing:
@@ -126,6 +131,11 @@ def saved_models(spark: SparkSession, tables_dir: str, kinds=("nb", "lr")) -> di
     return paths
 
 
+def _model_cache_dir(spark: SparkSession, tables_dir: str) -> str:
+    key = _fingerprint(spark, table_path(tables_dir, LABELLED_POSTS))
+    return os.path.join(shared_dir(spark), "moodcast-models", key)
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
