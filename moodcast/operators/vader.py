@@ -12,9 +12,10 @@ over a word-valence lexicon table:
 - emphasis: "!" (up to four) and repeated "?" push the sum away from zero;
 - normalisation: ``s / sqrt(s * s + 15)``, rounded to four decimals.
 
-Each heuristic is one pass of ``transform`` over the token array inside the
-row, so scoring is a narrow, code-generated projection with no shuffle. The
-lexicon becomes a size-checked constant lookup (see ``LexiconLookup``).
+Posts are exploded into one row per word with its neighbours; each
+heuristic is a generated-code column and the valences are summed back per
+post. The lexicon becomes a size-checked constant lookup (see
+``LexiconLookup``).
 """
 
 from __future__ import annotations
@@ -101,88 +102,106 @@ def words(text: Column) -> Column:
         F.length(F.regexp_replace(p, edge, "")) <= 2, p).otherwise(F.regexp_replace(p, edge, "")))
 
 
-def compound_scores(posts: DataFrame, lexicon: DataFrame, text_col: str = "text") -> DataFrame:
-    """Add ``compound`` (in [-1, 1], 4 decimals) and ``n_words`` to every post."""
+def _shifted(arr: Column, by: int) -> Column:
+    """``arr`` shifted right by ``by`` (nulls in front), or left for negative ``by``; same length."""
+    n = F.size(arr)
+    nulls = F.array_repeat(F.lit(None).cast("string"), abs(by))
+    if by > 0:
+        return F.slice(F.concat(nulls, arr), 1, n)
+    return F.slice(F.concat(arr, nulls), 1 - by, n)
+
+
+def compound_scores(posts: DataFrame, lexicon: DataFrame, keys: tuple[str, ...],
+                    text_col: str = "text") -> DataFrame:
+    """``keys`` plus ``n_words`` and ``compound`` (in [-1, 1], 4 decimals) per post.
+
+    Each post becomes one row per word carrying its three preceding words
+    and the next one (built by shifting the word array, so a long post is
+    not copied once per word). The heuristics are ordinary generated-code
+    columns, applied in sequence, and the valences are summed back per post
+    with a hash aggregate; when ``posts`` is hash-partitioned by ``keys`` the
+    regrouping needs no shuffle.
+    """
     lookup = LexiconLookup(lexicon)
     boosters = _booster_map()
     negators = _negators()
-    df = posts.withColumn("__w", words(F.col(text_col)))
-    df = df.withColumn("__lw", F.transform("__w", lambda x: F.lower(x)))
-    w, lw = F.col("__w"), F.col("__lw")
-    n_caps = F.size(F.filter(w, _is_upper))
-    cap_diff = (n_caps > 0) & (n_caps < F.size(w))
-    df = df.withColumn("__capdiff", cap_diff)
-
-    def rated(x: Column) -> Column:
-        return lookup.valence(x).isNotNull()
+    k = list(keys)
+    text = F.col(text_col)
+    w = words(text)
+    n_excl = F.length(text) - F.length(F.replace(text, F.lit("!"), F.lit("")))
+    n_ques = F.length(text) - F.length(F.replace(text, F.lit("?"), F.lit("")))
+    emphasis = (F.least(n_excl, F.lit(EXCLAIM_MAX)) * EXCLAIM
+                + F.when(n_ques > 3, QUESTION_MAX).when(n_ques > 1, n_ques * QUESTION)
+                .otherwise(0.0))
+    per_post = posts.select(*k, text.isNull().alias("__null"), w.alias("__w"),
+                            emphasis.alias("__emph"))
+    per_post = per_post.withColumn("__lw", F.transform("__w", lambda x: F.lower(x)))
+    n_caps = F.size(F.filter("__w", _is_upper))
+    per_post = per_post.select(
+        *k, "__null", "__emph", F.size("__w").alias("__n"),
+        ((n_caps > 0) & (n_caps < F.size("__w"))).alias("__capdiff"),
+        F.array_position("__lw", "but").alias("__but"),
+        F.arrays_zip(F.col("__w").alias("w"), F.col("__lw").alias("lw"),
+                     _shifted(F.col("__lw"), 1).alias("l1"), _shifted(F.col("__lw"), 2).alias("l2"),
+                     _shifted(F.col("__lw"), 3).alias("l3"), _shifted(F.col("__lw"), -1).alias("n1"),
+                     _shifted(F.col("__w"), 1).alias("w1"), _shifted(F.col("__w"), 2).alias("w2"),
+                     _shifted(F.col("__w"), 3).alias("w3")).alias("__z"))
+    t = per_post.select(*k, "__null", "__emph", "__n", "__capdiff", "__but",
+                        F.posexplode_outer("__z").alias("i", "z"))
+    capdiff = F.col("__capdiff")
+    lw = F.col("z.lw")
+    prev = {1: F.col("z.l1"), 2: F.col("z.l2"), 3: F.col("z.l3")}
+    prev_word = {1: F.col("z.w1"), 2: F.col("z.w2"), 3: F.col("z.w3")}
 
     def negated(x: Column) -> Column:
         return F.coalesce(F.array_contains(negators, x) | x.contains("n't"), F.lit(False))
 
     # Base valence with capital emphasis; boosters and "kind of" carry none.
-    def base(x, i):
-        raw = lookup.valence(x)
-        skip = (F.try_element_at(boosters, x).isNotNull()
-                | ((x == "kind") & (F.get(lw, i + 1) == "of")))
-        v = F.when(raw.isNull() | skip, F.lit(0.0)).otherwise(raw)
-        caps = _is_upper(F.get(w, i)) & F.col("__capdiff") & (v != 0)
-        return F.when(caps, v + F.signum(v) * CAPS_BOOST).otherwise(v)
-
-    df = df.withColumn("__v", F.transform(lw, base))
-
+    raw = lookup.valence(lw)
+    skip = F.try_element_at(boosters, lw).isNotNull() | ((lw == "kind") & (F.col("z.n1") == "of"))
+    v = F.when(raw.isNull() | skip, F.lit(0.0)).otherwise(raw)
+    caps = _is_upper(F.col("z.w")) & capdiff & (v != 0)
+    t = t.withColumn("__v", F.coalesce(F.when(caps, v + F.signum(v) * CAPS_BOOST).otherwise(v),
+                                       F.lit(0.0)))
     damp = {1: 1.0, 2: 0.95, 3: 0.9}
-
-    def step(k):
-        def f(v, i):
-            j = i - k
-            prev = F.get(lw, j)
-            applies = (i >= k) & (v != 0) & ~F.coalesce(rated(prev), F.lit(True))
-            scalar = F.coalesce(F.try_element_at(boosters, prev), F.lit(0.0))
-            scalar = F.when(v < 0, -scalar).otherwise(scalar)
-            scalar = F.when((scalar != 0) & _is_upper(F.get(w, j)) & F.col("__capdiff"),
-                            scalar + F.when(v > 0, CAPS_BOOST).otherwise(-CAPS_BOOST)).otherwise(scalar)
-            boosted = v + scalar * damp[k]
-            if k == 1:
-                neg = F.when(negated(prev), boosted * NEGATION).otherwise(boosted)
-            else:
-                between = [F.get(lw, i - m) for m in range(1, k)]
-                so_this = None
-                doubt = None
-                for b in between:
-                    c = b.isin("so", "this")
-                    so_this = c if so_this is None else (so_this | c)
-                    d = b == "doubt"
-                    doubt = d if doubt is None else (doubt | d)
-                neg = (F.when((prev == "never") & so_this, boosted * NEVER_SO)
-                       .when((prev == "without") & doubt, boosted)
-                       .when(negated(prev), boosted * NEGATION)
-                       .otherwise(boosted))
-            return F.when(applies, neg).otherwise(v)
-        return f
-
-    for k in (1, 2, 3):
-        df = df.withColumn("__v", F.transform("__v", step(k)))
-
+    for step in (1, 2, 3):
+        v = F.col("__v")
+        p = prev[step]
+        applies = (F.col("i") >= step) & (v != 0) & ~F.coalesce(lookup.valence(p).isNotNull(),
+                                                                 F.lit(True))
+        scalar = F.coalesce(F.try_element_at(boosters, p), F.lit(0.0))
+        scalar = F.when(v < 0, -scalar).otherwise(scalar)
+        scalar = F.when((scalar != 0) & _is_upper(prev_word[step]) & capdiff,
+                        scalar + F.when(v > 0, CAPS_BOOST).otherwise(-CAPS_BOOST)).otherwise(scalar)
+        boosted = v + scalar * damp[step]
+        if step == 1:
+            neg = F.when(negated(p), boosted * NEGATION).otherwise(boosted)
+        else:
+            between = [prev[m] for m in range(1, step)]
+            so_this = F.lit(False)
+            doubt = F.lit(False)
+            for b in between:
+                so_this = so_this | F.coalesce(b.isin("so", "this"), F.lit(False))
+                doubt = doubt | F.coalesce(b == "doubt", F.lit(False))
+            neg = (F.when((p == "never") & so_this, boosted * NEVER_SO)
+                   .when((p == "without") & doubt, boosted)
+                   .when(negated(p), boosted * NEGATION)
+                   .otherwise(boosted))
+        t = t.withColumn("__v", F.when(applies, neg).otherwise(v))
     # "least" before a rated word negates it unless it reads "at least" or "very least".
-    def least(v, i):
-        p1, p2 = F.get(lw, i - 1), F.get(lw, i - 2)
-        hit = (i >= 1) & (p1 == "least") & ~F.coalesce(p2.isin("at", "very"), F.lit(False))
-        return F.when(hit & (v != 0), v * NEGATION).otherwise(v)
-
-    df = df.withColumn("__v", F.transform("__v", least))
-    but_at = F.array_position(lw, "but")
-    df = df.withColumn("__v", F.transform("__v", lambda v, i: (
-        F.when(but_at == 0, v).when(i + 1 < but_at, v * BUT_BEFORE)
-        .when(i + 1 > but_at, v * BUT_AFTER).otherwise(v))))
-    total = F.aggregate("__v", F.lit(0.0), lambda acc, v: acc + v)
-    text = F.col(text_col)
-    n_excl = F.length(text) - F.length(F.replace(text, F.lit("!"), F.lit("")))
-    n_ques = F.length(text) - F.length(F.replace(text, F.lit("?"), F.lit("")))
-    emphasis = (F.least(n_excl, F.lit(EXCLAIM_MAX)) * EXCLAIM
-                + F.when(n_ques > 3, QUESTION_MAX).when(n_ques > 1, n_ques * QUESTION)
-                .otherwise(0.0))
-    s = F.when(total > 0, total + emphasis).when(total < 0, total - emphasis).otherwise(total)
-    compound = F.round(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), s / F.sqrt(s * s + ALPHA))), 4)
-    return (df.withColumn("compound", F.when(text.isNotNull(), compound))
-            .withColumn("n_words", F.size("__w"))
-            .drop("__w", "__lw", "__capdiff", "__v"))
+    v = F.col("__v")
+    hit = ((F.col("i") >= 1) & (prev[1] == "least")
+           & ~F.coalesce(prev[2].isin("at", "very"), F.lit(False)) & (v != 0))
+    t = t.withColumn("__v", F.when(hit, v * NEGATION).otherwise(v))
+    v = F.col("__v")
+    pos = F.col("i") + 1
+    but = F.col("__but")
+    t = t.withColumn("__v", F.when(but == 0, v).when(pos < but, v * BUT_BEFORE)
+                     .when(pos > but, v * BUT_AFTER).otherwise(v))
+    agg = t.groupBy(*k).agg(F.sum("__v").alias("__total"), F.max("__n").alias("n_words"),
+                            F.max("__emph").alias("__emph"), F.max("__null").alias("__null"))
+    total, emph = F.coalesce(F.col("__total"), F.lit(0.0)), F.col("__emph")
+    s_ = F.when(total > 0, total + emph).when(total < 0, total - emph).otherwise(total)
+    compound = F.round(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), s_ / F.sqrt(s_ * s_ + ALPHA))), 4)
+    return agg.select(*k, F.when(~F.col("__null"), F.col("n_words")).alias("n_words"),
+                      F.when(~F.col("__null"), compound).alias("compound"))

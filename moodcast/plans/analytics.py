@@ -56,7 +56,7 @@ def near_duplicate_clusters(spark: SparkSession, tables_dir: str,
 def vader_compound_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rule-based compound score and label per good post, with the method's heuristics."""
     g = _good(spark, tables_dir).select("partition", "offset", "text")
-    scored = vader.compound_scores(g, read_table(spark, tables_dir, LEXICON))
+    scored = vader.compound_scores(g, read_table(spark, tables_dir, LEXICON), ("partition", "offset"))
     return scored.select("partition", "offset", "n_words", "compound",
                          polarity("compound").alias("sentiment"))
 

@@ -10,7 +10,7 @@ LEXICON = [("good", 1.9), ("bad", -2.5), ("great", 3.1), ("happy", 2.7)]
 def score(spark, texts):
     lex = spark.createDataFrame(LEXICON, "token string, valence double")
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id int, text string")
-    rows = vader.compound_scores(df, lex).orderBy("id").collect()
+    rows = vader.compound_scores(df, lex, ("id",)).orderBy("id").collect()
     return [r.compound for r in rows]
 
 
