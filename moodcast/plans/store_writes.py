@@ -14,9 +14,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodcast.functions.rules import RULE_A, RULE_B, keyword_class, polarity
-from moodcast.operators import lexicon as lex
+from moodcast.functions.rules import RULE_A, RULE_B, keyword_class
 from moodcast.operators import messages, quotes
+from moodcast.operators.scoring import enrich
 from moodcast.sources import versioned
 from moodcast.sources.tables import (
     LEXICON,
@@ -36,16 +36,17 @@ def rescore(store: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Every document re-scored with the current lexicon and keyword rules.
 
     doc_id, timestamp, user and text are unchanged; a null text gets null
-    scores. Latencies are not measured by a bulk rescore and are kept.
+    scores. A bulk rescore does not time the scorers, so the recorded
+    latencies are kept.
     """
-    scored = lex.lexicon_scores(store.select(*STORE_COLUMNS).drop("sentiment", "score"),
-                                lexicon, key_cols=("doc_id",))
-    text = F.col("text")
+    cols = ["doc_id", "timestamp", "user", "text", "vader_latency", "nb_latency", "lr_latency"]
+    scored = enrich(store.select(*cols).withColumnsRenamed(
+        {c: f"__{c}" for c in ("vader_latency", "nb_latency", "lr_latency")}), lexicon)
     return scored.select(
-        "doc_id", "timestamp", "user", "text",
-        polarity("score").alias("sentiment"), "score", "vader_latency",
-        F.when(text.isNotNull(), keyword_class(text, RULE_A)).alias("nb_prediction"), "nb_latency",
-        F.when(text.isNotNull(), keyword_class(text, RULE_B)).alias("lr_prediction"), "lr_latency")
+        "doc_id", "timestamp", "user", "text", "sentiment", "score",
+        F.col("__vader_latency").alias("vader_latency"), "nb_prediction",
+        F.col("__nb_latency").alias("nb_latency"), "lr_prediction",
+        F.col("__lr_latency").alias("lr_latency"))
 
 
 def rescore_store_posts(spark: SparkSession, tables_dir: str, store_path: str | None = None
@@ -97,18 +98,14 @@ def merge(store: DataFrame, msgs: DataFrame, lexicon: DataFrame | None = None) -
     second = F.lpad(F.hex(F.unix_seconds(F.current_timestamp())), 8, "0")
     fresh = fresh.withColumn("doc_id", F.lower(F.concat(second, F.substring(digest, 1, 16))))
     if lexicon is not None:
-        fresh = lex.lexicon_scores(fresh, lexicon, key_cols=("doc_id",))
-        fresh = fresh.withColumn("sentiment", polarity("score"))
+        fresh = enrich(fresh, lexicon)
     else:
-        fresh = fresh.withColumns({"score": F.lit(None).cast("double"),
-                                   "sentiment": F.lit(None).cast("string")})
-    added = fresh.select(
-        F.lit("messages").alias("origin"), "doc_id", "timestamp", "user", "text", "sentiment",
-        "score", F.lit(None).cast("double").alias("vader_latency"),
-        keyword_class("text", RULE_A).alias("nb_prediction"),
-        F.lit(None).cast("double").alias("nb_latency"),
-        keyword_class("text", RULE_B).alias("lr_prediction"),
-        F.lit(None).cast("double").alias("lr_latency"))
+        fresh = fresh.withColumns({
+            "score": F.lit(None).cast("double"), "sentiment": F.lit(None).cast("string"),
+            "nb_prediction": keyword_class("text", RULE_A),
+            "lr_prediction": keyword_class("text", RULE_B),
+            **{c: F.lit(None).cast("double") for c in ("vader_latency", "nb_latency", "lr_latency")}})
+    added = fresh.select(F.lit("messages").alias("origin"), *STORE_COLUMNS)
     kept = store.select(F.lit("store").alias("origin"), *STORE_COLUMNS)
     return kept.unionByName(added)
 

@@ -24,13 +24,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from moodcast.functions.rules import RULE_A, RULE_B, keyword_class, polarity
 from moodcast.functions.text import cashtag_symbols
 from moodcast.functions.time import seconds_to_timestamp
 from moodcast.operators import quotes, store
-from moodcast.operators.latency import timed_scores
-from moodcast.operators.lexicon import LexiconLookup, score_columns
+from moodcast.operators.lexicon import LexiconLookup
 from moodcast.operators.messages import parse_messages
+from moodcast.operators.scoring import enrich
 from moodcast.operators.text_models import predict
 from moodcast.operators.ticks import clean_symbol
 from moodcast.streaming.batch_log import BatchLog
@@ -99,20 +98,10 @@ def score_posts(messages: DataFrame, lexicon: DataFrame, out_dir: str, checkpoin
         if batch.isEmpty():
             return
         batch = batch.persist()
-        good = batch.where(F.col("reason").isNull())
-        cols = score_columns(F.col("text"), lookup)
-        scored = good.select(
+        good = batch.where(F.col("reason").isNull()).select(
             "partition", "offset", F.col("timestamp").alias("broker_time"),
-            seconds_to_timestamp("event_seconds").alias("event_time"), "user", "text",
-            cols["score"].alias("score"))
-        scored = scored.select("*", polarity("score").alias("sentiment"),
-                               keyword_class("text", RULE_A).alias("nb_prediction"),
-                               keyword_class("text", RULE_B).alias("lr_prediction"))
-        if measure_latency:
-            scored = timed_scores(scored, lexicon)
-        else:
-            scored = scored.select("*", *[F.lit(None).cast("double").alias(c) for c in
-                                          ("vader_latency", "nb_latency", "lr_latency")])
+            seconds_to_timestamp("event_seconds").alias("event_time"), "user", "text")
+        scored = enrich(good, lexicon, measure_latency=measure_latency, lookup=lookup)
         logs["scored"].write(scored, batch_id)
         rejects = batch.where(F.col("reason").isNotNull()).select(
             "partition", "offset", F.col("timestamp").alias("broker_time"),
