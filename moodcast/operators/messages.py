@@ -93,11 +93,11 @@ def distinct_deliveries(messages: DataFrame) -> DataFrame:
     """One row per (partition, offset): a replayed delivery is an exact copy.
 
     Because copies are whole-row equal, removing them is a ``distinct`` of
-    the selected columns inside a hash partitioning by (partition, offset):
-    a hash aggregate with no sort, and the result stays partitioned by the
-    message key, so later per-message aggregates need no further shuffle.
+    the selected columns: a hash aggregate whose partial step drops copies
+    inside every task before the shuffle, so even a message replayed a
+    huge number of times never reaches one task in bulk.
     """
-    return messages.repartition("partition", "offset").distinct()
+    return messages.distinct()
 
 
 def decoded_messages(messages: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:

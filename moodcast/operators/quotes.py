@@ -47,7 +47,7 @@ def _field(bar: Column, name: str) -> Column:
 
 def distinct_fetches(payloads: DataFrame) -> DataFrame:
     """One row per fetch_id (rows with the same fetch_id are whole-row copies)."""
-    return payloads.repartition("fetch_id").distinct()
+    return payloads.distinct()
 
 
 def with_series(payloads: DataFrame) -> DataFrame:

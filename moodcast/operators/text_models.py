@@ -35,7 +35,7 @@ def clean_label(label: Column | str) -> Column:
 
 def distinct_examples(labelled: DataFrame) -> DataFrame:
     """One row per example_id (rows with the same example_id are whole-row copies)."""
-    return labelled.repartition("example_id").distinct()
+    return labelled.distinct()
 
 
 def clean_examples(labelled: DataFrame) -> DataFrame:

@@ -79,7 +79,9 @@ def new_posts(msgs: DataFrame, store: DataFrame) -> DataFrame:
              .where(F.col("reason").isNull())
              .select("user", F.col("event_seconds").alias("timestamp"), "text"))
     ident = ["user", "timestamp", "text"]
-    held = store.select(*ident)
+    # A post replayed many times is held by many documents: deduplicate the
+    # store's identities (combined map-side) before the anti-join.
+    held = store.select(*ident).distinct()
     cond = [valid[c].eqNullSafe(held[c]) for c in ident]
     return valid.dropDuplicates(ident).join(held, cond, "left_anti")
 

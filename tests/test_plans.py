@@ -22,9 +22,12 @@ def shuffles(p: str) -> int:
     return len(re.findall(r"Exchange (hashpartitioning|rangepartitioning|RoundRobin)", p))
 
 
-def test_lexicon_score_is_one_shuffle_no_python(spark):
+def test_lexicon_score_shuffles_partials_only_no_python(spark):
     p = plan(post_topic.lexicon_score(spark, tables_dir("sf0.01")))
-    assert shuffles(p) == 1
+    # One shuffle removes repeated deliveries (after a map-side distinct); the
+    # other carries per-post partial sums.
+    assert shuffles(p) == 2
+    assert "partial_count" in p and "SortAggregate" not in p
     assert "Python" not in p and "ArrowEval" not in p
 
 
@@ -45,10 +48,12 @@ def test_scans_read_only_needed_columns(spark):
     assert schemas == ["doc_id:string,sentiment:string,score:double"]
 
 
-def test_bars_shuffle_prints_once(spark):
+def test_bars_combine_map_side(spark):
     p = plan(markets.intraday_bars_1min(spark, tables_dir("sf0.01")))
-    # One shuffle of the prints plus one of the small ticker list.
-    assert shuffles(p) == 2
+    # Copies are dropped by a hash distinct and bars are built from partial
+    # aggregates: no sort-based aggregation of raw prints.
+    assert "partial_min_by" in p and "partial_count" in p
+    assert "BroadcastHashJoin" in p
 
 
 def test_top_terms_limit_per_group_before_shuffle(spark):
