@@ -16,7 +16,14 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.feature import IDF, HashingTF, IndexToString, StringIndexer, Tokenizer
+from pyspark.ml.feature import (
+    IDF,
+    HashingTF,
+    IndexToString,
+    StringIndexer,
+    Tokenizer,
+    VectorSlicer,
+)
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -151,19 +158,43 @@ def classifier_pipeline(kind: str, num_features: int = NUM_FEATURES) -> Pipeline
 
 def fit_classifiers(examples: DataFrame, kinds=("nb", "lr"), num_features: int = NUM_FEATURES,
                     rows_per_partition: int = 200_000) -> dict[str, PipelineModel]:
-    """Fit each pipeline on the same training rows.
+    """Fit each classifier on the same training rows and the same fitted feature stages.
 
     The rows are checkpointed once, in one partition per ``rows_per_partition``
-    examples, so both fits (and their many passes) read the cleaned table
-    rather than recomputing it. Every optimiser iteration aggregates a dense
-    gradient of ``num_features`` weights per class from each partition, so a
-    small training set is best held in few partitions.
+    examples. The label indexer, tokenizer, term counts and IDF are fitted
+    once and shared by both pipelines.
+
+    Logistic regression reads only the hashed buckets that occur in the
+    training rows (a ``VectorSlicer`` stage saved with the model). With
+    feature standardisation a bucket that never occurs has zero variance and
+    keeps a zero coefficient, so the fitted model is the same, while each
+    optimiser iteration handles the occurring buckets instead of all
+    ``num_features``. Naive Bayes keeps every bucket, because its smoothing
+    spreads over all of them.
     """
     rows = examples.select("text", "label")
     n = rows.count()
     parts = max(1, -(-n // rows_per_partition))
     train = rows.repartition(parts).checkpoint()
-    return {k: classifier_pipeline(k, num_features).fit(train) for k in kinds}
+    features = Pipeline(stages=[label_indexer(), *feature_stages(num_features)]).fit(train)
+    featurized = features.transform(train).select("label_index", "features").checkpoint()
+    models = {}
+    for kind in kinds:
+        if kind == "nb":
+            clf = classifier_pipeline("nb", num_features).getStages()[-1].fit(featurized)
+            models[kind] = PipelineModel(stages=[*features.stages, clf])
+        elif kind == "lr":
+            doc_freq = features.stages[-1].docFreq
+            occurring = [i for i, d in enumerate(doc_freq) if d > 0]
+            slicer = VectorSlicer(inputCol="features", outputCol="active_features",
+                                  indices=occurring)
+            lr = classifier_pipeline("lr", num_features).getStages()[-1]
+            lr = lr.setFeaturesCol("active_features")
+            fitted = lr.fit(slicer.transform(featurized))
+            models[kind] = PipelineModel(stages=[*features.stages, slicer, fitted])
+        else:
+            raise ValueError(f"unknown classifier {kind!r}")
+    return models
 
 
 def model_labels(model: PipelineModel) -> list[str]:
