@@ -60,32 +60,30 @@ def similar_set_pairs(sets: DataFrame, threshold: float) -> DataFrame:
     n = F.size("order")
     prefix_len = n - F.floor(_ceil_div(F.lit(num) * n, F.lit(den))).cast("int") + 1
     prefixed = (ordered.join(sized, "sid")
-                .select("sid", "n",
+                .select("sid", "n", "wset",
                         F.transform(F.slice("order", 1, prefix_len), lambda s: s.token)
                         .alias("prefix")))
-    probe = prefixed.select("sid", "n", F.posexplode("prefix").alias("pos", "token"))
+    probe = prefixed.select("sid", "n", "wset", F.posexplode("prefix").alias("pos", "token"))
     min_len = F.floor(_ceil_div(F.lit(num) * F.col("n"), F.lit(den))).cast("int")
     asks = probe.select(
         F.col("sid").alias("a"), F.col("n").alias("na"), F.col("pos").alias("pa"), "token",
-        F.explode(F.sequence(min_len, F.col("n"))).alias("m"))
+        F.col("wset").alias("wa"), F.explode(F.sequence(min_len, F.col("n"))).alias("m"))
     offers = probe.select(F.col("sid").alias("b"), F.col("n").alias("m"),
-                          F.col("pos").alias("pb"), "token")
+                          F.col("pos").alias("pb"), "token", F.col("wset").alias("wb"))
     # Positional filter: if this token is the pair's first common token, at
     # most min(na - pa, m - pb) tokens can be shared; a true pair passes at
     # its first common token, which lies in both prefixes.
     reachable = F.least(F.col("na") - F.col("pa"), F.col("m") - F.col("pb"))
     needed = F.lit(num) * (F.col("na") + F.col("m"))
-    cand = (asks.join(offers, ["token", "m"])
-            .where((F.col("m") < F.col("na")) | (F.col("a") < F.col("b")))
-            .where(F.col("a") != F.col("b"))
-            .where(reachable * F.lit(num + den) >= needed)
-            .select("a", "b").distinct())
-    wsets = sets.select("sid", "wset")
-    pairs = (cand.join(wsets.select(F.col("sid").alias("a"), F.col("wset").alias("wa")), "a")
-             .join(wsets.select(F.col("sid").alias("b"), F.col("wset").alias("wb")), "b"))
+    # Candidates are verified as they leave the join, with the word sets
+    # carried on the (small) prefix rows, so only verified pairs are shuffled.
     inter = F.size(F.array_intersect("wa", "wb"))
-    union = F.size("wa") + F.size("wb") - inter
-    verified = pairs.where(inter * F.lit(den) >= union * F.lit(num))
+    union = F.col("na") + F.col("m") - inter
+    verified = (asks.join(offers, ["token", "m"])
+                .where((F.col("m") < F.col("na")) | (F.col("a") < F.col("b")))
+                .where(F.col("a") != F.col("b"))
+                .where(reachable * F.lit(num + den) >= needed)
+                .where(inter * F.lit(den) >= union * F.lit(num)))
     return verified.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
@@ -117,7 +115,9 @@ def clusters(texts: DataFrame, threshold: float = 0.8) -> DataFrame:
     Label propagation runs only over word sets that have at least one
     verified link; every other set is its own component.
     """
-    items = word_sets(texts).withColumn("sid", F.sha2(F.to_json("wset"), 256))
+    ensure_checkpoint_dir(texts.sparkSession)
+    # Word sets feed three branches; materialise them once.
+    items = word_sets(texts).withColumn("sid", F.sha2(F.to_json("wset"), 256)).checkpoint()
     sets = items.groupBy("sid", "wset").agg(F.min("text").alias("min_text"))
     edges = similar_set_pairs(sets.select("sid", "wset"), threshold).checkpoint()
     linked = (edges.select(F.col("a").alias("sid")).unionByName(edges.select(F.col("b").alias("sid")))
