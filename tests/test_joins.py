@@ -27,8 +27,14 @@ def test_price_asof_matches_brute_force(spark):
     posts.append(("exact", "AAA", T0 + dt.timedelta(hours=5)))
     t_df = spark.createDataFrame(ticks, "tick_id bigint, symbol string, tick_time timestamp, price double")
     m_df = spark.createDataFrame(posts, "doc_id string, symbol string, event_time timestamp")
+    t_df = t_df.distinct()
     got = {(r.doc_id, r.symbol): (r.tick_id, r.price)
            for r in mentions.price_asof(m_df, t_df, bucket_seconds=1800).collect()}
+    # A tiny row bound splits every busy bucket into one-second sub-buckets.
+    split = {(r.doc_id, r.symbol): (r.tick_id, r.price)
+             for r in mentions.price_asof(m_df, t_df, bucket_seconds=1800,
+                                          max_bucket_rows=3).collect()}
+    assert split == got
     for doc, sym, et in posts:
         best = None
         for tid, s, tt, p in ticks:
