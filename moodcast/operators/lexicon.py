@@ -156,11 +156,6 @@ def keyed_scores(posts: DataFrame, lexicon: DataFrame, keys: tuple[str, ...],
                            .otherwise(normalise_score("valence_sum")))
 
 
-def token_occurrences(posts: DataFrame, text_col: str = "text") -> DataFrame:
-    """One row per lexicon-style token occurrence: the post's columns plus ``token``."""
-    return posts.withColumn("token", F.explode(lexicon_tokens(F.col(text_col))))
-
-
 def coverage(posts: DataFrame, lexicon: DataFrame, text_col: str = "text",
              keys: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
     """Share of posts and token occurrences the lexicon rates, as one row."""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from moodcast.functions.rules import market_signal
 from moodcast.functions.time import seconds_to_timestamp
 from moodcast.operators import mentions, quotes, store, ticks
+from moodcast.sources.split import read_split, write_split
 from moodcast.sources.tables import (
     PRICE_TICKS,
     QUOTE_PAYLOADS,
@@ -15,6 +16,7 @@ from moodcast.sources.tables import (
     TICKERS,
     read_table,
 )
+from moodcast.sources.workspace import run_dir
 
 DASHBOARD_SYMBOLS = ("TSLA", "AAPL", "AMZN", "GOOGL")
 RECENT_N = 200
@@ -79,9 +81,19 @@ def ohlcv_bars_5min(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ticks.ohlcv(t, 300, "bar_start")
 
 
-def validate_price_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Prints no price job may use, with one reason each and their copy count."""
-    return ticks.validate(_ticks(spark, tables_dir), _tickers(spark, tables_dir))
+def validate_price_ticks(spark: SparkSession, tables_dir: str,
+                         out_dir: str | None = None) -> DataFrame:
+    """Prints no price job may use, with one reason each and their copy count.
+
+    The rejects are written to a quarantine table apart from the clean
+    prints (under ``out_dir``, or a fresh folder in the shared checkpoint
+    folder); the returned rejects are read back from it.
+    """
+    raw, tickers = _ticks(spark, tables_dir), _tickers(spark, tables_dir)
+    base = out_dir or run_dir(spark, "price-ticks-split")
+    paths = write_split(ticks.clean_prints(raw, tickers), ticks.validate(raw, tickers), base,
+                        ("prints", "quarantine"))
+    return read_split(spark, paths["quarantine"])
 
 
 def stock_vs_sentiment_report(spark: SparkSession, tables_dir: str, symbol: str = "TSLA",

@@ -9,7 +9,9 @@ from moodcast.functions.rules import KEYWORDS, RULE_A, RULE_B, keyword_class, po
 from moodcast.functions.text import lower_text
 from moodcast.operators import lexicon as lex
 from moodcast.operators import messages
+from moodcast.sources.split import read_split, write_split
 from moodcast.sources.tables import LEXICON, POST_MESSAGES, read_table
+from moodcast.sources.workspace import run_dir
 
 MESSAGE_COLUMNS = ("partition", "offset", "timestamp", "value")
 
@@ -27,9 +29,19 @@ def decode_post_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return messages.decode_posts(_messages(spark, tables_dir))
 
 
-def quarantine_bad_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every message that cannot be scored, with raw bytes and one reason."""
-    return messages.quarantine(_messages(spark, tables_dir))
+def quarantine_bad_messages(spark: SparkSession, tables_dir: str,
+                            out_dir: str | None = None) -> DataFrame:
+    """Every message that cannot be scored, with raw bytes and one reason.
+
+    The rejects are written to their own table beside the decoded good
+    posts (under ``out_dir``, or a fresh folder in the shared checkpoint
+    folder); the returned rejects are read back from that table.
+    """
+    msgs = _messages(spark, tables_dir)
+    decoded = messages.decode_posts(msgs).where(F.col("status") == "ok").drop("status")
+    base = out_dir or run_dir(spark, "topic-split")
+    paths = write_split(decoded, messages.quarantine(msgs), base, ("posts", "rejects"))
+    return read_split(spark, paths["rejects"])
 
 
 def dedupe_post_messages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodcast.operators import evaluation, messages, text_models
+from moodcast.sources.split import read_split, write_split
 from moodcast.sources.tables import (
     LABELLED_POSTS,
     POST_MESSAGES,
@@ -29,10 +30,21 @@ def _examples(spark: SparkSession, tables_dir: str) -> DataFrame:
     return text_models.clean_examples(_labelled(spark, tables_dir))
 
 
-def clean_labelled_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Usable examples with cleaned labels (rejects via ``labelled_rejects``)."""
-    return _examples(spark, tables_dir).select("example_id", "text", "label", "annotator",
-                                               "labelled_at")
+def clean_labelled_posts(spark: SparkSession, tables_dir: str,
+                         out_dir: str | None = None) -> DataFrame:
+    """Usable examples with cleaned labels.
+
+    The other examples are quarantined with their raw label and a reason
+    (see ``labelled_rejects``) in a table written beside the clean one
+    (under ``out_dir``, or a fresh folder in the shared checkpoint folder);
+    the returned examples are read back from the clean table.
+    """
+    clean = _examples(spark, tables_dir).select("example_id", "text", "label", "annotator",
+                                                "labelled_at")
+    base = out_dir or run_dir(spark, "labelled-split")
+    paths = write_split(clean, labelled_rejects(spark, tables_dir), base,
+                        ("examples", "quarantine"))
+    return read_split(spark, paths["examples"])
 
 
 def labelled_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:

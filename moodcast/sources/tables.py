@@ -47,11 +47,3 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one landed table as a DataFrame."""
     return spark.read.parquet(table_path(tables_dir, name))
 
-
-def read_table_stream(spark: SparkSession, tables_dir: str, name: str,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a landed table as a file stream with its declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(table_path(tables_dir, name))
