@@ -13,7 +13,9 @@ The similarity join is exact and runs as ordinary joins:
    set only asks for partners whose length passes the length filter
    ``ceil(t n) <= m <= n``. The positional filter (Xiao et al., WWW 2008)
    drops pairs that cannot reach the needed overlap from the shared token's
-   positions. Rare-first ordering keeps prefix groups small.
+   positions. Rare-first ordering keeps prefix groups small, and a group
+   that is still too large meets on its first two prefix tokens instead,
+   which is exact when its pairs must share two tokens.
 3. Candidates are verified with exact integer arithmetic on the set sizes.
 4. Components come from iterative minimum-label propagation over the
    verified edges, with each round checkpointed to the shared checkpoint
@@ -44,10 +46,17 @@ def word_sets(texts: DataFrame) -> DataFrame:
             .where(F.size("wset") > 0))
 
 
-def similar_set_pairs(sets: DataFrame, threshold: float) -> DataFrame:
+def similar_set_pairs(sets: DataFrame, threshold: float, max_group: int = 100) -> DataFrame:
     """Verified pairs (a, b) of set ids with Jaccard >= threshold, a < b.
 
     ``sets`` has ``sid`` (a unique id) and ``wset`` (distinct tokens).
+
+    Candidates meet on (prefix token, partner length). A group with more than
+    ``max_group`` sets would pair up quadratically, so such a group meets on
+    (prefix token, next token, partner length) instead: when every pair in a
+    group must share at least two tokens (``ceil(t m) >= 2`` for the group's
+    length ``m``), a true pair's first two common tokens lie in prefixes one
+    token longer, so the split is exact.
     """
     t = Fraction(threshold).limit_denominator(10_000)
     num, den = t.numerator, t.denominator
@@ -62,14 +71,39 @@ def similar_set_pairs(sets: DataFrame, threshold: float) -> DataFrame:
     prefixed = (ordered.join(sized, "sid")
                 .select("sid", "n", "wset",
                         F.transform(F.slice("order", 1, prefix_len), lambda s: s.token)
-                        .alias("prefix")))
-    probe = prefixed.select("sid", "n", "wset", F.posexplode("prefix").alias("pos", "token"))
+                        .alias("prefix"),
+                        F.transform(F.slice("order", 1, prefix_len + 1), lambda s: s.token)
+                        .alias("prefix2")))
+    probe = prefixed.select("sid", "n", "wset", "prefix2",
+                            F.posexplode("prefix").alias("pos", "token"))
+    # (token, length) groups too large to pair directly; their number is at
+    # most the number of prefix rows divided by ``max_group``.
+    hot = (probe.groupBy("token", F.col("n").alias("m")).agg(F.count(F.lit(1)).alias("size"))
+           .where((F.col("size") > max_group)
+                  & (F.floor(_ceil_div(F.lit(num) * F.col("m"), F.lit(den))) >= 2))
+           .select("token", "m", F.lit(True).alias("hot")))
+    hot = broadcast_if_small(hot)
     min_len = F.floor(_ceil_div(F.lit(num) * F.col("n"), F.lit(den))).cast("int")
-    asks = probe.select(
+    asks = (probe.select(
         F.col("sid").alias("a"), F.col("n").alias("na"), F.col("pos").alias("pa"), "token",
-        F.col("wset").alias("wa"), F.explode(F.sequence(min_len, F.col("n"))).alias("m"))
-    offers = probe.select(F.col("sid").alias("b"), F.col("n").alias("m"),
-                          F.col("pos").alias("pb"), "token", F.col("wset").alias("wb"))
+        F.col("wset").alias("wa"), "prefix2", F.explode(F.sequence(min_len, F.col("n"))).alias("m"))
+        .join(hot, ["token", "m"], "left"))
+    offers = (probe.select(F.col("sid").alias("b"), F.col("n").alias("m"),
+                           F.col("pos").alias("pb"), "token", F.col("wset").alias("wb"), "prefix2")
+              .join(hot, ["token", "m"], "left"))
+
+    def following(pos: str):
+        # Tokens after this one within the prefix one token longer.
+        return F.explode(F.slice("prefix2", F.col(pos) + 2, F.size("prefix2")))
+
+    ask_cols = ["a", "na", "pa", "token", "wa", "m"]
+    offer_cols = ["b", "pb", "token", "wb", "m"]
+    direct = (asks.where(F.col("hot").isNull()).select(*ask_cols)
+              .join(offers.where(F.col("hot").isNull()).select(*offer_cols), ["token", "m"]))
+    split = (asks.where(F.col("hot")).select(*ask_cols, following("pa").alias("token2"))
+             .join(offers.where(F.col("hot")).select(*offer_cols, following("pb").alias("token2")),
+                   ["token", "token2", "m"])
+             .drop("token2"))
     # Positional filter: if this token is the pair's first common token, at
     # most min(na - pa, m - pb) tokens can be shared; a true pair passes at
     # its first common token, which lies in both prefixes.
@@ -79,7 +113,7 @@ def similar_set_pairs(sets: DataFrame, threshold: float) -> DataFrame:
     # carried on the (small) prefix rows, so only verified pairs are shuffled.
     inter = F.size(F.array_intersect("wa", "wb"))
     union = F.col("na") + F.col("m") - inter
-    verified = (asks.join(offers, ["token", "m"])
+    verified = (direct.unionByName(split)
                 .where((F.col("m") < F.col("na")) | (F.col("a") < F.col("b")))
                 .where(F.col("a") != F.col("b"))
                 .where(reachable * F.lit(num + den) >= needed)
@@ -109,7 +143,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         labels = updated.select("id", "label")
 
 
-def clusters(texts: DataFrame, threshold: float = 0.8) -> DataFrame:
+def clusters(texts: DataFrame, threshold: float = 0.8, max_group: int = 100) -> DataFrame:
     """text, cluster (smallest text of its component), size and n_docs for components of 2+.
 
     Label propagation runs only over word sets that have at least one
@@ -119,7 +153,7 @@ def clusters(texts: DataFrame, threshold: float = 0.8) -> DataFrame:
     # Word sets feed three branches; materialise them once.
     items = word_sets(texts).withColumn("sid", F.sha2(F.to_json("wset"), 256)).checkpoint()
     sets = items.groupBy("sid", "wset").agg(F.min("text").alias("min_text"))
-    edges = similar_set_pairs(sets.select("sid", "wset"), threshold).checkpoint()
+    edges = similar_set_pairs(sets.select("sid", "wset"), threshold, max_group).checkpoint()
     linked = (edges.select(F.col("a").alias("sid")).unionByName(edges.select(F.col("b").alias("sid")))
               .distinct())
     comp = connected_components(

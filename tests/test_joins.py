@@ -89,6 +89,9 @@ def test_near_duplicates_match_brute_force(spark):
     df = spark.createDataFrame([(t,) for t in texts], "text string")
     got = {r.text: (r.cluster, r.size) for r in near_duplicates.clusters(df).collect()}
     assert got == brute_clusters(texts)
+    # Every prefix group counts as oversized: the two-token join gives the same clusters.
+    split = {r.text: (r.cluster, r.size) for r in near_duplicates.clusters(df, max_group=0).collect()}
+    assert split == got
 
 
 def test_near_duplicates_on_store_sample(spark):
@@ -96,5 +99,9 @@ def test_near_duplicates_on_store_sample(spark):
     from moodcast.sources.tables import read_table
     store = read_table(spark, tables_dir("sf0.001"), "scored_posts").select("text")
     texts = [r.text for r in store.collect()]
+    want = brute_clusters(texts)
     got = {r.text: (r.cluster, r.size) for r in near_duplicates.clusters(store).collect()}
-    assert got == brute_clusters(texts)
+    assert got == want
+    split = {r.text: (r.cluster, r.size) for r in
+             near_duplicates.clusters(store, max_group=1).collect()}
+    assert split == want
