@@ -186,6 +186,19 @@ def sentiment_return_correlation(spark: SparkSession, tables_dir: str) -> DataFr
     return mentions.sentiment_return_correlation(m, t, tickers)
 
 
+def sentiment_price_lead_lag(spark: SparkSession, tables_dir: str, max_lag: int = 6) -> DataFrame:
+    """Per symbol and lag of -6..6 hours, correlation of hourly mention sentiment with log returns.
+
+    Tells whether the mood of a symbol's mentions leads its price (positive
+    lags) or follows it (negative lags).
+    """
+    tickers = _tickers(spark, tables_dir)
+    m = mentions.doc_mentions(_store(spark, tables_dir).select("doc_id", "text", "timestamp", "score"),
+                              tickers, keep=("timestamp", "score"))
+    t = ticks.counting_ticks(_ticks(spark, tables_dir), tickers)
+    return mentions.sentiment_return_lead_lag(m, t, tickers, max_lag)
+
+
 def symbol_signal_board(spark: SparkSession, tables_dir: str, n: int = RECENT_N) -> DataFrame:
     """Active symbols: latest close beside the mood of their own recent mentions."""
     tickers = _tickers(spark, tables_dir)
