@@ -185,3 +185,40 @@ def top_ranked(counts: DataFrame, by: str, k: int, order: list) -> DataFrame:
     w = Window.partitionBy(by).orderBy(*order)
     return (counts.withColumn("rank", F.row_number().over(w).cast("int"))
             .where(F.col("rank") <= k))
+
+
+def activity_by_user_day(posts: DataFrame, near_texts: DataFrame, min_posts: int = 10,
+                         min_share: float = 0.5) -> DataFrame:
+    """Per (user, UTC day): posts, distinct texts, repeat and near-duplicate shares, and a flag.
+
+    ``posts`` holds (user, timestamp, text); replayed copies of one post
+    (same user, time and text) count once. ``near_texts`` holds the distinct
+    texts that have a near duplicate anywhere in the store. A post is a
+    repeat when its user already posted the same text that day, so
+    ``repeated_share`` is 1 - distinct texts / posts; ``near_duplicate_share``
+    is the share of the day's posts whose text has a near duplicate. A
+    user-day is ``flagged`` when it has at least ``min_posts`` posts and
+    either share reaches ``min_share``.
+
+    Distinct posts are counted per (user, day, text) as distinct times, which
+    Spark plans as one shuffle on (user, day, text) after a map-side merge, so
+    a bot repeating one text is collapsed in every task before any exchange.
+    """
+    p = (posts.where(F.col("user").isNotNull() & F.col("timestamp").isNotNull()
+                     & F.col("text").isNotNull())
+         .select("user", "text", "timestamp",
+                 F.to_date(seconds_to_timestamp("timestamp")).alias("day")))
+    per_text = p.groupBy("user", "day", "text").agg(
+        F.count_distinct("timestamp").alias("n"))
+    marked = per_text.join(near_texts.select("text", F.lit(True).alias("near")), "text", "left")
+    out = marked.groupBy("user", "day").agg(
+        F.sum("n").cast("bigint").alias("n_posts"),
+        F.count(F.lit(1)).cast("bigint").alias("n_distinct_texts"),
+        F.sum(F.when(F.col("near"), F.col("n")).otherwise(0)).cast("bigint").alias("n_near"))
+    repeated = 1 - F.col("n_distinct_texts") / F.col("n_posts")
+    near = F.col("n_near") / F.col("n_posts")
+    return out.select(
+        "user", "day", "n_posts", "n_distinct_texts",
+        repeated.alias("repeated_share"), near.alias("near_duplicate_share"),
+        ((F.col("n_posts") >= min_posts)
+         & (F.greatest(repeated, near) >= min_share)).alias("flagged"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from moodcast.functions.rules import polarity
 from moodcast.functions.time import seconds_to_timestamp
-from moodcast.operators import latency, messages, near_duplicates, sketches, vader
+from moodcast.operators import latency, messages, near_duplicates, sketches, store, vader
 from moodcast.sources.tables import LEXICON, POST_MESSAGES, SCORED_POSTS, read_table
 
 
@@ -53,6 +53,19 @@ def near_duplicate_clusters(spark: SparkSession, tables_dir: str,
     return near_duplicates.clusters(_store(spark, tables_dir).select("text"), threshold)
 
 
+def bot_activity_report(spark: SparkSession, tables_dir: str, threshold: float = 0.8) -> DataFrame:
+    """Per user and day: posts, share of repeated texts and of near-duplicate texts, and a flag.
+
+    Flags accounts whose days are mostly copies, so mood summaries can
+    exclude them. Near duplicates are the texts of the store's near-duplicate
+    clusters (word-set Jaccard >= ``threshold``), so coordinated templates
+    shared across accounts count as well as one account's own variants.
+    """
+    posts = _store(spark, tables_dir).select("user", "timestamp", "text")
+    near = near_duplicates.clusters(_store(spark, tables_dir).select("text"), threshold)
+    return store.activity_by_user_day(posts, near.select("text"))
+
+
 def vader_compound_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rule-based compound score and label per good post, with the method's heuristics."""
     g = _good(spark, tables_dir).select("partition", "offset", "text")
