@@ -113,6 +113,13 @@ def stream_user_post_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.read_user_post_counts(spark, out)
 
 
+def stream_reject_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per broker minute of the topic: deliveries, good posts, each reject reason and the reject rate."""
+    out, cp = _dirs(spark, "reject-rates")
+    _run(jobs.reject_rates(_stream(spark, tables_dir, POST_MESSAGES), out, cp, DRAIN))
+    return jobs.read_reject_rates(spark, out)
+
+
 def stream_intraday_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One-minute bars maintained from the trade feed."""
     out, cp = _dirs(spark, "intraday-bars")

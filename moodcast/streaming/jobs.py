@@ -28,7 +28,7 @@ from moodcast.functions.text import cashtag_symbols
 from moodcast.functions.time import seconds_to_timestamp
 from moodcast.operators import quotes, store
 from moodcast.operators.lexicon import LexiconLookup
-from moodcast.operators.messages import parse_messages
+from moodcast.operators.messages import REASONS, parse_messages
 from moodcast.operators.scoring import enrich
 from moodcast.operators.text_models import predict
 from moodcast.operators.ticks import clean_symbol
@@ -273,6 +273,37 @@ def read_user_post_counts(spark, log_path: str) -> DataFrame:
     return BatchLog(log_path, USER_SCHEMA).latest_per_key(spark, ["user"])
 
 
+REJECT_RATE_SCHEMA = ("minute timestamp, n_messages bigint, n_good bigint, "
+                      + ", ".join(f"n_{r} bigint" for r in REASONS))
+
+
+def reject_rates(messages: DataFrame, log_path: str, checkpoint: str,
+                 trigger: dict | None = None,
+                 replay_window: str = DEFAULT_REPLAY_WINDOW) -> StreamingQuery:
+    """Running count of deliveries, good posts and each reject reason per broker minute.
+
+    Replayed deliveries are dropped first, so a replay does not inflate the
+    rates; a minute that receives late deliveries is updated in place. Only
+    counts are kept, so the aggregation combines map-side and the state is
+    one row per minute.
+    """
+    parsed = parse_messages(distinct_deliveries(messages, replay_window))
+    reason = F.col("reason")
+    agg = (parsed.groupBy(F.date_trunc("minute", "timestamp").alias("minute"))
+           .agg(F.count(F.lit(1)).alias("n_messages"),
+                F.count_if(reason.isNull()).alias("n_good"),
+                *[F.count_if(reason == r).alias(f"n_{r}") for r in REASONS]))
+    return _update_to_log(agg, BatchLog(log_path, REJECT_RATE_SCHEMA), checkpoint, trigger)
+
+
+def read_reject_rates(spark, log_path: str) -> DataFrame:
+    """Current per-minute counts with the share of deliveries rejected."""
+    latest = BatchLog(log_path, REJECT_RATE_SCHEMA).latest_per_key(spark, ["minute"])
+    rate = (F.col("n_messages") - F.col("n_good")) / F.col("n_messages")
+    return latest.select("minute", "n_messages", "n_good", *[f"n_{r}" for r in REASONS],
+                         rate.alias("reject_rate"))
+
+
 # --- prices ----------------------------------------------------------------
 
 BAR_SCHEMA = ("symbol string, minute timestamp, open double, high double, low double, "

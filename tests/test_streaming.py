@@ -100,3 +100,28 @@ def test_windowed_sentiment_counts_late_documents(spark, tmp_path):
            for r in jobs.read_windowed_sentiment(spark, out).collect()}
     assert got[dt.datetime(2026, 3, 1, 12, 0)] == (3, 2, 1, 0)
     assert got[dt.datetime(2026, 2, 28, 0, 0)] == (1, 0, 0, 1)
+
+
+def test_reject_rates_count_each_delivery_once_across_restarts(spark, tmp_path):
+    src = str(tmp_path / "topic")
+    # Made-up messages: good posts, a corrupt value, a list and a post with blank text.
+    land(spark, src, [message(i, f"post {i}") for i in range(3)]
+         + [(None, b"{oops", "posts", 0, 3, T0, 1),
+            (None, b"[1, 2]", "posts", 0, 4, T0, 1),
+            (None, None, "posts", 0, 5, T0 + dt.timedelta(minutes=1), 1)])
+    out, cp = str(tmp_path / "out"), str(tmp_path / "cp")
+
+    def run():
+        s = spark.readStream.schema(SCHEMAS["post_messages"]).parquet(src)
+        jobs.reject_rates(s, out, cp, DRAIN).awaitTermination()
+    run()
+    # A replayed delivery of offset 3 plus one new blank-text post in the first minute.
+    land(spark, src, [(None, b"{oops", "posts", 0, 3, T0, 1), message(6, "   ")])
+    run()
+    run()
+    got = {r.minute: r for r in jobs.read_reject_rates(spark, out).collect()}
+    first, second = got[T0], got[T0 + dt.timedelta(minutes=1)]
+    assert (first.n_messages, first.n_good, first.n_not_json, first.n_not_object,
+            first.n_no_text) == (6, 3, 1, 1, 1)
+    assert first.reject_rate == 0.5
+    assert (second.n_messages, second.n_null_value, second.reject_rate) == (1, 1, 1.0)
