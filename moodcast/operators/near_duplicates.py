@@ -14,8 +14,8 @@ The similarity join is exact and runs as ordinary joins:
    ``ceil(t n) <= m <= n``. The positional filter (Xiao et al., WWW 2008)
    drops pairs that cannot reach the needed overlap from the shared token's
    positions. Rare-first ordering keeps prefix groups small, and a group
-   that is still too large meets on its first two prefix tokens instead,
-   which is exact when its pairs must share two tokens.
+   that is still too large meets on one more token, level after level,
+   which is exact while its pairs must share that many tokens.
 3. Candidates are verified with exact integer arithmetic on the set sizes.
 4. Components come from iterative minimum-label propagation over the
    verified edges, with each round checkpointed to the shared checkpoint
@@ -52,11 +52,15 @@ def similar_set_pairs(sets: DataFrame, threshold: float, max_group: int = 100) -
     ``sets`` has ``sid`` (a unique id) and ``wset`` (distinct tokens).
 
     Candidates meet on (prefix token, partner length). A group with more than
-    ``max_group`` sets would pair up quadratically, so such a group meets on
-    (prefix token, next token, partner length) instead: when every pair in a
-    group must share at least two tokens (``ceil(t m) >= 2`` for the group's
-    length ``m``), a true pair's first two common tokens lie in prefixes one
-    token longer, so the split is exact.
+    ``max_group`` sets would pair up quadratically, so it meets on one more
+    token instead, and so on while groups stay too large. The split is exact:
+    with tokens in rarest-first order, a pair that needs an overlap of at
+    least ``k`` has its j-th common token (j <= k) among the first
+    ``prefix + j - 1`` tokens of each set, so when every pair of a group
+    needs at least ``L + 1`` common tokens (``ceil(t m) >= L + 1`` for the
+    group's length ``m``), a true pair of a level-``L`` group meets again in
+    the level-``L + 1`` group keyed by its first ``L + 1`` common tokens.
+    A group whose pairs may share only ``L`` tokens is paired directly.
     """
     t = Fraction(threshold).limit_denominator(10_000)
     num, den = t.numerator, t.denominator
@@ -68,52 +72,69 @@ def similar_set_pairs(sets: DataFrame, threshold: float, max_group: int = 100) -
                .agg(F.array_sort(F.collect_list(F.struct("df", "token"))).alias("order")))
     n = F.size("order")
     prefix_len = n - F.floor(_ceil_div(F.lit(num) * n, F.lit(den))).cast("int") + 1
+    # The rarest-first token list feeds every level; materialise it once.
     prefixed = (ordered.join(sized, "sid")
-                .select("sid", "n", "wset",
-                        F.transform(F.slice("order", 1, prefix_len), lambda s: s.token)
-                        .alias("prefix"),
-                        F.transform(F.slice("order", 1, prefix_len + 1), lambda s: s.token)
-                        .alias("prefix2")))
-    probe = prefixed.select("sid", "n", "wset", "prefix2",
-                            F.posexplode("prefix").alias("pos", "token"))
-    # (token, length) groups too large to pair directly; their number is at
-    # most the number of prefix rows divided by ``max_group``.
-    hot = (probe.groupBy("token", F.col("n").alias("m")).agg(F.count(F.lit(1)).alias("size"))
-           .where((F.col("size") > max_group)
-                  & (F.floor(_ceil_div(F.lit(num) * F.col("m"), F.lit(den))) >= 2))
-           .select("token", "m", F.lit(True).alias("hot")))
-    hot = broadcast_if_small(hot)
+                .select("sid", "n", "wset", prefix_len.alias("p"),
+                        F.transform("order", lambda s: s.token).alias("ordtok"))
+                .checkpoint())
+    probe = prefixed.select("sid", "n", "wset", "p", "ordtok",
+                            F.posexplode(F.slice("ordtok", 1, F.col("p"))).alias("pos", "token"))
     min_len = F.floor(_ceil_div(F.lit(num) * F.col("n"), F.lit(den))).cast("int")
-    asks = (probe.select(
-        F.col("sid").alias("a"), F.col("n").alias("na"), F.col("pos").alias("pa"), "token",
-        F.col("wset").alias("wa"), "prefix2", F.explode(F.sequence(min_len, F.col("n"))).alias("m"))
-        .join(hot, ["token", "m"], "left"))
-    offers = (probe.select(F.col("sid").alias("b"), F.col("n").alias("m"),
-                           F.col("pos").alias("pb"), "token", F.col("wset").alias("wb"), "prefix2")
-              .join(hot, ["token", "m"], "left"))
-
-    def following(pos: str):
-        # Tokens after this one within the prefix one token longer.
-        return F.explode(F.slice("prefix2", F.col(pos) + 2, F.size("prefix2")))
-
-    ask_cols = ["a", "na", "pa", "token", "wa", "m"]
-    offer_cols = ["b", "pb", "token", "wb", "m"]
-    direct = (asks.where(F.col("hot").isNull()).select(*ask_cols)
-              .join(offers.where(F.col("hot").isNull()).select(*offer_cols), ["token", "m"]))
-    split = (asks.where(F.col("hot")).select(*ask_cols, following("pa").alias("token2"))
-             .join(offers.where(F.col("hot")).select(*offer_cols, following("pb").alias("token2")),
-                   ["token", "token2", "m"])
-             .drop("token2"))
-    # Positional filter: if this token is the pair's first common token, at
-    # most min(na - pa, m - pb) tokens can be shared; a true pair passes at
-    # its first common token, which lies in both prefixes.
+    # ``key`` holds the group's tokens and ``last`` the position of its last one.
+    asks = probe.select(
+        F.col("sid").alias("a"), F.col("n").alias("na"), F.col("pos").alias("pa"),
+        F.col("wset").alias("wa"), "p", "ordtok", F.array("token").alias("key"),
+        F.col("pos").alias("last"), F.explode(F.sequence(min_len, F.col("n"))).alias("m"))
+    offers = probe.select(
+        F.col("sid").alias("b"), F.col("n").alias("m"), F.col("pos").alias("pb"),
+        F.col("wset").alias("wb"), "p", "ordtok", F.array("token").alias("key"),
+        F.col("pos").alias("last"))
+    ask_cols = ["a", "na", "pa", "wa", "key", "m"]
+    offer_cols = ["b", "pb", "wb", "key", "m"]
+
+    def extend(rows: DataFrame, level: int) -> DataFrame:
+        # Next key token: any later token within the prefix grown by ``level``.
+        nxt = F.slice("ordtok", F.col("last") + 2,
+                      F.greatest(F.lit(0), F.col("p") + level - 1 - F.col("last")))
+        return (rows.select("*", F.posexplode(nxt).alias("__i", "__t"))
+                .withColumn("key", F.concat("key", F.array("__t")))
+                .withColumn("last", F.col("last") + 1 + F.col("__i"))
+                .drop("__i", "__t"))
+
+    pieces = []
+    level = 1
+    while True:
+        # (key, length) groups too large to pair directly whose pairs all
+        # share more than ``level`` tokens; at most (rows / max_group) of them.
+        hot = (offers.groupBy("key", "m").agg(F.count(F.lit(1)).alias("size"))
+               .where((F.col("size") > max_group)
+                      & (F.floor(_ceil_div(F.lit(num) * F.col("m"), F.lit(den))) >= level + 1))
+               .select("key", "m", F.lit(True).alias("hot"))
+               .checkpoint())
+        if hot.isEmpty():
+            pieces.append(asks.select(*ask_cols).join(offers.select(*offer_cols), ["key", "m"]))
+            break
+        hot = broadcast_if_small(hot)
+        a_marked = asks.join(hot, ["key", "m"], "left")
+        o_marked = offers.join(hot, ["key", "m"], "left")
+        pieces.append(a_marked.where(F.col("hot").isNull()).select(*ask_cols)
+                      .join(o_marked.where(F.col("hot").isNull()).select(*offer_cols), ["key", "m"]))
+        asks = extend(a_marked.where(F.col("hot")).drop("hot"), level)
+        offers = extend(o_marked.where(F.col("hot")).drop("hot"), level)
+        level += 1
+    candidates = pieces[0]
+    for piece in pieces[1:]:
+        candidates = candidates.unionByName(piece)
+    # Positional filter: if the key's first token is the pair's first common
+    # token, at most min(na - pa, m - pb) tokens can be shared; a true pair
+    # passes in the group keyed by its own first common tokens.
     reachable = F.least(F.col("na") - F.col("pa"), F.col("m") - F.col("pb"))
     needed = F.lit(num) * (F.col("na") + F.col("m"))
     # Candidates are verified as they leave the join, with the word sets
     # carried on the (small) prefix rows, so only verified pairs are shuffled.
     inter = F.size(F.array_intersect("wa", "wb"))
     union = F.col("na") + F.col("m") - inter
-    verified = (direct.unionByName(split)
+    verified = (candidates
                 .where((F.col("m") < F.col("na")) | (F.col("a") < F.col("b")))
                 .where(F.col("a") != F.col("b"))
                 .where(reachable * F.lit(num + den) >= needed)

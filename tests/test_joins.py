@@ -105,3 +105,19 @@ def test_near_duplicates_on_store_sample(spark):
     split = {r.text: (r.cluster, r.size) for r in
              near_duplicates.clusters(store, max_group=1).collect()}
     assert split == want
+
+
+def test_near_duplicates_split_deep_hot_groups(spark):
+    # Made-up texts: every 10-word subset of one 12-word pool, so all sets
+    # share their rarest tokens and prefix groups stay large for several
+    # extra key tokens; the split result must still equal brute force.
+    from itertools import combinations
+    pool = [f"w{i:02d}" for i in range(12)]
+    texts = [" ".join(c) for c in combinations(pool, 10)] + ["w00 w01 w02", "unrelated text here"]
+    df = spark.createDataFrame([(t,) for t in texts], "text string")
+    want = brute_clusters(texts)
+    assert len(want) >= 60
+    for max_group in (2, 10, 100):
+        got = {r.text: (r.cluster, r.size)
+               for r in near_duplicates.clusters(df, max_group=max_group).collect()}
+        assert got == want, max_group
