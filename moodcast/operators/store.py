@@ -121,11 +121,12 @@ def rolling_24h(df: DataFrame, hours: int = 24) -> DataFrame:
                    F.sum("score").alias("score_sum")))
     spread = (hourly.select("*", F.explode(F.sequence(F.lit(0), F.lit(hours - 1))).alias("k"))
               .select((F.col("hour") + F.make_dt_interval(hours=F.col("k"))).alias("hour"),
-                      "n", "n_scored", "score_sum"))
+                      "n", "n_scored", "score_sum", (F.col("k") == 0).alias("own")))
+    # An hour has documents exactly when it receives its own (k = 0) partial.
     sums = spread.groupBy("hour").agg(
         F.sum("n").alias("n_24h"), F.sum("n_scored").alias("n_scored_24h"),
-        F.sum("score_sum").alias("score_sum"))
-    return (sums.join(hourly.select("hour"), "hour")
+        F.sum("score_sum").alias("score_sum"), F.bool_or("own").alias("has_docs"))
+    return (sums.where(F.col("has_docs"))
             .select("hour", F.col("n_24h").cast("bigint"), F.col("n_scored_24h").cast("bigint"),
                     F.try_divide(F.col("score_sum"), F.col("n_scored_24h")).alias("avg_score_24h")))
 
