@@ -12,7 +12,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodcast.llm import byte_bpe, decontamination, exact_dedup, language_id, secret_scan, simhash, token_archive, token_counts
+from moodcast.llm import (
+    byte_bpe,
+    decontamination,
+    exact_dedup,
+    language_id,
+    secret_scan,
+    simhash,
+    substring_dedup,
+    token_archive,
+    token_counts,
+)
 from moodcast.sources.tables import read_table
 from moodcast.sources.workspace import run_dir
 
@@ -104,3 +114,9 @@ def held_out_languages(docs: DataFrame) -> DataFrame:
     model = language_id.fit(docs.where(fold != 2))
     marked = docs.select("doc_id", "text", F.coalesce(fold == 2, F.lit(False)).alias("held_out"))
     return language_id.predict(marked, model, ("doc_id", "held_out"))
+
+
+def repeated_passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the 13-word passages of earlier ones."""
+    return substring_dedup.without_repeats(read_table(spark, tables_dir, DOCUMENTS)).select(
+        "doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
