@@ -8,7 +8,8 @@ First the anchors that more than one document has are found; only windows
 with such an anchor are then compared, by a hash of all their words together
 with the anchor, 128 bits in all. The earliest document of every window comes
 from a minimum that tasks combine before the shuffle, so a passage in a third
-of all documents is no burden to any one task.
+of all documents is no burden to any one task. Documents that repeat an
+earlier one as a whole are known by their text and need no windows.
 """
 
 from __future__ import annotations
@@ -24,9 +25,10 @@ from pyspark.sql import functions as F
 
 from moodcast.llm.arrow import text_slices
 from moodcast.operators.sizing import broadcast_if_small
-from moodcast.sources.workspace import ensure_checkpoint_dir
+from moodcast.sources.workspace import ensure_checkpoint_dir, run_dir
 
 ANCHOR_WORDS = 5
+WHOLE = -1  # stands for every window of a text
 LAST = (1 << 63) - 1  # where rows without an id stand in the order of documents
 
 
@@ -68,7 +70,13 @@ def without_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
     """
     ensure_checkpoint_dir(docs.sparkSession)
     # Rows that share an id but not a text must not mix up their positions.
-    rows = docs.select("doc_id", "text", F.coalesce("doc_id", F.lit(LAST)).alias("place"), F.xxhash64("text").alias("version"))
+    everything = docs.select("doc_id", "text", F.coalesce("doc_id", F.lit(LAST)).alias("place"), F.xxhash64("text").alias("version"))
+    texts = everything.where("text is not null").select("place", "version", F.crc32(F.col("text").cast("binary")).alias("check"), F.length("text").alias("length"))
+    same = ["version", "check", "length"]
+    originals = texts.groupBy(same).agg(F.min("place").alias("first"), F.max("place").alias("last")).where("first < last")
+    copies = (texts.join(broadcast_if_small(originals.checkpoint()), same).where("first < place")
+              .select("place", "version").distinct().checkpoint())
+    rows = everything.join(broadcast_if_small(copies), ["place", "version"], "left_anti")
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
@@ -97,28 +105,33 @@ def without_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
                 ["place", "version", "start", "anchor", "windows"])
 
     # Neighbouring windows with one anchor travel in one row until the anchor is known to be shared.
-    compared = (rows.select("place", "version", "text")
-                .mapInArrow(windows, "place long, version long, start int, anchor long, windows array<long>")
-                .join(broadcast_if_small(shared, 5_000_000), "anchor", "left_semi").checkpoint())
-    exploded = compared.select("place", "version", "anchor", "start", F.posexplode("windows").alias("at", "window"))
+    # They are written as a table: checkpoints are not compressed.
+    folder = run_dir(docs.sparkSession, "shared-windows")
+    (rows.select("place", "version", "text")
+     .mapInArrow(windows, "place long, version long, start int, anchor long, windows array<long>")
+     .join(broadcast_if_small(shared, 5_000_000), "anchor", "left_semi").write.parquet(folder))
+    exploded = (docs.sparkSession.read.parquet(folder).select("*", F.posexplode("windows").alias("at", "window"))
+                .select("place", "version", "anchor", "window", (F.col("start") + F.col("at")).alias("start")))
     repeated = several(exploded.select("place", "anchor", "window"), "anchor", "window").checkpoint()
     removed = (exploded.join(broadcast_if_small(repeated), ["anchor", "window"]).where("first < place")
-               .groupBy("place", "version").agg(F.collect_list(F.col("start") + F.col("at")).alias("starts")))
+               .groupBy("place", "version").agg(F.collect_list("start").alias("starts"))
+               .unionByName(copies.withColumn("starts", F.array(F.lit(WHOLE)))))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
             n_words, n_removed, kept = [], [], []
             for text, starts in zip(part.column("text").to_pylist(), part.column("starts")):
                 words = (text or "").encode().split()
-                if starts.is_valid:
+                left = words
+                if starts.is_valid and starts[0].as_py() == WHOLE:
+                    left = words if len(words) < window else []
+                elif starts.is_valid:
                     change = np.zeros(len(words) + 1, dtype=np.int64)
                     at = starts.values.to_numpy()
                     np.add.at(change, at, 1)
                     np.add.at(change, at + window, -1)
                     stays = np.cumsum(change[:-1]) == 0
                     left = [words[i] for i in np.flatnonzero(stays)]
-                else:
-                    left = words
                 n_words.append(len(words))
                 n_removed.append(len(words) - len(left))
                 kept.append(b" ".join(left).decode())
@@ -126,5 +139,5 @@ def without_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
                                               pa.array(kept, pa.string())], ["doc_id", "n_words", "n_removed", "kept"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return (rows.join(broadcast_if_small(removed.checkpoint(), 200_000), ["place", "version"], "left").select("doc_id", "text", "starts")
+    return (everything.join(broadcast_if_small(removed.checkpoint(), 200_000), ["place", "version"], "left").select("doc_id", "text", "starts")
             .mapInArrow(cut, f"doc_id {kind}, n_words long, n_removed long, kept string"))
