@@ -31,7 +31,7 @@ SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
 
 # Words, and pieces of words, that one Python worker remembers: half of this
 # many since the last clearing, and half before it.
-REMEMBERED = 800_000
+REMEMBERED = 700_000
 
 
 def byte_alphabet() -> list[str]:
@@ -107,7 +107,10 @@ class ByteBpe:
         return cls(spec["model"]["vocab"], merges, whole_pieces=bool(spec["model"].get("ignore_merges")))
 
     def _encode_piece(self, piece: str) -> bytes:
-        spelled = piece.encode().decode("latin-1").translate(self._spell)
+        if piece[1:].isalpha() and piece.isascii():
+            spelled = piece.replace(" ", self._spell[ord(" ")])
+        else:
+            spelled = piece.encode().decode("latin-1").translate(self._spell)
         if (whole := self._vocab.get(spelled)) is not None:
             return array("I", [whole]).tobytes()
         return array("I", [t.id for t in self._model.tokenize(spelled)]).tobytes()
@@ -116,7 +119,7 @@ class ByteBpe:
         if not word or word[-1].isspace():
             raise _LooseSpace
         if word.isalpha():
-            return self._pieces[f" {word}"]
+            return self._encode_piece(f" {word}")
         return b"".join(map(self._pieces.__getitem__, self._split(f" {word}")))
 
     def encode(self, text: str) -> np.ndarray:

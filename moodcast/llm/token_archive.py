@@ -111,35 +111,43 @@ def _code(lengths: bytes) -> HuffmanCode:
 
 
 def token_rows(docs: DataFrame, tokenizer_path: str, end_id: int, key: str = "doc_id") -> DataFrame:
-    """``key`` and its ids with ``end_id`` appended, as little-endian unsigned integers."""
+    """``key`` and its ids with ``end_id`` appended, as little-endian unsigned integers.
+
+    The last row of every task has no ids but counts: how often each id occurs in its rows.
+    """
     bpe = tokenizer_on_tasks(docs.sparkSession, tokenizer_path)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = bpe()
-        width, end = id_width(max(len(tokenizer.bytes_of), end_id + 1)), np.array([end_id], dtype=np.uint32)
+        n_ids = max(len(tokenizer.bytes_of), end_id + 1)
+        width, end, total = id_width(n_ids), np.array([end_id], dtype=np.uint32), np.zeros(n_ids, dtype=np.int64)
+        names, key_type = ["key", "ids", "counts"], None
         for part in text_slices(batches):
             ids = [np.concatenate([tokenizer.encode(t or ""), end]).astype(width).tobytes()
                    for t in part.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(ids, pa.binary())], ["key", "ids"])
+            total += np.bincount(np.frombuffer(b"".join(ids), dtype=width), minlength=n_ids)
+            key_type = part.column(0).type
+            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(ids, pa.binary()), pa.nulls(len(ids), pa.binary())], names)
+        if key_type:
+            yield pa.RecordBatch.from_arrays([pa.nulls(1, key_type), pa.nulls(1, pa.binary()), pa.array([total.tobytes()], pa.binary())], names)
 
     kind = docs.schema[key].dataType.simpleString()
-    return docs.select(F.col(key).alias("key"), "text").mapInArrow(run, f"key {kind}, ids binary")
+    return docs.select(F.col(key).alias("key"), "text").mapInArrow(run, f"key {kind}, ids binary, counts binary")
 
 
 def id_counts(tokens: DataFrame, n_ids: int) -> np.ndarray:
-    """How often each id occurs in all rows; tasks count first, so few rows are shuffled."""
-    width = id_width(n_ids)
-
+    """How often each id occurs in all rows, from the counts that the tasks left."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(n_ids, dtype=np.int64)
-        for part in text_slices(batches, "ids"):
-            total += np.bincount(np.frombuffer(b"".join(part.column("ids").to_pylist()), dtype=width), minlength=n_ids)
+        for batch in batches:
+            for counts in batch.column(0).to_pylist():
+                total += np.frombuffer(counts, dtype=np.int64)
         ids = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int32()), pa.array(total[ids])], ["id", "n"])
 
     counts = np.zeros(n_ids, dtype=np.int64)
     # At most one row per id of the vocabulary reaches the driver.
-    for row in tokens.select("ids").mapInArrow(run, "id int, n long").groupBy("id").agg(F.sum("n").alias("n")).collect():
+    for row in tokens.select("counts").dropna().mapInArrow(run, "id int, n long").groupBy("id").agg(F.sum("n").alias("n")).collect():
         counts[row.id] = row.n
     return counts
 
@@ -157,8 +165,8 @@ def write_archive(docs: DataFrame, path: str, tokenizer_path: str, end_id: int =
     width = id_width(n_ids)
     # Tokenising costs most, so it runs once: counting and packing read its result.
     token_rows(docs, tokenizer_path, end_id, key).write.option("compression", "zstd").parquet(f"{path}/tokens")
-    tokens = spark.read.parquet(f"{path}/tokens")
-    lengths = code_lengths(id_counts(tokens, n_ids)).tobytes()
+    written = spark.read.parquet(f"{path}/tokens")
+    lengths = code_lengths(id_counts(written, n_ids)).tobytes()
     spark.createDataFrame([(bytearray(lengths),)], "lengths binary").coalesce(1).write.parquet(f"{path}/code")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -184,6 +192,7 @@ def write_archive(docs: DataFrame, path: str, tokenizer_path: str, end_id: int =
         if keys:
             yield block(keys, ids)
 
+    tokens = written.where("ids is not null").select("key", "ids")
     (tokens.repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")), "key").sortWithinPartitions("key")
      .mapInArrow(pack, _layout(docs.schema[key].dataType.simpleString())).write.parquet(f"{path}/blocks"))
 
