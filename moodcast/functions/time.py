@@ -6,7 +6,28 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+# Epoch seconds of the years 1 to 9999, which timestamps can hold.
+FIRST_SECOND, END_SECOND = -62_135_596_800, 253_402_300_800
+
+
 def seconds_to_timestamp(seconds: Column | str) -> Column:
-    """Epoch seconds (a double with fraction) as a timestamp, rounded to the microsecond."""
+    """Epoch seconds (a double with fraction) as a timestamp, rounded to the microsecond.
+
+    A number outside the years 1 to 9999, such as a time in microseconds, gives null.
+    """
     s = F.col(seconds) if isinstance(seconds, str) else seconds
-    return F.timestamp_micros(F.round(s * F.lit(1_000_000)).cast("bigint"))
+    known = F.when((s >= FIRST_SECOND) & (s < END_SECOND), s)
+    return F.timestamp_micros(F.round(known * F.lit(1_000_000)).try_cast("bigint"))
+
+
+def utc_floor(time: Column | str, seconds: int) -> Column:
+    """Start of the ``seconds``-long span holding ``time``, aligned to UTC in any session time zone."""
+    t = F.col(time) if isinstance(time, str) else time
+    step = seconds * 1_000_000
+    return F.timestamp_micros(F.floor(F.unix_micros(t) / F.lit(step)).cast("bigint") * F.lit(step))
+
+
+def utc_date(time: Column | str) -> Column:
+    """UTC date of ``time`` in any session time zone."""
+    t = F.col(time) if isinstance(time, str) else time
+    return F.date_from_unix_date(F.floor(F.unix_micros(t) / F.lit(86_400_000_000)).cast("int"))

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from moodcast.functions.text import lexicon_tokens, normalise_score
+from moodcast.operators.sizing import broadcast_if_small
 
 # Largest lexicon embedded in the plan; a larger one is joined instead.
 MAX_LITERAL_ENTRIES = 50_000
@@ -77,6 +78,12 @@ class LexiconLookup:
         return F.try_element_at(F.element_at(table, bucket), token)
 
 
+def lookup_if_small(lexicon: DataFrame) -> LexiconLookup | None:
+    """A lookup table, or None for a lexicon too large for one, which has to be joined."""
+    small = lexicon.limit(MAX_LITERAL_ENTRIES + 1).count() <= MAX_LITERAL_ENTRIES
+    return LexiconLookup(lexicon) if small else None
+
+
 def score_columns(text: Column, lookup: LexiconLookup) -> dict[str, Column]:
     """n_tokens, n_rated, valence_sum and score of a text, computed inside its row."""
     tokens = lexicon_tokens(text)
@@ -189,9 +196,9 @@ def count_tokens(posts: DataFrame, tokens: Column, keep: Column | None = None,
 def unrated_token_counts(posts: DataFrame, lexicon: DataFrame, top: int = 100,
                          text_col: str = "text") -> DataFrame:
     """The ``top`` most frequent tokens the lexicon does not rate, ranked."""
-    lookup = LexiconLookup(lexicon)
-    counts = count_tokens(posts, lexicon_tokens(F.col(text_col)),
-                          keep=lookup.valence(F.col("token")).isNull())
+    rated = lexicon.where(F.col("valence").isNotNull()).select("token")
+    counts = (count_tokens(posts, lexicon_tokens(F.col(text_col)))
+              .join(broadcast_if_small(rated), "token", "left_anti"))
     order = [F.desc("n_occurrences"), F.asc("token")]
     top_rows = counts.orderBy(*order).limit(top)
     w = Window.orderBy(*order)

@@ -25,8 +25,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from moodcast.functions.text import has_visible_text
-from moodcast.functions.time import seconds_to_timestamp
+from moodcast.functions.time import seconds_to_timestamp, utc_floor
 from moodcast.operators.once import with_columns_once
+from moodcast.operators.strict_json import with_json
 
 REASONS = ("null_value", "not_json", "not_object", "bad_type", "no_text")
 
@@ -55,9 +56,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     value that is not a JSON object gives null members.
     """
     json_text = F.col("value").cast("string")
-    parsed = messages.withColumn(
-        "__v", F.when(F.expr("is_valid_utf8(cast(value as string))"),
-                      F.try_parse_json(json_text)))
+    parsed = with_json(messages, "__v", F.when(F.expr("is_valid_utf8(cast(value as string))"), json_text))
     v = F.col("__v")
     is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
     parsed = parsed.withColumns({
@@ -201,7 +200,7 @@ def volume_per_minute(messages: DataFrame) -> DataFrame:
     """Messages per broker minute, split into good and bad, with distinct good users."""
     d = decoded_messages(messages)
     good = F.col("reason").isNull()
-    return (d.groupBy(F.date_trunc("minute", "timestamp").alias("minute"))
+    return (d.groupBy(utc_floor("timestamp", 60).alias("minute"))
             .agg(F.count(F.lit(1)).alias("n_messages"),
                  F.count_if(good).alias("n_good"),
                  F.count_if(~good).alias("n_bad"),

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from moodcast.operators.once import with_columns_once
+from moodcast.operators.strict_json import with_json
 
 SERIES_PATH = "$['Time Series (5min)']"
 BAR_FIELDS = (("open", "1. open"), ("high", "2. high"), ("low", "3. low"), ("close", "4. close"))
@@ -56,7 +57,7 @@ def with_series(payloads: DataFrame) -> DataFrame:
     The payload is parsed once per row; later filters on the series do not
     re-parse it (see ``with_columns_once``).
     """
-    parsed = payloads.withColumn("__v", F.try_parse_json(F.col("payload")))
+    parsed = with_json(payloads, "__v", F.col("payload"))
     v = F.col("__v")
     return with_columns_once(parsed, list(payloads.columns), {
         "is_object": F.coalesce(F.try_variant_get(v, "$", "map<string, variant>").isNotNull(),

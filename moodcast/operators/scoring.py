@@ -14,19 +14,25 @@ from pyspark.sql import functions as F
 
 from moodcast.functions.rules import RULE_A, RULE_B, keyword_class, polarity
 from moodcast.operators.latency import LATENCY_COLUMNS, timed_scores
-from moodcast.operators.lexicon import LexiconLookup, score_columns
+from moodcast.operators.lexicon import LexiconLookup, lexicon_scores, lookup_if_small, score_columns
 
 
 def enrich(posts: DataFrame, lexicon: DataFrame, text_col: str = "text",
-           measure_latency: bool = False, lookup: LexiconLookup | None = None) -> DataFrame:
+           measure_latency: bool = False, lookup: LexiconLookup | None = None,
+           keys: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
     """``posts`` plus score, sentiment, nb_prediction, lr_prediction and three latencies.
 
     Without ``measure_latency`` the latency columns are null, which keeps the
-    output deterministic.
+    output deterministic. A lexicon too large for a lookup table is joined;
+    ``keys`` must then identify a post.
     """
-    lookup = lookup or LexiconLookup(lexicon)
+    lookup = lookup or lookup_if_small(lexicon)
     text = F.col(text_col)
-    out = posts.withColumn("score", score_columns(text, lookup)["score"])
+    if lookup:
+        out = posts.withColumn("score", score_columns(text, lookup)["score"])
+    else:
+        out = (lexicon_scores(posts, lexicon, text_col, keys, strategy="join")
+               .drop("n_tokens", "n_rated", "valence_sum"))
     out = out.withColumns({
         "sentiment": polarity("score"),
         "nb_prediction": keyword_class(text, RULE_A),

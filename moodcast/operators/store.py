@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from moodcast.functions.rules import RULE_A, RULE_B, keyword_class, market_signal, polarity
-from moodcast.functions.time import seconds_to_timestamp
+from moodcast.functions.time import seconds_to_timestamp, utc_date, utc_floor
 
 CLASSES = ("positive", "negative", "neutral")
 
@@ -103,7 +103,7 @@ def event_time(seconds: str = "timestamp"):
 def by_hour(df: DataFrame) -> DataFrame:
     """Hourly volume, class counts and mean score by producer time."""
     return (df.where(F.col("timestamp").isNotNull())
-            .groupBy(F.date_trunc("hour", event_time()).alias("hour"))
+            .groupBy(utc_floor(event_time(), 3600).alias("hour"))
             .agg(F.count(F.lit(1)).alias("n_docs"), *class_counts(),
                  F.avg("score").alias("avg_score")))
 
@@ -116,7 +116,7 @@ def rolling_24h(df: DataFrame, hours: int = 24) -> DataFrame:
     hour's partial sums per target hour and no global ordered window is used.
     """
     hourly = (df.where(F.col("timestamp").isNotNull())
-              .groupBy(F.date_trunc("hour", event_time()).alias("hour"))
+              .groupBy(utc_floor(event_time(), 3600).alias("hour"))
               .agg(F.count(F.lit(1)).alias("n"), F.count("score").alias("n_scored"),
                    F.sum("score").alias("score_sum")))
     spread = (hourly.select("*", F.explode(F.sequence(F.lit(0), F.lit(hours - 1))).alias("k"))
@@ -208,7 +208,7 @@ def activity_by_user_day(posts: DataFrame, near_texts: DataFrame, min_posts: int
     p = (posts.where(F.col("user").isNotNull() & F.col("timestamp").isNotNull()
                      & F.col("text").isNotNull())
          .select("user", "text", "timestamp",
-                 F.to_date(seconds_to_timestamp("timestamp")).alias("day")))
+                 utc_date(seconds_to_timestamp("timestamp")).alias("day")))
     per_text = p.groupBy("user", "day", "text").agg(
         F.count_distinct("timestamp").alias("n"))
     marked = per_text.join(near_texts.select("text", F.lit(True).alias("near")), "text", "left")

@@ -149,7 +149,7 @@ def classifier_pipeline(kind: str, num_features: int = NUM_FEATURES) -> Pipeline
                          modelType="multinomial")
     elif kind == "lr":
         clf = LogisticRegression(featuresCol="features", labelCol="label_index", maxIter=100,
-                                 tol=1e-6, regParam=0.0, elasticNetParam=0.0, family="auto",
+                                 tol=1e-6, regParam=0.0, elasticNetParam=0.0, family="multinomial",
                                  fitIntercept=True, standardization=True)
     else:
         raise ValueError(f"unknown classifier {kind!r}")

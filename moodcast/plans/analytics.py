@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodcast.functions.rules import polarity
-from moodcast.functions.time import seconds_to_timestamp
+from moodcast.functions.time import seconds_to_timestamp, utc_date
 from moodcast.operators import latency, messages, near_duplicates, sketches, store, vader
 from moodcast.sources.tables import LEXICON, POST_MESSAGES, SCORED_POSTS, read_table
 
@@ -23,14 +23,14 @@ def _store(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_distinct_users_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Posts and approximate distinct posting users per broker day."""
     g = _good(spark, tables_dir).where(F.col("user_is_string"))
-    return sketches.distinct_per_day(g, F.to_date("timestamp"), "user")
+    return sketches.distinct_per_day(g, utc_date("timestamp"), "user")
 
 
 def approx_score_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate daily median, 90th and 99th percentile of stored scores."""
     s = (_store(spark, tables_dir).select("timestamp", "score")
          .where(F.col("timestamp").isNotNull() & F.col("score").isNotNull()))
-    return sketches.quantiles_per_day(s, F.to_date(seconds_to_timestamp("timestamp")), "score")
+    return sketches.quantiles_per_day(s, utc_date(seconds_to_timestamp("timestamp")), "score")
 
 
 def latency_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:

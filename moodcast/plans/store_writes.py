@@ -100,7 +100,7 @@ def merge(store: DataFrame, msgs: DataFrame, lexicon: DataFrame | None = None) -
     second = F.lpad(F.hex(F.unix_seconds(F.current_timestamp())), 8, "0")
     fresh = fresh.withColumn("doc_id", F.lower(F.concat(second, F.substring(digest, 1, 16))))
     if lexicon is not None:
-        fresh = enrich(fresh, lexicon)
+        fresh = enrich(fresh, lexicon, keys=("doc_id",))
     else:
         fresh = fresh.withColumns({
             "score": F.lit(None).cast("double"), "sentiment": F.lit(None).cast("string"),

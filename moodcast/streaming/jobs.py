@@ -25,19 +25,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from moodcast.functions.text import cashtag_symbols
-from moodcast.functions.time import seconds_to_timestamp
+from moodcast.functions.time import seconds_to_timestamp, utc_floor
 from moodcast.operators import quotes, store
-from moodcast.operators.lexicon import LexiconLookup
+from moodcast.operators.lexicon import lookup_if_small
 from moodcast.operators.messages import REASONS, parse_messages
 from moodcast.operators.scoring import enrich
 from moodcast.operators.text_models import predict
-from moodcast.operators.ticks import clean_symbol
+from moodcast.operators.ticks import clean_symbol, is_price
 from moodcast.streaming.batch_log import BatchLog
 
 DEFAULT_TRIGGER = {"processingTime": "30 seconds"}
-# How long (partition, offset) keys of the topic are remembered for
-# de-duplication of replayed deliveries, measured in broker time.
-DEFAULT_REPLAY_WINDOW = "1 day"
 
 SCORED_SCHEMA = ("partition int, `offset` bigint, broker_time timestamp, event_time timestamp, "
                  "user string, text string, score double, sentiment string, "
@@ -52,18 +49,20 @@ def _start(writer, checkpoint: str, trigger: dict | None) -> StreamingQuery:
         **(trigger or DEFAULT_TRIGGER)).start()
 
 
-def distinct_deliveries(messages: DataFrame, replay_window: str = DEFAULT_REPLAY_WINDOW
-                        ) -> DataFrame:
-    """Drop replayed copies of a (partition, offset) delivery from a topic stream."""
+def distinct_deliveries(messages: DataFrame) -> DataFrame:
+    """Drop replayed copies of a (partition, offset) delivery from a topic stream.
+
+    There is no watermark, which would also drop first deliveries that arrive
+    late. State is one small key per delivery; use the RocksDB state store
+    for topics that outgrow executor memory.
+    """
     return (messages.select("partition", "offset", "timestamp", "value")
-            .withWatermark("timestamp", replay_window)
-            .dropDuplicatesWithinWatermark(["partition", "offset"]))
+            .dropDuplicates(["partition", "offset"]))
 
 
-def good_post_stream(messages: DataFrame, replay_window: str = DEFAULT_REPLAY_WINDOW,
-                     user_required: bool = False) -> DataFrame:
+def good_post_stream(messages: DataFrame, user_required: bool = False) -> DataFrame:
     """Decoded good posts of a topic stream, one per delivery."""
-    parsed = parse_messages(distinct_deliveries(messages, replay_window))
+    parsed = parse_messages(distinct_deliveries(messages))
     good = parsed.where(F.col("reason").isNull())
     if user_required:
         good = good.where(F.col("user_is_string"))
@@ -80,7 +79,7 @@ def scoring_logs(out_dir: str) -> dict[str, BatchLog]:
 
 
 def score_posts(messages: DataFrame, lexicon: DataFrame, out_dir: str, checkpoint: str,
-                trigger: dict | None = None, replay_window: str = DEFAULT_REPLAY_WINDOW,
+                trigger: dict | None = None,
                 measure_latency: bool = True) -> StreamingQuery:
     """Decode, validate and score the topic; append scored rows and rejects per batch.
 
@@ -90,14 +89,15 @@ def score_posts(messages: DataFrame, lexicon: DataFrame, out_dir: str, checkpoin
     bytes and reason. The number of scored rows of every non-empty batch is
     recorded in the batch-count log.
     """
-    lookup = LexiconLookup(lexicon)
-    parsed = parse_messages(distinct_deliveries(messages, replay_window))
+    lookup = lookup_if_small(lexicon)
+    parsed = parse_messages(distinct_deliveries(messages))
     logs = scoring_logs(out_dir)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         if batch.isEmpty():
+            batch.unpersist()
             return
-        batch = batch.persist()
         good = batch.where(F.col("reason").isNull()).select(
             "partition", "offset", F.col("timestamp").alias("broker_time"),
             seconds_to_timestamp("event_seconds").alias("event_time"), "user", "text")
@@ -231,12 +231,11 @@ MENTION_SCHEMA = "symbol string, hour timestamp, user string, n bigint"
 
 
 def symbol_mentions(messages: DataFrame, tickers: DataFrame, log_path: str, checkpoint: str,
-                    trigger: dict | None = None,
-                    replay_window: str = DEFAULT_REPLAY_WINDOW) -> StreamingQuery:
+                    trigger: dict | None = None) -> StreamingQuery:
     """Running posts per (listed symbol, broker hour, user); a post counts once per symbol."""
-    good = good_post_stream(messages, replay_window)
+    good = good_post_stream(messages)
     listed = F.broadcast(tickers.select("symbol").distinct())
-    m = (good.select("user", F.date_trunc("hour", "timestamp").alias("hour"),
+    m = (good.select("user", utc_floor("timestamp", 3600).alias("hour"),
                      F.explode(F.array_distinct(cashtag_symbols("text"))).alias("symbol"))
          .join(listed, "symbol"))
     agg = m.groupBy("symbol", "hour", "user").agg(F.count(F.lit(1)).alias("n"))
@@ -254,14 +253,13 @@ USER_SCHEMA = "user string, n_posts bigint, first_seen timestamp, last_seen time
 
 
 def user_post_counts(messages: DataFrame, log_path: str, checkpoint: str,
-                     trigger: dict | None = None,
-                     replay_window: str = DEFAULT_REPLAY_WINDOW) -> StreamingQuery:
+                     trigger: dict | None = None) -> StreamingQuery:
     """Running good posts per user with first and last broker time.
 
     The aggregation combines map-side within each micro-batch, so a bot
     account with a large share of the topic does not load one task.
     """
-    good = good_post_stream(messages, replay_window, user_required=True)
+    good = good_post_stream(messages, user_required=True)
     agg = good.groupBy("user").agg(F.count(F.lit(1)).alias("n_posts"),
                                    F.min("timestamp").alias("first_seen"),
                                    F.max("timestamp").alias("last_seen"))
@@ -278,8 +276,7 @@ REJECT_RATE_SCHEMA = ("minute timestamp, n_messages bigint, n_good bigint, "
 
 
 def reject_rates(messages: DataFrame, log_path: str, checkpoint: str,
-                 trigger: dict | None = None,
-                 replay_window: str = DEFAULT_REPLAY_WINDOW) -> StreamingQuery:
+                 trigger: dict | None = None) -> StreamingQuery:
     """Running count of deliveries, good posts and each reject reason per broker minute.
 
     Replayed deliveries are dropped first, so a replay does not inflate the
@@ -287,9 +284,9 @@ def reject_rates(messages: DataFrame, log_path: str, checkpoint: str,
     counts are kept, so the aggregation combines map-side and the state is
     one row per minute.
     """
-    parsed = parse_messages(distinct_deliveries(messages, replay_window))
+    parsed = parse_messages(distinct_deliveries(messages))
     reason = F.col("reason")
-    agg = (parsed.groupBy(F.date_trunc("minute", "timestamp").alias("minute"))
+    agg = (parsed.groupBy(utc_floor("timestamp", 60).alias("minute"))
            .agg(F.count(F.lit(1)).alias("n_messages"),
                 F.count_if(reason.isNull()).alias("n_good"),
                 *[F.count_if(reason == r).alias(f"n_{r}") for r in REASONS]))
@@ -311,23 +308,21 @@ BAR_SCHEMA = ("symbol string, minute timestamp, open double, high double, low do
 
 
 def intraday_bars(prints: DataFrame, tickers: DataFrame, log_path: str, checkpoint: str,
-                  trigger: dict | None = None, duplicate_window: str = "1 hour") -> StreamingQuery:
+                  trigger: dict | None = None) -> StreamingQuery:
     """One-minute OHLCV bars per symbol, kept correct for late and repeated prints.
 
     A repeated delivery is a whole-row copy, so it carries the same arrival
-    time; copies are dropped by tick_id within ``duplicate_window`` of
-    arrival time. Bars are keyed by trade time and have no watermark, so a
+    time; copies are dropped by tick_id, whenever they arrive. Bars are keyed by trade time and have no watermark, so a
     print hours late still updates its minute.
     """
     listed = F.broadcast(tickers.select(F.col("symbol").alias("__sym")).distinct())
-    t = (prints.withWatermark("received_at", duplicate_window)
-         .dropDuplicatesWithinWatermark(["tick_id"])
-         .where(F.col("price") > 0)
+    t = (prints.dropDuplicates(["tick_id"])
+         .where(is_price("price"))
          .withColumn("__sym", clean_symbol("symbol"))
          .join(listed, "__sym")
          .select(F.col("__sym").alias("symbol"), "tick_id", "tick_time", "price", "size"))
     order = F.struct("tick_time", "tick_id")
-    agg = (t.groupBy("symbol", F.date_trunc("minute", "tick_time").alias("minute"))
+    agg = (t.groupBy("symbol", utc_floor("tick_time", 60).alias("minute"))
            .agg(F.min_by("price", order).alias("open"), F.max("price").alias("high"),
                 F.min("price").alias("low"), F.max_by("price", order).alias("close"),
                 F.coalesce(F.sum("size"), F.lit(0)).cast("bigint").alias("volume"),
@@ -381,10 +376,9 @@ def read_quote_status(spark, out_dir: str) -> DataFrame:
 # --- model scoring ---------------------------------------------------------
 
 def predict_posts(messages: DataFrame, model: PipelineModel, output: str, checkpoint: str,
-                  trigger: dict | None = None,
-                  replay_window: str = DEFAULT_REPLAY_WINDOW) -> StreamingQuery:
+                  trigger: dict | None = None) -> StreamingQuery:
     """Append the saved classifier's label for every good post of the topic."""
-    good = good_post_stream(messages, replay_window).select("partition", "offset", "text")
+    good = good_post_stream(messages).select("partition", "offset", "text")
     out = predict(model, good).select("partition", "offset", "text", "predicted_label")
     return _start(out.writeStream.format("parquet").option("path", output).outputMode("append"),
                   checkpoint, trigger)

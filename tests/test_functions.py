@@ -16,22 +16,19 @@ from moodcast.functions import (
     weak_label,
 )
 
-# The ten sentences of the post simulator with their rule A, rule B and weak labels.
+# Made-up posts with their rule A, rule B and weak labels.
 SENTENCES = [
-    ("Stock market is booming today!", 2.0, 2.0, "neutral"),
-    ("I hate this market crash", 0.0, 2.0, "negative"),
-    ("Tesla stock looks promising", 2.0, 2.0, "neutral"),
-    ("Bitcoin is falling badly", 2.0, 0.0, "neutral"),
-    ("Amazing growth in tech stocks", 1.0, 2.0, "positive"),
-    ("This is the worst investment ever", 0.0, 2.0, "negative"),
-    ("Profit is going high!", 1.0, 1.0, "positive"),
-    ("Loss everywhere in market", 0.0, 0.0, "negative"),
-    ("Investors are happy", 1.0, 2.0, "positive"),
-    ("Market uncertainty is rising", 2.0, 2.0, "neutral"),
+    ("Nothing to report before the open", 2.0, 2.0, "neutral"),
+    ("They hate the new logo", 0.0, 2.0, "negative"),
+    ("A bad quarter for airlines", 2.0, 0.0, "neutral"),
+    ("Strong growth in the north", 1.0, 2.0, "positive"),
+    ("Second PROFIT warning this year", 1.0, 1.0, "positive"),
+    ("A small loss on the bond desk", 0.0, 0.0, "negative"),
+    ("Happy with the new terms", 1.0, 2.0, "positive"),
 ]
 
 
-def test_ten_sentences(spark):
+def test_sentences(spark):
     df = spark.createDataFrame([(s,) for s, *_ in SENTENCES], "text string")
     rows = df.select("text", keyword_class("text", RULE_A).alias("a"),
                      keyword_class("text", RULE_B).alias("b"),
@@ -91,3 +88,27 @@ def test_rules_have_no_python(spark):
     plan = df.select(keyword_class("text"), weak_label("text"))._jdf.queryExecution() \
         .executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_only_one_whole_json_value_parses(spark):
+    from moodcast.operators.strict_json import with_json
+    good = ['{"a":1}', ' {"a":1}\n', '{"a":1,"a":2}', "1", "null", "[1,2]", '"x"', "[]"]
+    bad = ["", " ", '{"a":1} trailing', '{"a":1}}', '{"a":1}{"b":2}', "1, 2", "1],[2", "1]", '1,"b":2', "{oops", "[1", None]
+    df = spark.createDataFrame([(t,) for t in good + bad], "t string")
+    got = {r.t: r.j for r in with_json(df, "v", F.col("t")).select("t", F.to_json("v").alias("j"), F.col("v").isNotNull().alias("k")).collect() if r.k}
+    assert set(got) == set(good)
+    assert got['{"a":1,"a":2}'] == '{"a":2}'
+
+
+def test_times_do_not_depend_on_the_session_zone(spark):
+    from moodcast.functions.time import seconds_to_timestamp, utc_date, utc_floor
+    df = spark.createDataFrame([(1772366400.5,), (-3600.0,), (1.7723664e15,), (1e300,), (float("nan"),), (None,)], "s double")
+    t = seconds_to_timestamp("s")
+    want = [(1772366400, 20513), (-3600, -1), *[(None, None)] * 4]
+    try:
+        for zone in ("UTC", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            rows = df.select(F.unix_seconds(utc_floor(t, 3600)), F.unix_date(utc_date(t))).collect()
+            assert [tuple(r) for r in rows] == want
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")

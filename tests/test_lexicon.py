@@ -67,3 +67,16 @@ def test_scores_stay_in_range(spark, texts):
     for r in lex.lexicon_scores(posts, lexicon_frame(spark), key_cols=("partition",)).collect():
         assert -1.0 <= r.score <= 1.0
         assert r.n_rated <= r.n_tokens
+
+
+def test_a_lexicon_too_large_for_a_lookup_is_joined(spark, monkeypatch):
+    from moodcast.operators import lexicon, scoring
+    words = spark.createDataFrame([("good", 1.9), ("bad", -2.5), ("fine", 0.8)], "token string, valence double")
+    posts = spark.createDataFrame([(0, i, t) for i, t in enumerate(["good good", "bad fine day", "", None])],
+                                  "partition int, offset long, text string")
+    small = scoring.enrich(posts, words).orderBy("offset").collect()
+    missing = lexicon.unrated_token_counts(posts, words).collect()
+    monkeypatch.setattr(lexicon, "MAX_LITERAL_ENTRIES", 2)
+    assert lexicon.lookup_if_small(words) is None
+    assert [r.score for r in scoring.enrich(posts, words).orderBy("offset").collect()] == [r.score for r in small]
+    assert [r.token for r in missing] == ["day"]

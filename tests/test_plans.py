@@ -31,9 +31,10 @@ def test_lexicon_score_shuffles_partials_only_no_python(spark):
     assert "Python" not in p and "ArrowEval" not in p
 
 
-def test_json_is_parsed_once_per_row(spark):
+def test_json_is_read_once_as_element_and_once_as_member(spark):
+    """Strict parsing needs both readings; further references must not repeat them."""
     p = plan(post_topic.keyword_rules(spark, tables_dir("sf0.01")))
-    assert p.count("parseJson") == 1
+    assert p.count("parseJson") == 2
     assert "Generate" in p
 
 

@@ -125,3 +125,35 @@ def test_reject_rates_count_each_delivery_once_across_restarts(spark, tmp_path):
             first.n_no_text) == (6, 3, 1, 1, 1)
     assert first.reject_rate == 0.5
     assert (second.n_messages, second.n_null_value, second.reject_rate) == (1, 1, 1.0)
+
+
+def test_posts_of_a_partition_far_behind_are_scored(spark, tmp_path):
+    """Made-up posts; partition 1 is two days behind partition 0."""
+    src, out, cp = (str(tmp_path / n) for n in ("topic", "out", "cp"))
+    lexicon = spark.createDataFrame([("good", 1.9)], "token string, valence double")
+    late = T0 - dt.timedelta(days=2)
+    batches = [[message(i, "good") for i in range(3)],
+               [message(3, "good"), message(0, "good")],
+               [message(i, "good", part=1, ts=late) for i in range(5)] + [(None, b'{"timestamp": 1.7e15, "text": "odd time"}', "posts", 1, 9, late, 1)]]
+    seen = []
+    for rows in batches:
+        land(spark, src, rows)
+        stream = spark.readStream.schema(SCHEMAS["post_messages"]).parquet(src)
+        jobs.score_posts(stream, lexicon, out, cp, DRAIN).awaitTermination()
+        seen.append(jobs.scoring_logs(out)["scored"].read(spark).count())
+    assert seen == [3, 4, 10]
+
+
+def test_a_print_out_of_arrival_order_counts(spark, tmp_path):
+    """Made-up prints; the second batch arrived a day before the first, and NaN is no price."""
+    src, out, cp = (str(tmp_path / n) for n in ("prints", "bars", "cp"))
+    tickers = spark.createDataFrame([("TSLA",)], "symbol string")
+
+    def row(i, price, arrived):
+        return (i, "TSLA", T0, price, 10, "X", None, arrived)
+    for rows in ([row(1, 5.0, T0), row(2, float("nan"), T0)], [row(3, 7.0, T0 - dt.timedelta(days=1)), row(1, 5.0, T0)]):
+        spark.createDataFrame(rows, SCHEMAS["price_ticks"]).write.mode("append").parquet(src)
+        stream = spark.readStream.schema(SCHEMAS["price_ticks"]).parquet(src)
+        jobs.intraday_bars(stream, tickers, out, cp, DRAIN).awaitTermination()
+    bar = jobs.read_intraday_bars(spark, out).first()
+    assert (bar.n_prints, bar.high, bar.volume) == (2, 7.0, 20)
