@@ -28,6 +28,8 @@ from moodcast.operators.sizing import broadcast_if_small
 from moodcast.sources.workspace import ensure_checkpoint_dir, run_dir
 
 ANCHOR_WORDS = 5
+SLICE_BYTES = 1_000_000  # hashing takes some thirty times its text in memory
+ROW_GROUP_BYTES = 16_000_000  # each writing task buffers as much
 WHOLE = -1  # stands for every window of a text
 LAST = (1 << 63) - 1  # where rows without an id stand in the order of documents
 
@@ -79,7 +81,7 @@ def without_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
     rows = everything.join(broadcast_if_small(copies), ["place", "version"], "left_anti")
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches):
+        for part in text_slices(batches, size=SLICE_BYTES):
             text, _, anchor, _ = hashed_windows(part.column("text").to_pylist(), window)
             new = np.ones(len(text), dtype=bool)
             new[1:] = (text[1:] != text[:-1]) | (anchor[1:] != anchor[:-1])
@@ -93,7 +95,7 @@ def without_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
     shared = several(rows.select("place", "text").mapInArrow(anchors, "place long, anchor long"), "anchor").select("anchor").checkpoint()
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches):
+        for part in text_slices(batches, size=SLICE_BYTES):
             text, position, anchor, whole = hashed_windows(part.column("text").to_pylist(), window)
             new = np.ones(len(text), dtype=bool)
             new[1:] = (text[1:] != text[:-1]) | (anchor[1:] != anchor[:-1])
@@ -109,7 +111,7 @@ def without_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
     folder = run_dir(docs.sparkSession, "shared-windows")
     (rows.select("place", "version", "text")
      .mapInArrow(windows, "place long, version long, start int, anchor long, windows array<long>")
-     .join(broadcast_if_small(shared, 5_000_000), "anchor", "left_semi").write.parquet(folder))
+     .join(broadcast_if_small(shared, 5_000_000), "anchor", "left_semi").write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(folder))
     exploded = (docs.sparkSession.read.parquet(folder).select("*", F.posexplode("windows").alias("at", "window"))
                 .select("place", "version", "anchor", "window", (F.col("start") + F.col("at")).alias("start")))
     repeated = several(exploded.select("place", "anchor", "window"), "anchor", "window").checkpoint()
