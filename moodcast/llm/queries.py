@@ -93,9 +93,11 @@ def secret_digests(docs: DataFrame) -> DataFrame:
     def spelled(spans):
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start.cast("string"), s.end.cast("string"))), ",")
 
-    counts = [F.size(F.filter("secrets", lambda s, k=kind: s.kind == k)).cast("long").alias(f"n_{kind}") for kind in base]
+    def count(kind):
+        return F.size(F.filter("secrets", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+
     main = F.filter("secrets", lambda s: s.kind.isin(*base))
-    return found.select("doc_id", *counts, F.sha2(spelled(main).cast("binary"), 256).alias("base_sha256"), spelled("secrets").alias("spans"))
+    return found.select("doc_id", *map(count, base), F.sha2(spelled(main).cast("binary"), 256).alias("base_sha256"), spelled("secrets").alias("spans"))
 
 
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -106,3 +106,13 @@ def test_language_of_unseen_texts(spark):
     assert [got[i].lang_pred for i in (900, 901, 902, None)] == ["und", "und", "und", "aa"]
     nothing = language_id.fit(docs.limit(0))
     assert {r.lang_pred for r in language_id.predict(docs, nothing).collect()} == {"und"}
+
+
+def test_secret_digests(spark):
+    """An invented password and access key."""
+    from moodcast.llm.queries import secret_digests
+    text = "é password: hunter2hunter2 AKIAABCDEFGHIJKL"
+    rows = secret_digests(spark.createDataFrame([(1, text), (2, None)], "doc_id long, text string")).orderBy("doc_id").collect()
+    spans = "assign:2:26,access:27:43"
+    assert tuple(rows[0]) == (1, 1, 1, 0, hashlib.sha256(spans.encode()).hexdigest(), spans)
+    assert tuple(rows[1]) == (2, 0, 0, 0, hashlib.sha256(b"").hexdigest(), "")
