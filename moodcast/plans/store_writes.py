@@ -1,7 +1,7 @@
 """Jobs that write: rescoring and merging the store, publishing posts, landing bars.
 
-Each writes its result as a new version of a versioned table (an atomic
-swap, see ``moodcast.sources.versioned``) and returns the committed table.
+Each publishes its result as a new version of a versioned table (see
+``moodcast.sources.versioned``) and returns the committed table.
 Where a job targets an existing table, the store or bar table to update
 can be passed in; otherwise a fresh table under the session's shared
 checkpoint folder is seeded from the landed copy.
@@ -37,27 +37,34 @@ def rescore(store: DataFrame, lexicon: DataFrame) -> DataFrame:
 
     doc_id, timestamp, user and text are unchanged; a null text gets null
     scores. A bulk rescore does not time the scorers, so the recorded
-    latencies are kept.
+    latencies are kept, as is ``origin`` where the store has it.
     """
-    cols = ["doc_id", "timestamp", "user", "text", "vader_latency", "nb_latency", "lr_latency"]
+    origin = [c for c in store.columns if c == "origin"]
+    cols = [*origin, "doc_id", "timestamp", "user", "text", "vader_latency", "nb_latency", "lr_latency"]
     scored = enrich(store.select(*cols).withColumnsRenamed(
         {c: f"__{c}" for c in ("vader_latency", "nb_latency", "lr_latency")}), lexicon)
     return scored.select(
-        "doc_id", "timestamp", "user", "text", "sentiment", "score",
+        *origin, "doc_id", "timestamp", "user", "text", "sentiment", "score",
         F.col("__vader_latency").alias("vader_latency"), "nb_prediction",
         F.col("__nb_latency").alias("nb_latency"), "lr_prediction",
         F.col("__lr_latency").alias("lr_latency"))
 
 
+def _landed_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landed documents, from which a new store starts."""
+    landed = read_table(spark, tables_dir, SCORED_POSTS)
+    return landed.select(F.lit("store").alias("origin"), *STORE_COLUMNS)
+
+
 def rescore_store_posts(spark: SparkSession, tables_dir: str, store_path: str | None = None
                         ) -> DataFrame:
     """Re-score the whole store and replace it atomically with the new version."""
     base = store_path or run_dir(spark, "scored-store")
-    current = versioned.read_current(spark, base)
-    if current is None:
-        current = read_table(spark, tables_dir, SCORED_POSTS)
-    committed = versioned.commit(rescore(current, read_table(spark, tables_dir, LEXICON)), base)
-    return spark.read.parquet(committed)
+    version = max(versioned.versions(spark, base), default=-1)
+    store = (versioned.read_version(spark, base, version) if version >= 0
+             else _landed_store(spark, tables_dir))
+    rescored = rescore(store, read_table(spark, tables_dir, LEXICON))
+    return versioned.commit(rescored, base, version + 1).drop("origin")
 
 
 def publish_posts(spark: SparkSession, tables_dir: str, target: str | None = None,
@@ -86,48 +93,37 @@ def new_posts(msgs: DataFrame, store: DataFrame) -> DataFrame:
     return valid.dropDuplicates(ident).join(held, cond, "left_anti")
 
 
-def merge(store: DataFrame, msgs: DataFrame, lexicon: DataFrame | None = None) -> DataFrame:
-    """The store with one new document for every valid post identity it does not hold.
+def new_documents(store: DataFrame, msgs: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """One scored document for every valid post identity that the store does not hold.
 
-    New doc_ids follow the store's layout (8 hex digits of the insert
-    second, then 16 hex digits of a digest of the identity), so they are
-    unique and sort after the documents already stored. New documents get
-    both keyword rules and, when a lexicon is given, the lexicon score.
+    A doc_id is 8 hex digits of the insert second, as in the store's own ids,
+    and 32 of a digest of the identity, so new ids are unique and sort after
+    the documents already stored.
     """
-    fresh = new_posts(msgs, store)
     digest = F.sha2(F.to_json(F.struct("user", "timestamp", "text"),
                               {"ignoreNullFields": "false"}), 256)
     second = F.lpad(F.hex(F.unix_seconds(F.current_timestamp())), 8, "0")
-    fresh = fresh.withColumn("doc_id", F.lower(F.concat(second, F.substring(digest, 1, 16))))
-    if lexicon is not None:
-        fresh = enrich(fresh, lexicon, keys=("doc_id",))
-    else:
-        fresh = fresh.withColumns({
-            "score": F.lit(None).cast("double"), "sentiment": F.lit(None).cast("string"),
-            "nb_prediction": keyword_class("text", RULE_A),
-            "lr_prediction": keyword_class("text", RULE_B),
-            **{c: F.lit(None).cast("double") for c in ("vader_latency", "nb_latency", "lr_latency")}})
-    added = fresh.select(F.lit("messages").alias("origin"), *STORE_COLUMNS)
-    kept = store.select(F.lit("store").alias("origin"), *STORE_COLUMNS)
-    return kept.unionByName(added)
+    fresh = new_posts(msgs, store).withColumn(
+        "doc_id", F.lower(F.concat(second, F.substring(digest, 1, 32))))
+    return enrich(fresh, lexicon, keys=("doc_id",)).select(
+        F.lit("messages").alias("origin"), *STORE_COLUMNS)
 
 
 def merge_posts_into_store(spark: SparkSession, tables_dir: str, store_path: str | None = None
                            ) -> DataFrame:
-    """Upsert newly landed valid posts into the store; re-running adds nothing."""
+    """Append newly landed valid posts to the store; re-running adds nothing.
+
+    Files already in the store are not rewritten.
+    """
     base = store_path or run_dir(spark, "scored-store")
-    current = versioned.read_current(spark, base)
-    if current is None:
-        current = read_table(spark, tables_dir, SCORED_POSTS).withColumn("origin", F.lit("store"))
-    msgs = read_table(spark, tables_dir, POST_MESSAGES)
-    merged = merge(current.drop("origin"), msgs, read_table(spark, tables_dir, LEXICON))
-    if "origin" in current.columns:
-        # Keep each stored document's origin from earlier merges.
-        origins = current.select("doc_id", F.col("origin").alias("__o"))
-        merged = (merged.join(origins, "doc_id", "left")
-                  .withColumn("origin", F.coalesce("__o", "origin")).drop("__o"))
-    committed = versioned.commit(merged, base)
-    return spark.read.parquet(committed).select(
+    version = max(versioned.versions(spark, base), default=-1)
+    if version < 0:
+        version = 0
+        versioned.commit(_landed_store(spark, tables_dir), base, version)
+    added = new_documents(versioned.read_version(spark, base, version),
+                          read_table(spark, tables_dir, POST_MESSAGES),
+                          read_table(spark, tables_dir, LEXICON))
+    return versioned.commit(added, base, version + 1, versioned.ADDED).select(
         "origin", "doc_id", "timestamp", "user", "text", "sentiment", "score",
         "nb_prediction", "lr_prediction")
 
@@ -145,14 +141,21 @@ def ingest_quote_bars(spark: SparkSession, tables_dir: str, bars_path: str | Non
         "fetch_id", "symbol", "fetched_at", "payload")
     incoming = quotes.counting_bars(payloads).select(
         "symbol", "bar_time", "open", "high", "low", "close", "volume", "fetch_id", "fetched_at")
-    current = versioned.read_current(spark, f"{base}/bars")
-    rows = incoming if current is None else incoming.unionByName(current)
-    versioned.commit(quotes.status(payloads), f"{base}/status")
-    committed = versioned.commit(quotes.merged_bars(rows), f"{base}/bars")
-    return spark.read.parquet(committed).select(
+    bars, states = f"{base}/bars", f"{base}/status"
+    version = max(versioned.versions(spark, bars), default=-1)
+    if version >= 0:
+        incoming = incoming.unionByName(versioned.read_version(spark, bars, version))
+    # Fetches of earlier runs keep their status.
+    status = quotes.status(payloads)
+    recorded = max(versioned.versions(spark, states), default=-1)
+    if recorded >= 0:
+        earlier = versioned.read_version(spark, states, recorded)
+        status = status.unionByName(earlier.join(status.select("fetch_id"), "fetch_id", "left_anti"))
+    versioned.commit(status, states, recorded + 1)
+    return versioned.commit(quotes.merged_bars(incoming), bars, version + 1).select(
         "symbol", "bar_time", "open", "high", "low", "close", "volume", "fetch_id")
 
 
 def ingest_status(spark: SparkSession, bars_path: str) -> DataFrame | None:
-    """The per-fetch status table written by the newest ingest."""
+    """The status of every fetch ingested so far."""
     return versioned.read_current(spark, f"{bars_path}/status")

@@ -1,10 +1,12 @@
-"""Tables replaced atomically by publishing whole new versions.
+"""Tables that grow or change by publishing whole versions atomically.
 
-A versioned table is a folder of ``version=<n>`` sub-folders. A writer
-writes a complete new version into a private staging folder and then
-renames it to the next version number; a rename is atomic on HDFS and local
-file systems, so a reader that picks the highest version never sees a
-half-written table. Older versions stay readable until cleaned up.
+A versioned table is a folder of ``version=<n>`` sub-folders. Each holds
+either ``all`` rows of the table or only the rows ``added`` to the version
+before it, so an append never touches files already written. A writer fills
+a private staging folder and then renames it to the next version number. The
+rename fails when that number is taken: of two writers that started from the
+same version, the second gets an error and can start over from the new one.
+Readers never see a half-written version.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 _PREFIX = "version="
+ALL, ADDED = "all", "added"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -35,27 +38,49 @@ def versions(spark: SparkSession, base: str) -> list[int]:
     return sorted(out)
 
 
-def current_path(spark: SparkSession, base: str) -> str | None:
-    """Folder of the newest committed version, or None for a new table."""
-    v = versions(spark, base)
-    return f"{base}/{_PREFIX}{v[-1]}" if v else None
+def read_version(spark: SparkSession, base: str, version: int) -> DataFrame:
+    """The whole table as of one version: its last full copy and all rows added since."""
+    paths = []
+    for number in range(version, -1, -1):
+        full, fs = _fs(spark, f"{base}/{_PREFIX}{number}/{ALL}")
+        if fs.exists(full):
+            return spark.read.parquet(f"{base}/{_PREFIX}{number}/{ALL}", *paths)
+        paths.append(f"{base}/{_PREFIX}{number}/{ADDED}")
+    raise FileNotFoundError(f"{base} has no full copy at or before version {version}")
 
 
 def read_current(spark: SparkSession, base: str) -> DataFrame | None:
     """The newest committed version, or None for a new table."""
-    path = current_path(spark, base)
-    return spark.read.parquet(path) if path else None
+    found = versions(spark, base)
+    return read_version(spark, base, found[-1]) if found else None
 
 
-def commit(df: DataFrame, base: str) -> str:
-    """Write ``df`` as the next version and publish it with one rename; returns its folder."""
+def commit(df: DataFrame, base: str, number: int | None = None, kind: str = ALL) -> DataFrame:
+    """Publish ``df`` as version ``number`` and return the table as of then.
+
+    ``number`` is one more than the version that ``df`` was computed from; by
+    default the next free one. ``kind`` tells whether ``df`` holds all rows or
+    those added. Raises RuntimeError when another writer took the number.
+    """
     spark = df.sparkSession
-    staging = f"{base}/_staging-{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(staging)
-    v = versions(spark, base)
-    target = f"{base}/{_PREFIX}{(v[-1] + 1) if v else 0}"
-    src, fs = _fs(spark, staging)
-    dst, _ = _fs(spark, target)
-    if not fs.rename(src, dst):
-        raise RuntimeError(f"could not publish {target}; another writer committed first")
-    return target
+    if number is None:
+        number = max(versions(spark, base), default=-1) + 1
+    staging, target = f"{base}/_staging-{uuid.uuid4().hex}", f"{base}/{_PREFIX}{number}"
+    df.write.mode("errorifexists").parquet(f"{staging}/{kind}")
+    _rename_to_new(spark, staging, target)
+    return read_version(spark, base, number)
+
+
+def _rename_to_new(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder, failing if ``target`` exists (``FileSystem.rename`` would move into it)."""
+    context = spark.sparkContext
+    hadoop = context._jvm.org.apache.hadoop.fs
+    (src, fs), (dst, _) = _fs(spark, source), _fs(spark, target)
+    files = hadoop.FileContext.getFileContext(fs.getUri(), context._jsc.hadoopConfiguration())
+    no_options = context._gateway.new_array(getattr(hadoop, "Options$Rename"), 0)
+    try:
+        files.rename(src, dst, no_options)
+    except Exception as error:
+        if fs.exists(dst):
+            raise RuntimeError(f"another writer published {target} first") from error
+        raise

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+
+import pytest
 from conftest import tables_dir
 from pyspark.sql import functions as F
 
@@ -35,6 +38,43 @@ def test_merge_twice_adds_nothing(spark, tmp_path):
     assert added.count() == added.select("user", "timestamp", "text").distinct().count()
 
 
+def test_merge_leaves_stored_files_alone(spark, tmp_path):
+    base = tmp_path / "store"
+    folder = tables_dir("sf0.001")
+    store_writes.rescore_store_posts(spark, folder, str(base))
+    before = {p: p.stat().st_mtime_ns for p in base.rglob("*.parquet")}
+    merged = store_writes.merge_posts_into_store(spark, folder, str(base))
+    assert all(p.stat().st_mtime_ns == t for p, t in before.items())
+    landed = spark.read.parquet(f"{folder}/scored_posts.parquet").count()
+    assert merged.where("origin = 'store'").count() == landed
+    assert merged.where("origin = 'messages'").count() > 0
+    # A rescore folds the added rows into one full copy and keeps their origin.
+    assert store_writes.rescore_store_posts(spark, folder, str(base)).count() == merged.count()
+    assert versioned.read_current(spark, str(base)).where("origin = 'store'").count() == landed
+
+
+def test_second_writer_of_a_version_fails(spark, tmp_path):
+    base = str(tmp_path / "table")
+    versioned.commit(spark.range(3), base)
+    versioned.commit(spark.range(10, 12), base, 1, versioned.ADDED)
+    for kind in (versioned.ALL, versioned.ADDED):
+        with pytest.raises(RuntimeError, match="another writer"):
+            versioned.commit(spark.range(7), base, 1, kind)
+    assert {r.id for r in versioned.read_current(spark, base).collect()} == {0, 1, 2, 10, 11}
+    assert os.listdir(f"{base}/version=1") == ["added"]
+
+
+def test_status_of_earlier_fetches_is_kept(spark, tmp_path):
+    """Made-up payloads that arrive in two parts."""
+    for part, fetch in (("a", 1), ("b", 2)):
+        spark.createDataFrame([(fetch, "TSLA", "{}")], "fetch_id bigint, symbol string, payload string").selectExpr(
+            "fetch_id", "symbol", "timestamp'2026-03-02 10:00:00' fetched_at", "payload").write.parquet(
+            str(tmp_path / part / "quote_payloads.parquet"))
+        store_writes.ingest_quote_bars(spark, str(tmp_path / part), str(tmp_path / "bars"))
+    kept = store_writes.ingest_status(spark, str(tmp_path / "bars"))
+    assert sorted((r.fetch_id, r.status) for r in kept.collect()) == [(1, "empty"), (2, "empty")]
+
+
 def test_ingest_twice_changes_nothing(spark, tmp_path):
     base = str(tmp_path / "bars")
     folder = tables_dir("sf0.01")
