@@ -9,17 +9,17 @@ The similarity join is exact and runs as ordinary joins:
 2. Prefix filtering: with tokens ordered rarest first, two sets with
    Jaccard >= t must share a token among the first ``n - ceil(t n) + 1`` of
    each (Bayardo et al., WWW 2007; Vernica et al., SIGMOD 2010). Candidate
-   pairs come from an equi-join on (prefix token, partner length), where each
-   set only asks for partners whose length passes the length filter
-   ``ceil(t n) <= m <= n``. The positional filter (Xiao et al., WWW 2008)
-   drops pairs that cannot reach the needed overlap from the shared token's
-   positions. Rare-first ordering keeps prefix groups small, and a group
-   that is still too large meets on one more token, level after level,
-   which is exact while its pairs must share that many tokens.
-3. Candidates are verified with exact integer arithmetic on the set sizes.
-4. Components come from iterative minimum-label propagation over the
-   verified edges, with each round checkpointed to the shared checkpoint
-   folder so lineage stays short. It runs until no label changes.
+   pairs come from an equi-join on (prefix token, class of length), where each
+   set only asks for the few classes that hold partners of a fitting length.
+   The positional filter (Xiao et al., WWW 2008) drops pairs that cannot reach
+   the needed overlap from the shared token's positions. Rare-first ordering
+   keeps prefix groups small, and a group that is still too large meets on one
+   more token, level after level, which is exact while its pairs must share
+   that many tokens.
+3. Prefix rows hold ids and positions only. The distinct candidate pairs
+   fetch their word sets and are verified with exact integer arithmetic.
+4. Components of the verified links take a number of rounds that grows with
+   the logarithm of the longest chain.
 """
 
 from __future__ import annotations
@@ -30,12 +30,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodcast.functions.text import lexicon_tokens
+from moodcast.operators.components import connected_components
 from moodcast.operators.sizing import broadcast_if_small
 from moodcast.sources.workspace import ensure_checkpoint_dir
 
 
-def _ceil_div(num, den):
-    return (num + den - 1) / den
+def _share(t: Fraction, n):
+    """The smallest whole number that is at least ``t`` times ``n``."""
+    return F.floor((F.lit(t.numerator) * n + F.lit(t.denominator - 1)) / F.lit(t.denominator)).cast("int")
+
+
+def _length_class(n):
+    """Classes of set sizes, each about a quarter wider than the last."""
+    return F.floor(F.log(n) / F.log(F.lit(1.25))).cast("int")
 
 
 def word_sets(texts: DataFrame) -> DataFrame:
@@ -51,137 +58,108 @@ def similar_set_pairs(sets: DataFrame, threshold: float, max_group: int = 100) -
 
     ``sets`` has ``sid`` (a unique id) and ``wset`` (distinct tokens).
 
-    Candidates meet on (prefix token, partner length). A group with more than
+    Candidates meet on (prefix token, length class). A group with more than
     ``max_group`` sets would pair up quadratically, so it meets on one more
     token instead, and so on while groups stay too large. The split is exact:
     with tokens in rarest-first order, a pair that needs an overlap of at
     least ``k`` has its j-th common token (j <= k) among the first
     ``prefix + j - 1`` tokens of each set, so when every pair of a group
     needs at least ``L + 1`` common tokens (``ceil(t m) >= L + 1`` for the
-    group's length ``m``), a true pair of a level-``L`` group meets again in
-    the level-``L + 1`` group keyed by its first ``L + 1`` common tokens.
-    A group whose pairs may share only ``L`` tokens is paired directly.
+    group's smallest length ``m``), a true pair of a level-``L`` group meets
+    again in the level-``L + 1`` group keyed by its first ``L + 1`` common
+    tokens. A group whose pairs may share only ``L`` tokens is paired directly.
     """
     t = Fraction(threshold).limit_denominator(10_000)
     num, den = t.numerator, t.denominator
-    sized = sets.select("sid", "wset", F.size("wset").alias("n"))
-    tokens = sized.select("sid", F.explode("wset").alias("token"))
+    tokens = sets.select("sid", F.explode("wset").alias("token"))
     freq = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("df"))
-    ranked = tokens.join(broadcast_if_small(freq, 5_000_000), "token")
+    ranked = tokens.join(broadcast_if_small(freq), "token")
     ordered = (ranked.groupBy("sid")
                .agg(F.array_sort(F.collect_list(F.struct("df", "token"))).alias("order")))
     n = F.size("order")
-    prefix_len = n - F.floor(_ceil_div(F.lit(num) * n, F.lit(den))).cast("int") + 1
     # The rarest-first token list feeds every level; materialise it once.
-    prefixed = (ordered.join(sized, "sid")
-                .select("sid", "n", "wset", prefix_len.alias("p"),
-                        F.transform("order", lambda s: s.token).alias("ordtok"))
+    prefixed = (ordered.select("sid", n.alias("n"), (n - _share(t, n) + 1).alias("p"),
+                               F.transform("order", lambda s: s.token).alias("ordtok"))
                 .checkpoint())
-    probe = prefixed.select("sid", "n", "wset", "p", "ordtok",
-                            F.posexplode(F.slice("ordtok", 1, F.col("p"))).alias("pos", "token"))
-    min_len = F.floor(_ceil_div(F.lit(num) * F.col("n"), F.lit(den))).cast("int")
-    # ``key`` holds the group's tokens and ``last`` the position of its last one.
-    asks = probe.select(
-        F.col("sid").alias("a"), F.col("n").alias("na"), F.col("pos").alias("pa"),
-        F.col("wset").alias("wa"), "p", "ordtok", F.array("token").alias("key"),
-        F.col("pos").alias("last"), F.explode(F.sequence(min_len, F.col("n"))).alias("m"))
-    offers = probe.select(
-        F.col("sid").alias("b"), F.col("n").alias("m"), F.col("pos").alias("pb"),
-        F.col("wset").alias("wb"), "p", "ordtok", F.array("token").alias("key"),
-        F.col("pos").alias("last"))
-    ask_cols = ["a", "na", "pa", "wa", "key", "m"]
-    offer_cols = ["b", "pb", "wb", "key", "m"]
+    probe = prefixed.select("sid", "n", F.posexplode(F.slice("ordtok", 1, F.col("p"))).alias("pos", "token"))
+    # ``key`` holds the group's tokens, ``pos`` and ``last`` the positions of
+    # its first and last one.
+    rows = probe.select("sid", "n", "pos", F.array("token").alias("key"), F.col("pos").alias("last"))
+    offers = rows.withColumn("class", _length_class("n"))
+    asks = rows.withColumn("class", F.explode(F.sequence(_length_class(_share(t, F.col("n"))),
+                                                         _length_class("n"))))
 
     def extend(rows: DataFrame, level: int) -> DataFrame:
         # Next key token: any later token within the prefix grown by ``level``.
         nxt = F.slice("ordtok", F.col("last") + 2,
                       F.greatest(F.lit(0), F.col("p") + level - 1 - F.col("last")))
-        return (rows.select("*", F.posexplode(nxt).alias("__i", "__t"))
-                .withColumn("key", F.concat("key", F.array("__t")))
-                .withColumn("last", F.col("last") + 1 + F.col("__i"))
-                .drop("__i", "__t"))
-
-    pieces = []
+        return (rows.join(prefixed.select("sid", "p", "ordtok"), "sid")
+                .select("sid", "n", "pos", "key", "last", "class", F.posexplode(nxt).alias("i", "token"))
+                .select("sid", "n", "pos", F.concat("key", F.array("token")).alias("key"),
+                        (F.col("last") + 1 + F.col("i")).alias("last"), "class"))
+
+    def meet(asks: DataFrame, offers: DataFrame) -> DataFrame:
+        """Distinct pairs of one level that can still reach the threshold.
+
+        If the key's first token is the pair's first common token, at most
+        min(na - pa, nb - pb) tokens can be shared; a true pair passes in the
+        group keyed by its own first common tokens.
+        """
+        pairs = (asks.select("key", "class", F.col("sid").alias("a"), F.col("n").alias("na"), F.col("pos").alias("pa"))
+                 .join(offers.select("key", "class", F.col("sid").alias("b"), F.col("n").alias("nb"),
+                                     F.col("pos").alias("pb")), ["key", "class"]))
+        reachable = F.least(F.col("na") - F.col("pa"), F.col("nb") - F.col("pb"))
+        return (pairs.where((F.col("nb") < F.col("na")) | ((F.col("nb") == F.col("na")) & (F.col("a") < F.col("b"))))
+                .where(reachable * F.lit(num + den) >= F.lit(num) * (F.col("na") + F.col("nb")))
+                .select("a", "b"))
+
+    candidates = None
     level = 1
     while True:
-        # (key, length) groups too large to pair directly whose pairs all
-        # share more than ``level`` tokens; at most (rows / max_group) of them.
-        hot = (offers.groupBy("key", "m").agg(F.count(F.lit(1)).alias("size"))
-               .where((F.col("size") > max_group)
-                      & (F.floor(_ceil_div(F.lit(num) * F.col("m"), F.lit(den))) >= level + 1))
-               .select("key", "m", F.lit(True).alias("hot"))
+        # Groups too large to pair directly whose pairs all share more than
+        # ``level`` tokens; at most (rows / max_group) of them.
+        hot = (offers.groupBy("key", "class").agg(F.count(F.lit(1)).alias("size"), F.min("n").alias("least"))
+               .where((F.col("size") > max_group) & (_share(t, F.col("least")) >= level + 1))
+               .select("key", "class", F.lit(True).alias("hot"))
                .checkpoint())
-        if hot.isEmpty():
-            pieces.append(asks.select(*ask_cols).join(offers.select(*offer_cols), ["key", "m"]))
+        last_level = hot.isEmpty()
+        if not last_level:
+            hot = broadcast_if_small(hot)
+            marked_asks = asks.join(hot, ["key", "class"], "left")
+            marked_offers = offers.join(hot, ["key", "class"], "left")
+            asks, offers = (marked.where(F.col("hot").isNull()) for marked in (marked_asks, marked_offers))
+        found = meet(asks, offers)
+        candidates = found if candidates is None else candidates.unionByName(found)
+        if last_level:
             break
-        hot = broadcast_if_small(hot)
-        a_marked = asks.join(hot, ["key", "m"], "left")
-        o_marked = offers.join(hot, ["key", "m"], "left")
-        pieces.append(a_marked.where(F.col("hot").isNull()).select(*ask_cols)
-                      .join(o_marked.where(F.col("hot").isNull()).select(*offer_cols), ["key", "m"]))
-        asks = extend(a_marked.where(F.col("hot")).drop("hot"), level)
-        offers = extend(o_marked.where(F.col("hot")).drop("hot"), level)
+        asks = extend(marked_asks.where(F.col("hot")), level)
+        offers = extend(marked_offers.where(F.col("hot")), level)
         level += 1
-    candidates = pieces[0]
-    for piece in pieces[1:]:
-        candidates = candidates.unionByName(piece)
-    # Positional filter: if the key's first token is the pair's first common
-    # token, at most min(na - pa, m - pb) tokens can be shared; a true pair
-    # passes in the group keyed by its own first common tokens.
-    reachable = F.least(F.col("na") - F.col("pa"), F.col("m") - F.col("pb"))
-    needed = F.lit(num) * (F.col("na") + F.col("m"))
-    # Candidates are verified as they leave the join, with the word sets
-    # carried on the (small) prefix rows, so only verified pairs are shuffled.
-    inter = F.size(F.array_intersect("wa", "wb"))
-    union = F.col("na") + F.col("m") - inter
-    verified = (candidates
-                .where((F.col("m") < F.col("na")) | (F.col("a") < F.col("b")))
-                .where(F.col("a") != F.col("b"))
-                .where(reachable * F.lit(num + den) >= needed)
-                .where(inter * F.lit(den) >= union * F.lit(num)))
-    return verified.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-
-
-def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Minimum-label propagation: ``nodes`` (id, label) and undirected ``edges`` (a, b).
-
-    Returns (id, label) where label is the smallest initial label in the
-    node's component. Each round is checkpointed to cut lineage.
-    """
-    ensure_checkpoint_dir(nodes.sparkSession)
-    both = edges.select("a", "b").unionByName(
-        edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).checkpoint()
-    labels = nodes.select("id", "label").checkpoint()
-    while True:
-        incoming = (both.join(labels.withColumnRenamed("id", "a"), "a")
-                    .groupBy(F.col("b").alias("id")).agg(F.min("label").alias("cand")))
-        updated = (labels.join(incoming, "id", "left")
-                   .select("id", F.least("label", F.coalesce("cand", "label")).alias("label"),
-                           (F.col("cand") < F.col("label")).alias("changed"))
-                   .checkpoint())
-        if updated.where(F.col("changed")).isEmpty():
-            return updated.select("id", "label")
-        labels = updated.select("id", "label")
+    words = sets.select("sid", "wset")
+    common = F.size(F.array_intersect("wa", "wb"))
+    union = F.size("wa") + F.size("wb") - common
+    return (candidates.distinct()
+            .join(words.toDF("a", "wa"), "a").join(words.toDF("b", "wb"), "b")
+            .where(common * F.lit(den) >= union * F.lit(num))
+            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")))
 
 
 def clusters(texts: DataFrame, threshold: float = 0.8, max_group: int = 100) -> DataFrame:
     """text, cluster (smallest text of its component), size and n_docs for components of 2+.
 
-    Label propagation runs only over word sets that have at least one
+    Components are sought only among word sets that have at least one
     verified link; every other set is its own component.
     """
     ensure_checkpoint_dir(texts.sparkSession)
     # Word sets feed three branches; materialise them once.
     items = word_sets(texts).withColumn("sid", F.sha2(F.to_json("wset"), 256)).checkpoint()
     sets = items.groupBy("sid", "wset").agg(F.min("text").alias("min_text"))
-    edges = similar_set_pairs(sets.select("sid", "wset"), threshold, max_group).checkpoint()
-    linked = (edges.select(F.col("a").alias("sid")).unionByName(edges.select(F.col("b").alias("sid")))
-              .distinct())
-    comp = connected_components(
-        sets.join(linked, "sid", "left_semi").select(F.col("sid").alias("id"),
-                                                     F.col("min_text").alias("label")),
-        edges)
-    labels = (sets.join(comp.withColumnRenamed("id", "sid"), "sid", "left")
+    links = similar_set_pairs(sets.select("sid", "wset"), threshold, max_group)
+    component = connected_components(links).withColumnRenamed("id", "sid")
+    named = sets.join(component, "sid").select("sid", "component", "min_text")
+    smallest = named.groupBy("component").agg(F.min("min_text").alias("label"))
+    linked = named.join(smallest, "component").select("sid", "label")
+    labels = (sets.join(linked, "sid", "left")
               .select("sid", F.coalesce("label", "min_text").alias("label")))
     members = items.join(labels, "sid")
     sizes = members.groupBy("label").agg(F.count(F.lit(1)).alias("size"))

@@ -121,3 +121,15 @@ def test_near_duplicates_split_deep_hot_groups(spark):
         got = {r.text: (r.cluster, r.size)
                for r in near_duplicates.clusters(df, max_group=max_group).collect()}
         assert got == want, max_group
+
+
+def test_near_duplicates_of_long_texts_and_chains(spark):
+    # Made-up texts: long ones that differ in few words, and a chain in which
+    # only neighbours are similar.
+    base = [f"long{i}" for i in range(1500)]
+    texts = [" ".join(base), " ".join(base[:1300]), " ".join(base[:900])]
+    texts += [" ".join(f"c{i + j:03d}" for j in range(12)) for i in range(120)]
+    df = spark.createDataFrame([(t,) for t in texts], "text string")
+    want = brute_clusters(texts)
+    assert len(want) == 122
+    assert {r.text: (r.cluster, r.size) for r in near_duplicates.clusters(df).collect()} == want
