@@ -53,6 +53,19 @@ def lexicon_tokens(text: Column | str) -> Column:
     return F.filter(stripped, lambda p: p != "")
 
 
+def with_first_marks(tokens: Column | str) -> Column:
+    """Each element of an array of tokens as a struct of ``token`` and ``first``.
+
+    ``first`` is true for one of the equal tokens, so exploded tokens can be
+    counted per text without carrying the text along. Order is not kept.
+    """
+    return F.flatten(F.transform(
+        F.array(F.array_sort(_col(tokens))), lambda ordered: F.transform(
+            ordered, lambda token, i: F.struct(
+                token.alias("token"),
+                ((i == 0) | (F.get(ordered, i - 1) != token)).alias("first")))))
+
+
 def cashtag_symbols(text: Column | str) -> Column:
     """Upper-cased symbols of every cashtag in the text, in order, repeats kept."""
     found = F.regexp_extract_all(_col(text), F.lit(CASHTAG_PATTERN), 1)

@@ -1,98 +1,23 @@
-"""Per-post wall-clock time of each scorer.
+"""Wall-clock time of each scorer per post.
 
-Generated JVM code has no per-row time to read, so the scorers are timed in
-their pandas forms inside ``mapInPandas``: each Arrow batch is scored once
-per scorer under a stopwatch, and the batch time divided by its rows is the
-per-post latency of every post in the batch. The stored scores still come
-from the JVM expressions; the timed calls only measure, as a stream job that
-records latencies would.
+Scorers are generated JVM code without a time per row. Each one is therefore
+run on its own over posts that are already materialised, with its result
+discarded, and the elapsed time divided by the number of posts.
 """
 
 from __future__ import annotations
 
-import re
-import sys
 import time
-from collections.abc import Iterator
 
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
-
-from moodcast.functions.rules import RULE_A, RULE_B
-
-_SPLIT = re.compile(r"[ \t\n\r\f\v]+")
-_EDGE = ".,!?:;()[]#$@'\""
 
 LATENCY_COLUMNS = ("vader_latency", "nb_latency", "lr_latency")
 
 
-def lexicon_dict(lexicon: DataFrame, max_entries: int = 500_000) -> dict[str, float]:
-    """The lexicon as a Python dict, after a size check."""
-    if lexicon.limit(max_entries + 1).count() > max_entries:
-        raise ValueError(f"lexicon has more than {max_entries} entries")
-    return {r["token"]: float(r["valence"]) for r in
-            lexicon.select("token", "valence").where(
-                F.col("token").isNotNull() & F.col("valence").isNotNull()).collect()}
-
-
-def pandas_lexicon_score(texts: pd.Series, table: dict[str, float]) -> pd.Series:
-    """The lexicon scorer in pandas form (same tokens and normalisation as the JVM form)."""
-    def one(t):
-        if t is None:
-            return np.nan
-        s, n = 0.0, 0
-        for piece in _SPLIT.split(t.lower()):
-            tok = piece.strip(_EDGE)
-            if tok and tok in table:
-                s += table[tok]
-                n += 1
-        return 0.0 if n == 0 else s / np.sqrt(s * s + 15.0)
-    return texts.map(one)
-
-
-def pandas_keyword_class(texts: pd.Series, rule) -> pd.Series:
-    """An ordered keyword rule in pandas form."""
-    lowered = texts.str.lower()
-    out = pd.Series(2.0, index=texts.index)
-    decided = pd.Series(False, index=texts.index)
-    for code, words in rule:
-        hit = pd.Series(False, index=texts.index)
-        for w in words:
-            hit |= lowered.str.contains(w, regex=False, na=False)
-        out[hit & ~decided] = code
-        decided |= hit
-    out[texts.isna()] = np.nan
-    return out
-
-
-def timed_scores(posts: DataFrame, lexicon: DataFrame, text_col: str = "text") -> DataFrame:
-    """``posts`` with the three per-post latency columns added, in seconds."""
-    table = lexicon_dict(lexicon)
-    bc = posts.sparkSession.sparkContext.broadcast(table)
-    # Ship this module's scorers with the task so executors need no install.
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        lex = bc.value
-        for b in batches:
-            n = max(len(b), 1)
-            texts = b[text_col]
-            t0 = time.perf_counter()
-            pandas_lexicon_score(texts, lex)
-            t1 = time.perf_counter()
-            pandas_keyword_class(texts, RULE_A)
-            t2 = time.perf_counter()
-            pandas_keyword_class(texts, RULE_B)
-            t3 = time.perf_counter()
-            b = b.copy()
-            b["vader_latency"] = (t1 - t0) / n
-            b["nb_latency"] = (t2 - t1) / n
-            b["lr_latency"] = (t3 - t2) / n
-            yield b
-
-    schema = StructType(posts.schema.fields + [StructField(c, DoubleType()) for c in LATENCY_COLUMNS])
-    return posts.mapInPandas(run, schema)
+def seconds_per_row(result: DataFrame, n_rows: int) -> float | None:
+    """Seconds that computing ``result`` takes for each of ``n_rows`` rows; None without rows."""
+    if not n_rows:
+        return None
+    start = time.perf_counter()
+    result.write.format("noop").mode("overwrite").save()
+    return (time.perf_counter() - start) / n_rows

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from moodcast.functions.text import lexicon_tokens, normalise_score
+from moodcast.functions.text import lexicon_tokens, normalise_score, with_first_marks
 from moodcast.operators.sizing import broadcast_if_small
 
 # Largest lexicon embedded in the plan; a larger one is joined instead.
@@ -180,17 +180,15 @@ def count_tokens(posts: DataFrame, tokens: Column, keep: Column | None = None,
                  by: tuple[str, ...] = ()) -> DataFrame:
     """Occurrences and posts per token (and per ``by`` columns).
 
-    Each token occurrence is exploded with its position; an occurrence counts
-    toward ``n_posts`` only when it is the first of its token in the post, so
-    no per-post regrouping is needed. The aggregation combines map-side.
+    One occurrence of each token in a post is marked and counts toward
+    ``n_posts``, so no per-post regrouping is needed. The aggregation
+    combines map-side.
     """
-    exploded = (posts.select(*by, tokens.alias("__toks"))
-                .select(*by, "__toks", F.posexplode("__toks").alias("__pos", "token")))
+    exploded = posts.select(*by, F.inline(with_first_marks(tokens)))
     if keep is not None:
         exploded = exploded.where(keep)
-    first = F.array_position(F.col("__toks"), F.col("token")) == F.col("__pos") + 1
     return exploded.groupBy(*by, "token").agg(
-        F.count(F.lit(1)).alias("n_occurrences"), F.count_if(first).alias("n_posts"))
+        F.count(F.lit(1)).alias("n_occurrences"), F.count_if("first").alias("n_posts"))
 
 
 def unrated_token_counts(posts: DataFrame, lexicon: DataFrame, top: int = 100,

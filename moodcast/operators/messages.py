@@ -112,9 +112,15 @@ def decoded_messages(messages: DataFrame, extra: tuple[str, ...] = ()) -> DataFr
     return distinct_deliveries(parsed.select(*cols))
 
 
-def good_posts(messages: DataFrame) -> DataFrame:
-    """Distinct good posts: partition, offset, timestamp, event_seconds, user, text, ..."""
-    return decoded_messages(messages).where(F.col("reason").isNull())
+def good_posts(messages: DataFrame, *columns: Column | str) -> DataFrame:
+    """partition, offset and ``columns`` of every good post, one row per delivery.
+
+    ``columns`` are computed from the decoded members before repeated
+    deliveries are removed, so nothing else goes through that shuffle.
+    """
+    parsed = parse_messages(messages.select("partition", "offset", "timestamp", "value"))
+    return distinct_deliveries(parsed.where(F.col("reason").isNull())
+                               .select("partition", "offset", *columns))
 
 
 def decode_posts(messages: DataFrame) -> DataFrame:
@@ -187,18 +193,17 @@ def offset_gaps(messages: DataFrame, chunk: int = 1 << 20) -> DataFrame:
 def late_posts(messages: DataFrame, late_after: float = 600.0,
                early_after: float = 60.0) -> DataFrame:
     """Good posts whose producer time is far behind (late) or ahead (early) of broker time."""
-    g = good_posts(messages).where(F.col("has_number_timestamp"))
     lag = F.unix_micros("timestamp") / F.lit(1e6) - F.col("event_seconds")
     kind = F.when(lag > late_after, "late").when(lag < -early_after, "early")
-    return (g.withColumn("lag_seconds", lag).withColumn("kind", kind)
-            .where(F.col("kind").isNotNull())
-            .select("partition", "offset", "user", F.col("timestamp").alias("broker_time"),
-                    "lag_seconds", "kind"))
+    posts = good_posts(messages, "user", F.col("timestamp").alias("broker_time"),
+                       lag.alias("lag_seconds"), kind.alias("kind"))
+    return posts.where(F.col("kind").isNotNull())
 
 
 def volume_per_minute(messages: DataFrame) -> DataFrame:
     """Messages per broker minute, split into good and bad, with distinct good users."""
-    d = decoded_messages(messages)
+    parsed = parse_messages(messages.select("partition", "offset", "timestamp", "value"))
+    d = distinct_deliveries(parsed.select("partition", "offset", "timestamp", "user", "reason"))
     good = F.col("reason").isNull()
     return (d.groupBy(utc_floor("timestamp", 60).alias("minute"))
             .agg(F.count(F.lit(1)).alias("n_messages"),

@@ -2,9 +2,9 @@
 
 Adds the compound lexicon ``score``, its ``sentiment`` label, both keyword
 rules (``nb_prediction``, ``lr_prediction``) and, on request, the measured
-per-post latency of each scorer. Everything except the optional stopwatch is
-a JVM expression computed inside the row, so enrichment is one narrow stage
-and works on batch and streaming DataFrames alike.
+per-post latency of each scorer. Everything is a JVM expression computed
+inside the row, so enrichment is one narrow stage and works on batch and
+streaming DataFrames alike. Only a lexicon too large for a lookup table is joined.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodcast.functions.rules import RULE_A, RULE_B, keyword_class, polarity
-from moodcast.operators.latency import LATENCY_COLUMNS, timed_scores
+from moodcast.operators.latency import LATENCY_COLUMNS, seconds_per_row
 from moodcast.operators.lexicon import LexiconLookup, lexicon_scores, lookup_if_small, score_columns
 
 
@@ -22,9 +22,11 @@ def enrich(posts: DataFrame, lexicon: DataFrame, text_col: str = "text",
            keys: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
     """``posts`` plus score, sentiment, nb_prediction, lr_prediction and three latencies.
 
-    Without ``measure_latency`` the latency columns are null, which keeps the
-    output deterministic. A lexicon too large for a lookup table is joined;
-    ``keys`` must then identify a post.
+    With ``measure_latency`` the scorers are run and timed at once, so ``posts``
+    must be materialised; every post gets the mean time of its batch. Without
+    it the latency columns are null, which keeps the output deterministic. A
+    lexicon too large for a lookup table is joined; ``keys`` must then
+    identify a post.
     """
     lookup = lookup or lookup_if_small(lexicon)
     text = F.col(text_col)
@@ -33,11 +35,12 @@ def enrich(posts: DataFrame, lexicon: DataFrame, text_col: str = "text",
     else:
         out = (lexicon_scores(posts, lexicon, text_col, keys, strategy="join")
                .drop("n_tokens", "n_rated", "valence_sum"))
-    out = out.withColumns({
-        "sentiment": polarity("score"),
-        "nb_prediction": keyword_class(text, RULE_A),
-        "lr_prediction": keyword_class(text, RULE_B),
-    })
+    rules = {"nb_prediction": keyword_class(text, RULE_A), "lr_prediction": keyword_class(text, RULE_B)}
+    seconds = [None] * len(LATENCY_COLUMNS)
     if measure_latency:
-        return timed_scores(out, lexicon, text_col)
-    return out.withColumns({c: F.lit(None).cast("double") for c in LATENCY_COLUMNS})
+        n_rows = posts.count()
+        runs = [out.select("score"), *[posts.select(rule) for rule in rules.values()]]
+        seconds = [seconds_per_row(run, n_rows) for run in runs]
+    return out.withColumns({
+        "sentiment": polarity("score"), **rules,
+        **{c: F.lit(s).cast("double") for c, s in zip(LATENCY_COLUMNS, seconds)}})

@@ -28,6 +28,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from moodcast.functions.text import with_first_marks
+
 LABELS = ("positive", "negative", "neutral")
 NUM_FEATURES = 262144
 
@@ -134,11 +136,9 @@ def tfidf_weights(examples: DataFrame, key: str = "example_id",
 
 def token_document_frequency(df: DataFrame) -> DataFrame:
     """Per distinct non-empty token: texts holding it and total occurrences."""
-    words = tokenize(df.select("text")).select("words")
-    e = words.select("words", F.posexplode("words").alias("pos", "token")).where(
-        F.col("token") != "")
-    first = F.array_position(F.col("words"), F.col("token")) == F.col("pos") + 1
-    return e.groupBy("token").agg(F.count_if(first).alias("n_texts"),
+    e = (tokenize(df.select("text")).select(F.inline(with_first_marks("words")))
+         .where(F.col("token") != ""))
+    return e.groupBy("token").agg(F.count_if("first").alias("n_texts"),
                                   F.count(F.lit(1)).alias("n_occurrences"))
 
 

@@ -8,6 +8,8 @@ over a word-valence lexicon table:
 - degree words: a booster among the three preceding words adds
   ``BOOST`` (damped by 0.95 and 0.9 for the second and third word back);
 - negation: a negator among the three preceding words scales by ``NEGATION``;
+- phrases: two degree words such as "kind of" act on the word after them, and
+  an idiom's valence replaces that of a rated word in it;
 - contrast: words before "but" count half, words after it one and a half;
 - emphasis: "!" (up to four) and repeated "?" push the sum away from zero;
 - normalisation: ``s / sqrt(s * s + 15)``, rounded to four decimals.
@@ -64,12 +66,21 @@ BOOSTERS_UP = (
 
 # Degree words that lower intensity.
 BOOSTERS_DOWN = (
-    "almost", "barely", "hardly", "just enough", "kind of", "kinda", "kindof", "kind-of",
+    "almost", "barely", "hardly", "kinda", "kindof", "kind-of",
     "less", "little", "marginal", "marginally", "occasional", "occasionally", "partly",
-    "scarce", "scarcely", "slight", "slightly", "somewhat", "sort of", "sorta", "sortof",
+    "scarce", "scarcely", "slight", "slightly", "somewhat", "sorta", "sortof",
     "sort-of",
 )
 
+# Degree phrases of two words, which lower intensity.
+PHRASES_DOWN = ("just enough", "kind of", "sort of")
+
+# Idioms and their valences.
+IDIOMS = {
+    "the shit": 3.0, "the bomb": 3.0, "bad ass": 1.5, "bus stop": 0.0, "yeah right": -2.0,
+    "kiss of death": -1.5, "to die for": 3.0, "beating heart": 3.1, "broken heart": -2.9,
+}
+
 # Punctuation stripped from the ends of a word (Python's string.punctuation).
 PUNCTUATION_CLASS = "[!\"#$%&'()*+,\\-./:;<=>?@\\[\\\\\\]^_`{|}~]"
 
@@ -188,6 +199,16 @@ def compound_scores(posts: DataFrame, lexicon: DataFrame, keys: tuple[str, ...],
                    .when(negated(p), boosted * NEGATION)
                    .otherwise(boosted))
         t = t.withColumn("__v", F.when(applies, neg).otherwise(v))
+    v = F.col("__v")
+    before = F.concat(prev[2], F.lit(" "), prev[1])
+    shift = F.when(v > 0, -BOOST).otherwise(BOOST)
+    t = t.withColumn("__v", F.when((v != 0) & before.isin(*PHRASES_DOWN), v + shift).otherwise(v))
+    v = F.col("__v")
+    around = [F.concat(before, F.lit(" "), lw), F.concat(prev[1], F.lit(" "), lw),
+              F.concat(lw, F.lit(" "), F.col("z.n1")), F.concat(prev[1], F.lit(" "), lw, F.lit(" "), F.col("z.n1"))]
+    idioms = F.create_map(*[F.lit(x) for pair in IDIOMS.items() for x in pair])
+    t = t.withColumn("__v", F.when(v != 0, F.coalesce(*[F.try_element_at(idioms, a) for a in around], v))
+                     .otherwise(v))
     # "least" before a rated word negates it unless it reads "at least" or "very least".
     v = F.col("__v")
     hit = ((F.col("i") >= 1) & (prev[1] == "least")

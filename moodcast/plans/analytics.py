@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from moodcast.functions.rules import polarity
 from moodcast.functions.time import seconds_to_timestamp, utc_date
-from moodcast.operators import latency, messages, near_duplicates, sketches, store, vader
+from moodcast.operators import messages, near_duplicates, sketches, store, vader
+from moodcast.operators.latency import LATENCY_COLUMNS
+from moodcast.operators.scoring import enrich
 from moodcast.sources.tables import LEXICON, POST_MESSAGES, SCORED_POSTS, read_table
+from moodcast.sources.workspace import ensure_checkpoint_dir
 
 
-def _good(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return messages.good_posts(read_table(spark, tables_dir, POST_MESSAGES).select(
-        "partition", "offset", "timestamp", "value"))
+def _good(spark: SparkSession, tables_dir: str, *columns) -> DataFrame:
+    return messages.good_posts(read_table(spark, tables_dir, POST_MESSAGES), *columns)
 
 
 def _store(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -22,7 +24,7 @@ def _store(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_distinct_users_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Posts and approximate distinct posting users per broker day."""
-    g = _good(spark, tables_dir).where(F.col("user_is_string"))
+    g = _good(spark, tables_dir, "timestamp", "user").where(F.col("user").isNotNull())
     return sketches.distinct_per_day(g, utc_date("timestamp"), "user")
 
 
@@ -44,7 +46,7 @@ def latency_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_frequent_texts(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
     """The most repeated post texts on the topic, to spot bots and spam."""
-    return sketches.frequent_items(_good(spark, tables_dir).select("text"), "text", k)
+    return sketches.frequent_items(_good(spark, tables_dir, "text"), "text", k)
 
 
 def near_duplicate_clusters(spark: SparkSession, tables_dir: str,
@@ -68,7 +70,7 @@ def bot_activity_report(spark: SparkSession, tables_dir: str, threshold: float =
 
 def vader_compound_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rule-based compound score and label per good post, with the method's heuristics."""
-    g = _good(spark, tables_dir).select("partition", "offset", "text")
+    g = _good(spark, tables_dir, "text")
     scored = vader.compound_scores(g, read_table(spark, tables_dir, LEXICON), ("partition", "offset"))
     return scored.select("partition", "offset", "n_words", "compound",
                          polarity("compound").alias("sentiment"))
@@ -76,6 +78,7 @@ def vader_compound_score(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def scorer_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measured per-post time of the lexicon scorer and both keyword rules."""
-    g = _good(spark, tables_dir).select("partition", "offset", "text")
-    timed = latency.timed_scores(g, read_table(spark, tables_dir, LEXICON))
-    return timed.select("partition", "offset", "vader_latency", "nb_latency", "lr_latency")
+    ensure_checkpoint_dir(spark)
+    g = _good(spark, tables_dir, "text").checkpoint()
+    timed = enrich(g, read_table(spark, tables_dir, LEXICON), measure_latency=True)
+    return timed.select("partition", "offset", *LATENCY_COLUMNS)

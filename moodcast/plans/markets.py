@@ -150,9 +150,16 @@ def dashboard_panels(spark: SparkSession, tables_dir: str, symbols=DASHBOARD_SYM
     }
 
 
-def sentiment_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The dashboard's per-symbol board (other panels via ``dashboard_panels``)."""
-    return dashboard_panels(spark, tables_dir)["board"]
+def sentiment_dashboard(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write every panel of the dashboard and return its per-symbol board.
+
+    The tables ``board``, ``feed``, ``latency`` and ``series`` are written under
+    ``out_dir``, or a fresh folder in the shared checkpoint folder.
+    """
+    base = out_dir or run_dir(spark, "dashboard")
+    for name, panel in dashboard_panels(spark, tables_dir).items():
+        panel.write.mode("errorifexists").parquet(f"{base}/{name}")
+    return spark.read.parquet(f"{base}/board")
 
 
 def cashtag_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -20,8 +20,8 @@ def _messages(spark: SparkSession, tables_dir: str, cols=MESSAGE_COLUMNS) -> Dat
     return read_table(spark, tables_dir, POST_MESSAGES).select(*cols)
 
 
-def _good(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return messages.good_posts(_messages(spark, tables_dir))
+def _good(spark: SparkSession, tables_dir: str, *columns) -> DataFrame:
+    return messages.good_posts(_messages(spark, tables_dir), *columns)
 
 
 def decode_post_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -51,60 +51,57 @@ def dedupe_post_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def keyword_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both keyword rules' class codes for every good post."""
-    g = _good(spark, tables_dir)
-    return g.select("partition", "offset",
-                    keyword_class("text", RULE_A).alias("nb_prediction"),
-                    keyword_class("text", RULE_B).alias("lr_prediction"))
+    return _good(spark, tables_dir, keyword_class("text", RULE_A).alias("nb_prediction"),
+                 keyword_class("text", RULE_B).alias("lr_prediction"))
 
 
 def weak_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keyword-derived reference label for every good post."""
-    g = _good(spark, tables_dir)
-    return g.select("partition", "offset", weak_label("text").alias("weak_label"))
+    return _good(spark, tables_dir, weak_label("text").alias("weak_label"))
 
 
 def keyword_hit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Posts containing each rule keyword and its non-overlapping occurrences.
 
-    One pass over the posts computes every keyword's counts in a single
-    global aggregate; occurrences come from the length reduction when the
-    keyword is removed, which counts non-overlapping matches left to right.
+    Each post's occurrences come from the length reduction when the keyword
+    is removed, which counts non-overlapping matches left to right. One
+    global aggregate then sums them for every keyword.
     """
-    g = _good(spark, tables_dir).select(lower_text("text").alias("t"))
+    t = lower_text("text")
+    found = [((F.length(t) - F.length(F.replace(t, F.lit(k), F.lit("")))) / F.lit(len(k)))
+             .cast("bigint").alias(f"c{i}") for i, k in enumerate(KEYWORDS)]
     aggs = []
-    for i, k in enumerate(KEYWORDS):
-        occ = ((F.length("t") - F.length(F.replace(F.col("t"), F.lit(k), F.lit(""))))
-               / F.lit(len(k))).cast("bigint")
-        aggs += [F.count_if(F.col("t").contains(k)).alias(f"p{i}"),
-                 F.coalesce(F.sum(occ), F.lit(0)).cast("bigint").alias(f"o{i}")]
-    wide = g.agg(*aggs)
+    for i in range(len(KEYWORDS)):
+        aggs += [F.count_if(F.col(f"c{i}") > 0).alias(f"p{i}"),
+                 F.coalesce(F.sum(f"c{i}"), F.lit(0)).cast("bigint").alias(f"o{i}")]
+    wide = _good(spark, tables_dir, *found).agg(*aggs)
     stack = ", ".join(f"'{k}', p{i}, o{i}" for i, k in enumerate(KEYWORDS))
     return wide.selectExpr(f"stack({len(KEYWORDS)}, {stack}) as (keyword, n_posts, n_occurrences)")
 
 
 def lexicon_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Summed lexicon valences per good post and the normalised compound score."""
-    g = _good(spark, tables_dir).select("partition", "offset", "text")
+    g = _good(spark, tables_dir, "text")
     scored = lex.keyed_scores(g, read_table(spark, tables_dir, LEXICON), ("partition", "offset"))
     return scored.select("partition", "offset", "n_tokens", "n_rated", "valence_sum", "score")
 
 
 def sentiment_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lexicon score and its positive/negative/neutral label per good post."""
-    g = _good(spark, tables_dir).select("partition", "offset", "text")
+    g = _good(spark, tables_dir, "text")
     scored = lex.keyed_scores(g, read_table(spark, tables_dir, LEXICON), ("partition", "offset"))
     return scored.select("partition", "offset", "score", polarity("score").alias("sentiment"))
 
 
 def lexicon_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of good posts and tokens that the lexicon rates."""
-    g = _good(spark, tables_dir).select("partition", "offset", "text")
+    g = _good(spark, tables_dir, "text")
     return lex.coverage(g, read_table(spark, tables_dir, LEXICON))
 
 
 def oov_token_counts(spark: SparkSession, tables_dir: str, top: int = 100) -> DataFrame:
     """The most frequent post tokens the lexicon does not rate."""
-    g = _good(spark, tables_dir).select("text")
+    g = _good(spark, tables_dir, "text")
     return lex.unrated_token_counts(g, read_table(spark, tables_dir, LEXICON), top)
 
 

@@ -256,7 +256,6 @@ def predict_with_saved_model(spark: SparkSession, tables_dir: str,
     """
     path = model_path or saved_models(spark, tables_dir, ("nb",))["nb"]
     model = text_models.load_model(path)
-    posts = messages.good_posts(read_table(spark, tables_dir, POST_MESSAGES).select(
-        "partition", "offset", "timestamp", "value")).select("partition", "offset", "text")
+    posts = messages.good_posts(read_table(spark, tables_dir, POST_MESSAGES), "text")
     return text_models.predict(model, posts).select("partition", "offset", "predicted_label",
                                                     "probability")

@@ -36,8 +36,7 @@ def test_strategies_agree(spark):
     from moodcast.operators import messages
     from moodcast.sources.tables import read_table
     folder = tables_dir("sf0.01")
-    posts = messages.good_posts(read_table(spark, folder, "post_messages")).select(
-        "partition", "offset", "text")
+    posts = messages.good_posts(read_table(spark, folder, "post_messages"), "text")
     lexicon = read_table(spark, folder, "lexicon")
     a = lex.lexicon_scores(posts, lexicon, strategy="literal").select(
         "partition", "offset", "n_tokens", "n_rated", "score")

@@ -38,6 +38,12 @@ def test_json_is_read_once_as_element_and_once_as_member(spark):
     assert "Generate" in p
 
 
+def test_rules_shuffle_their_codes_not_texts(spark):
+    text = formatted(spark, post_topic.keyword_rules(spark, tables_dir("sf0.01")))
+    exchanged = re.search(r"\) Exchange\nInput \[\d+\]: \[([^\]]*)\]", text).group(1)
+    assert "prediction" in exchanged and "text" not in exchanged and "value" not in exchanged
+
+
 def test_latest_posts_is_top_n_not_a_sort(spark):
     p = plan(store_reports.latest_posts(spark, tables_dir("sf0.01")))
     assert "TakeOrderedAndProject" in p and "rangepartitioning" not in p

@@ -30,3 +30,11 @@ def test_bounds_and_nulls(spark):
     got = score(spark, ["good good good great happy great!!!!", "", "no rated words", None])
     assert 0 < got[0] <= 1.0
     assert got[1] == 0.0 and got[2] == 0.0 and got[3] is None
+
+
+def test_phrases_and_idioms(spark):
+    plain, kind_of, bad, kind_of_bad, idiom = score(spark, [
+        "a good day", "a kind of good day", "a bad day", "a kind of bad day", "such a bad ass day"])
+    assert 0 < kind_of < plain
+    assert bad < kind_of_bad < 0
+    assert idiom > 0
