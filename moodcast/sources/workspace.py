@@ -2,8 +2,8 @@
 
 Jobs that cut lineage, keep stream checkpoints or save models write under the
 folder the cluster names in ``spark.checkpoint.dir``. Only when a session has
-no such folder (a local session in a test or on a laptop) is a private
-temporary folder created and registered as the checkpoint folder.
+no such folder is a private temporary folder created and registered instead,
+and only in a local session; on a cluster, executors could not share it.
 """
 
 from __future__ import annotations
@@ -26,6 +26,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="moodcast-")
     sc.setCheckpointDir(local)
     return local

@@ -3,10 +3,8 @@
 Every job takes a streaming DataFrame, output and checkpoint locations and a
 trigger, and returns the started ``StreamingQuery``. Delivery guarantees:
 
-- Replayed Kafka deliveries (the same partition and offset) are dropped with
-  ``dropDuplicatesWithinWatermark`` keyed by (partition, offset); a copy has
-  the same broker timestamp as the original, so the watermark only bounds
-  how long the keys are kept.
+- Replayed Kafka deliveries (the same partition and offset) are dropped by
+  their key, whenever they arrive.
 - Running aggregates keep their state in Spark's state store (checkpointed)
   and emit updated rows in update mode to a ``BatchLog``, whose readers take
   the newest row per key. A replayed micro-batch overwrites its own folder.
@@ -30,6 +28,7 @@ from moodcast.operators import quotes, store
 from moodcast.operators.lexicon import lookup_if_small
 from moodcast.operators.messages import REASONS, parse_messages
 from moodcast.operators.scoring import enrich
+from moodcast.operators.sizing import broadcast_if_small
 from moodcast.operators.text_models import predict
 from moodcast.operators.ticks import clean_symbol, is_price
 from moodcast.streaming.batch_log import BatchLog
@@ -85,7 +84,7 @@ def score_posts(messages: DataFrame, lexicon: DataFrame, out_dir: str, checkpoin
 
     Good posts get the lexicon score and label and both keyword rules, all
     as JVM expressions; with ``measure_latency`` each scorer is also timed
-    per Arrow batch. Invalid messages go to the reject log with their raw
+    per micro-batch. Invalid messages go to the reject log with their raw
     bytes and reason. The number of scored rows of every non-empty batch is
     recorded in the batch-count log.
     """
@@ -234,7 +233,7 @@ def symbol_mentions(messages: DataFrame, tickers: DataFrame, log_path: str, chec
                     trigger: dict | None = None) -> StreamingQuery:
     """Running posts per (listed symbol, broker hour, user); a post counts once per symbol."""
     good = good_post_stream(messages)
-    listed = F.broadcast(tickers.select("symbol").distinct())
+    listed = broadcast_if_small(tickers.select("symbol").distinct())
     m = (good.select("user", utc_floor("timestamp", 3600).alias("hour"),
                      F.explode(F.array_distinct(cashtag_symbols("text"))).alias("symbol"))
          .join(listed, "symbol"))
@@ -315,7 +314,7 @@ def intraday_bars(prints: DataFrame, tickers: DataFrame, log_path: str, checkpoi
     time; copies are dropped by tick_id, whenever they arrive. Bars are keyed by trade time and have no watermark, so a
     print hours late still updates its minute.
     """
-    listed = F.broadcast(tickers.select(F.col("symbol").alias("__sym")).distinct())
+    listed = broadcast_if_small(tickers.select(F.col("symbol").alias("__sym")).distinct())
     t = (prints.dropDuplicates(["tick_id"])
          .where(is_price("price"))
          .withColumn("__sym", clean_symbol("symbol"))
