@@ -31,3 +31,9 @@ def lists(values: list[np.ndarray], kind: pa.DataType) -> pa.ListArray:
     np.cumsum([len(v) for v in values], out=offsets[1:])
     flat = np.concatenate(values) if values else np.zeros(0)
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat.astype(kind.to_pandas_dtype()), kind))
+
+
+def binaries(data: pa.Buffer | np.ndarray | None, bounds: np.ndarray) -> pa.BinaryArray:
+    """One binary value for each stretch of ``data`` between neighbouring ``bounds``."""
+    data = pa.py_buffer(b"" if data is None else data)
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(bounds.astype(np.int32)), data])

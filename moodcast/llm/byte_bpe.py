@@ -5,7 +5,7 @@ one printable character, so a piece of text is mapped byte by byte to that
 alphabet before it is merged, and a token's bytes come back through the
 reversed table. Merges never cross the pieces of the split pattern, so a
 piece has the same ids wherever it stands; each Spark task therefore encodes
-a word once and then looks it up.
+a piece once and puts texts together from the known ones with Arrow arrays.
 """
 
 from __future__ import annotations
@@ -15,24 +15,29 @@ import json
 from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers.models import BPE
 
-from moodcast.llm.arrow import lists, text_slices
+from moodcast.llm.arrow import binaries, text_slices
 
 # How both vocabularies cut text before merging.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+").replace(r"\s", r"\p{White_Space}").replace(r"\S", r"\P{White_Space}")
 
-# Words, and pieces of words, that one Python worker remembers: half of this
-# many since the last clearing, and half before it.
+# Pieces that one Python worker remembers: half of this many since the last
+# clearing, and half before it.
 REMEMBERED = 700_000
 
+# Text encoded at once where only ids are wanted: longer slices repeat more words.
+ENCODED_BYTES = 16_000_000
+
 
 def byte_alphabet() -> list[str]:
     """The printable character that stands for each byte value.
@@ -62,10 +67,6 @@ class _Remembered(dict):
         return value
 
 
-class _LooseSpace(Exception):
-    """A space follows other white space, so it may not begin a piece."""
-
-
 class ByteBpe:
     """Encoder and decoder for one byte-level BPE vocabulary."""
 
@@ -76,14 +77,15 @@ class ByteBpe:
         self._vocab = vocab if whole_pieces else {}
         self._model = BPE(vocab, merges, cache_capacity=0)
         to_byte = {c: b for b, c in enumerate(alphabet)}
-        self.bytes_of = [b""] * (max(vocab.values()) + 1)
+        bytes_of = [b""] * (max(vocab.values()) + 1)
         for token, i in vocab.items():
             if all(c in to_byte for c in token):
-                self.bytes_of[i] = bytes(to_byte[c] for c in token)
-        self.n_bytes = np.array([len(b) for b in self.bytes_of], dtype=np.int64)
+                bytes_of[i] = bytes(to_byte[c] for c in token)
+        self.n_ids = len(bytes_of)
+        self._bytes_of = pa.array(bytes_of, pa.large_binary())
+        self._n_bytes = np.array([len(b) for b in bytes_of], dtype=np.int64)
         self._split = regex.compile(SPLIT_PATTERN).findall
         self._pieces = _Remembered(self._encode_piece)
-        self._words = _Remembered(self._encode_word)
 
     @classmethod
     def from_ranks(cls, content: bytes) -> ByteBpe:
@@ -115,37 +117,59 @@ class ByteBpe:
             return array("I", [whole]).tobytes()
         return array("I", [t.id for t in self._model.tokenize(spelled)]).tobytes()
 
-    def _encode_word(self, word: str) -> bytes:
-        if not word or word[-1].isspace():
-            raise _LooseSpace
+    def _encode_word(self, word: str, before: str = " ") -> bytes:
+        """Ids of ``before`` and a word; most words are letters and perhaps one mark."""
         if word.isalpha():
-            return self._encode_piece(f" {word}")
-        return b"".join(map(self._pieces.__getitem__, self._split(f" {word}")))
-
-    def encode(self, text: str) -> np.ndarray:
-        """Token ids of ``text`` as unsigned 32-bit integers."""
-        # A single space after a visible character always begins a piece, so
-        # most texts fall into words without running the pattern over them.
-        first, *words = text.split(" ")
-        try:
-            if words and first[-1:].isspace():
-                raise _LooseSpace
-            ids = [*map(self._pieces.__getitem__, self._split(first)), *map(self._words.__getitem__, words)]
-        except _LooseSpace:
-            ids = map(self._pieces.__getitem__, self._split(text))
-        return np.frombuffer(b"".join(ids), dtype=np.uint32)
-
-    def char_starts(self, text: str, ids: np.ndarray) -> np.ndarray:
-        """For each token, the index of the character that its first byte belongs to."""
-        first_bytes = np.cumsum(self.n_bytes[ids]) - self.n_bytes[ids]
-        if text.isascii():
-            return first_bytes
-        begins = (np.frombuffer(text.encode(), dtype=np.uint8) & 0xC0) != 0x80
-        return np.cumsum(begins)[first_bytes] - 1
-
-    def decode(self, ids: list[int]) -> bytes:
-        """The bytes of the tokens, joined; characters split over tokens become whole again."""
-        return b"".join(map(self.bytes_of.__getitem__, ids))
+            return self._pieces[before + word]
+        if word[:-1].isalpha() and word[-1] in punctuation:
+            return self._pieces[before + word[:-1]] + self._pieces[word[-1]]
+        last, line_end, first = word.partition("\n")
+        if last and first and not last[-1].isspace() and not first[0].isspace():
+            return self._encode_word(last, before) + self._pieces[line_end] + self._encode_word(first, "")
+        return self._encode_text(before + word)
+
+    def _encode_text(self, text: str) -> bytes:
+        return b"".join(map(self._pieces.__getitem__, self._split(text)))
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of all ``texts``, one after another, and where each text's ids begin and end.
+
+        Texts are cut at every space and each distinct word is looked up once.
+        A space begins a piece unless white space stands on both sides of it;
+        texts with such a space are cut by the pattern instead.
+        """
+        split = pc.split_pattern(pc.fill_null(texts, ""), " ")
+        bounds, words = split.offsets.to_numpy(), split.values.dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        word, first = words.indices.to_numpy().copy(), bounds[:-1]
+        opens = np.array([not w or w[0].isspace() for w in distinct], dtype=bool)[word]
+        closes = np.array([not w or w[-1].isspace() for w in distinct], dtype=bool)[word]
+        opens[first] = False  # no space comes before a text's first word
+        unclear = np.flatnonzero(opens[1:] & closes[:-1]) + 1
+        by_pattern = np.unique(np.searchsorted(bounds, unclear, side="right") - 1)
+
+        begun = [self._encode_text(distinct[w]) for w in word[first]]
+        word[first] = len(distinct) + np.arange(len(first))
+        for i in by_pattern:  # the first word stands for the whole text
+            begun[i] = self._encode_text(texts[i].as_py())
+            word[bounds[i] + 1:bounds[i + 1]] = len(distinct) + len(first)
+        ids = pa.array([*map(self._encode_word, distinct), *begun, b""], pa.large_binary()).take(pa.array(word))
+        _, ends, data = ids.buffers()
+        return np.frombuffer(data or b"", dtype=np.uint32), np.frombuffer(ends, dtype=np.int64)[bounds] // 4
+
+    def char_starts(self, texts: pa.Array, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """For each token of ``encode``, the index of the character in its text that its first byte belongs to."""
+        data = np.frombuffer("".join(t or "" for t in texts.to_pylist()).encode(), dtype=np.uint8)
+        chars = np.cumsum((data & 0xC0) != 0x80)
+        n_bytes = self._n_bytes[ids]
+        lengths = pc.fill_null(pc.utf8_length(texts), 0).to_numpy().astype(np.int64)
+        return chars[np.cumsum(n_bytes) - n_bytes] - 1 - np.repeat(np.cumsum(lengths) - lengths, np.diff(bounds))
+
+    def decode(self, ids: pa.ListArray) -> pa.BinaryArray:
+        """The bytes of each list's tokens, joined; characters split over tokens become whole again."""
+        bounds = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy(), dtype=np.int64)])
+        _, ends, data = self._bytes_of.take(ids.flatten()).buffers()
+        return binaries(data, np.frombuffer(ends, dtype=np.int64)[bounds])
 
 
 @lru_cache(maxsize=2)
@@ -176,11 +200,10 @@ def encode(docs: DataFrame, tokenizer_path: str, key: str = "doc_id") -> DataFra
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = bpe()
         for part in text_slices(batches):
-            texts = [t or "" for t in part.column("text").to_pylist()]
-            ids = [tokenizer.encode(t) for t in texts]
-            starts = [tokenizer.char_starts(t, i) for t, i in zip(texts, ids)]
-            yield pa.RecordBatch.from_arrays([part.column(0), lists(ids, pa.int32()), lists(starts, pa.int32())],
-                                             ["key", "ids", "char_starts"])
+            ids, bounds = tokenizer.encode(part.column("text"))
+            starts = tokenizer.char_starts(part.column("text"), ids, bounds)
+            columns = [pa.ListArray.from_arrays(bounds.astype(np.int32), v.astype(np.int32)) for v in (ids, starts)]
+            yield pa.RecordBatch.from_arrays([part.column(0), *columns], ["key", "ids", "char_starts"])
 
     kind = docs.schema[key].dataType.simpleString()
     return (docs.select(F.col(key).alias("key"), "text")
@@ -201,8 +224,7 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
-                texts = [tokenizer.decode(ids or []) for ids in part.column("ids").to_pylist()]
-                yield part.append_column("decoded", pa.array(texts, pa.binary()))
+                yield part.append_column("decoded", tokenizer.decode(part.column("ids")))
 
     schema = encoded.drop("decoded").schema.add("decoded", "binary")
     return encoded.drop("decoded").mapInArrow(run, schema)

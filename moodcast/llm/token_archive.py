@@ -22,8 +22,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodcast.llm.arrow import text_slices
-from moodcast.llm.byte_bpe import tokenizer_on_tasks
+from moodcast.llm.arrow import binaries, text_slices
+from moodcast.llm.byte_bpe import ENCODED_BYTES, ByteBpe, tokenizer_on_tasks
 
 MAX_BITS = 20  # longest code
 BLOCK_TOKENS = 1_000_000  # a block is closed once it has as many
@@ -110,6 +110,12 @@ def _code(lengths: bytes) -> HuffmanCode:
     return HuffmanCode(np.frombuffer(lengths, dtype=np.uint8))
 
 
+def ended_ids(tokenizer: ByteBpe, texts: pa.Array, end_id: int, width: str) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of all ``texts``, each closed by ``end_id``, and the bounds between texts."""
+    ids, bounds = tokenizer.encode(texts)
+    return np.insert(ids, bounds[1:], end_id).astype(width), bounds + np.arange(len(bounds))
+
+
 def token_rows(docs: DataFrame, tokenizer_path: str, end_id: int, key: str = "doc_id") -> DataFrame:
     """``key`` and its ids with ``end_id`` appended, as little-endian unsigned integers.
 
@@ -119,15 +125,15 @@ def token_rows(docs: DataFrame, tokenizer_path: str, end_id: int, key: str = "do
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = bpe()
-        n_ids = max(len(tokenizer.bytes_of), end_id + 1)
-        width, end, total = id_width(n_ids), np.array([end_id], dtype=np.uint32), np.zeros(n_ids, dtype=np.int64)
+        n_ids = max(tokenizer.n_ids, end_id + 1)
+        width, total = id_width(n_ids), np.zeros(n_ids, dtype=np.int64)
         names, key_type = ["key", "ids", "counts"], None
-        for part in text_slices(batches):
-            ids = [np.concatenate([tokenizer.encode(t or ""), end]).astype(width).tobytes()
-                   for t in part.column("text").to_pylist()]
-            total += np.bincount(np.frombuffer(b"".join(ids), dtype=width), minlength=n_ids)
+        for part in text_slices(batches, size=ENCODED_BYTES):
+            ids, bounds = ended_ids(tokenizer, part.column("text"), end_id, width)
+            total += np.bincount(ids, minlength=n_ids)
             key_type = part.column(0).type
-            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(ids, pa.binary()), pa.nulls(len(ids), pa.binary())], names)
+            yield pa.RecordBatch.from_arrays(
+                [part.column(0), binaries(ids, bounds * ids.itemsize), pa.nulls(part.num_rows, pa.binary())], names)
         if key_type:
             yield pa.RecordBatch.from_arrays([pa.nulls(1, key_type), pa.nulls(1, pa.binary()), pa.array([total.tobytes()], pa.binary())], names)
 
@@ -161,7 +167,7 @@ def write_archive(docs: DataFrame, path: str, tokenizer_path: str, end_id: int =
     """
     spark = docs.sparkSession
     bpe = tokenizer_on_tasks(spark, tokenizer_path)
-    n_ids = max(len(bpe().bytes_of), end_id + 1)
+    n_ids = max(bpe().n_ids, end_id + 1)
     width = id_width(n_ids)
     # Tokenising costs most, so it runs once: counting and packing read its result.
     token_rows(docs, tokenizer_path, end_id, key).write.option("compression", "zstd").parquet(f"{path}/tokens")

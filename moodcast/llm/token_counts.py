@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from moodcast.llm.arrow import text_slices
-from moodcast.llm.byte_bpe import tokenizer_on_tasks
-from moodcast.llm.token_archive import id_width
+from moodcast.llm.byte_bpe import ENCODED_BYTES, tokenizer_on_tasks
+from moodcast.llm.token_archive import ended_ids, id_width
 
 BLOCK_BYTES = 2_000_000
 
@@ -37,17 +37,18 @@ def write_flat_tokens(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, file, number = bpe(), str(TaskContext.get().partitionId()), 0
-        width, end = id_width(max(len(tokenizer.bytes_of), end_id + 1)), np.array([end_id], dtype=np.uint32)
+        width = id_width(max(tokenizer.n_ids, end_id + 1))
         pending, keys, key_type = bytearray(), [], None
 
         def block(ids: bytes, ended: list) -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays([pa.array([file]), pa.array([number], pa.int64()), pa.array([bytes(ids)], pa.binary()),
                                                pa.array([ended], pa.list_(key_type))], ["file", "block", "ids", "keys"])
 
-        for part in text_slices(batches):
+        for part in text_slices(batches, size=ENCODED_BYTES):
             key_type = part.schema.field(0).type
-            for k, text in zip(part.column(0).to_pylist(), part.column("text").to_pylist()):
-                pending += np.concatenate([tokenizer.encode(text or ""), end]).astype(width).tobytes()
+            ids, bounds = ended_ids(tokenizer, part.column("text"), end_id, width)
+            for k, start, end in zip(part.column(0).to_pylist(), bounds, bounds[1:]):
+                pending += ids[start:end].tobytes()
                 while len(pending) > BLOCK_BYTES:
                     yield block(pending[:BLOCK_BYTES], keys)
                     del pending[:BLOCK_BYTES]
