@@ -14,7 +14,7 @@ import base64
 import json
 from array import array
 from collections.abc import Callable, Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from string import punctuation
 
 import numpy as np
@@ -70,12 +70,12 @@ class _Remembered(dict):
 class ByteBpe:
     """Encoder and decoder for one byte-level BPE vocabulary."""
 
-    def __init__(self, vocab: dict[str, int], merges: list[tuple[str, str]], whole_pieces: bool):
+    def __init__(self, vocab: dict[str, int], merges: Callable[[], list[tuple[str, str]]], whole_pieces: bool):
         alphabet = byte_alphabet()
         self._spell = {b: c for b, c in enumerate(alphabet)}
         # A piece that is itself a token needs no merging.
-        self._vocab = vocab if whole_pieces else {}
-        self._model = BPE(vocab, merges, cache_capacity=0)
+        self._whole = vocab if whole_pieces else {}
+        self._vocab, self._merges = vocab, merges
         to_byte = {c: b for b, c in enumerate(alphabet)}
         bytes_of = [b""] * (max(vocab.values()) + 1)
         for token, i in vocab.items():
@@ -83,7 +83,7 @@ class ByteBpe:
                 bytes_of[i] = bytes(to_byte[c] for c in token)
         self.n_ids = len(bytes_of)
         self._bytes_of = pa.array(bytes_of, pa.large_binary())
-        self._n_bytes = np.array([len(b) for b in bytes_of], dtype=np.int64)
+        self._n_bytes = np.array([len(b) for b in bytes_of], dtype=np.int32)
         self._split = regex.compile(SPLIT_PATTERN).findall
         self._pieces = _Remembered(self._encode_piece)
 
@@ -94,8 +94,11 @@ class ByteBpe:
         alphabet = byte_alphabet()
         ranks = {"".join(alphabet[b] for b in base64.b64decode(token)): int(rank)
                  for token, rank in (line.split() for line in content.splitlines() if line.strip())}
-        merges = [(token[:i], token[i:]) for token in sorted(ranks, key=ranks.get)
-                  for i in range(1, len(token)) if token[:i] in ranks and token[i:] in ranks]
+
+        def merges() -> list[tuple[str, str]]:
+            return [(token[:i], token[i:]) for token in sorted(ranks, key=ranks.get)
+                    for i in range(1, len(token)) if token[:i] in ranks and token[i:] in ranks]
+
         return cls(ranks, merges, whole_pieces=True)
 
     @classmethod
@@ -106,14 +109,19 @@ class ByteBpe:
         if (before.get("type"), before.get("add_prefix_space"), spec.get("normalizer")) != ("ByteLevel", False, None):
             raise ValueError("the tokenizer file is not plain byte-level BPE")
         merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in spec["model"]["merges"]]
-        return cls(spec["model"]["vocab"], merges, whole_pieces=bool(spec["model"].get("ignore_merges")))
+        return cls(spec["model"]["vocab"], lambda: merges, whole_pieces=bool(spec["model"].get("ignore_merges")))
+
+    @cached_property
+    def _model(self) -> BPE:
+        """Only encoding needs the merges, which take the most memory."""
+        return BPE(self._vocab, self._merges(), cache_capacity=0)
 
     def _encode_piece(self, piece: str) -> bytes:
         if piece[1:].isalpha() and piece.isascii():
             spelled = piece.replace(" ", self._spell[ord(" ")])
         else:
             spelled = piece.encode().decode("latin-1").translate(self._spell)
-        if (whole := self._vocab.get(spelled)) is not None:
+        if (whole := self._whole.get(spelled)) is not None:
             return array("I", [whole]).tobytes()
         return array("I", [t.id for t in self._model.tokenize(spelled)]).tobytes()
 
@@ -160,10 +168,10 @@ class ByteBpe:
     def char_starts(self, texts: pa.Array, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """For each token of ``encode``, the index of the character in its text that its first byte belongs to."""
         data = np.frombuffer("".join(t or "" for t in texts.to_pylist()).encode(), dtype=np.uint8)
-        chars = np.cumsum((data & 0xC0) != 0x80)
+        chars = np.cumsum((data & 0xC0) != 0x80, dtype=np.int32)
         n_bytes = self._n_bytes[ids]
-        lengths = pc.fill_null(pc.utf8_length(texts), 0).to_numpy().astype(np.int64)
-        return chars[np.cumsum(n_bytes) - n_bytes] - 1 - np.repeat(np.cumsum(lengths) - lengths, np.diff(bounds))
+        lengths = pc.fill_null(pc.utf8_length(texts), 0).to_numpy()
+        return chars[np.cumsum(n_bytes, dtype=np.int32) - n_bytes] - 1 - np.repeat(np.cumsum(lengths, dtype=np.int32) - lengths, np.diff(bounds))
 
     def decode(self, ids: pa.ListArray) -> pa.BinaryArray:
         """The bytes of each list's tokens, joined; characters split over tokens become whole again."""
@@ -202,7 +210,7 @@ def encode(docs: DataFrame, tokenizer_path: str, key: str = "doc_id") -> DataFra
         for part in text_slices(batches):
             ids, bounds = tokenizer.encode(part.column("text"))
             starts = tokenizer.char_starts(part.column("text"), ids, bounds)
-            columns = [pa.ListArray.from_arrays(bounds.astype(np.int32), v.astype(np.int32)) for v in (ids, starts)]
+            columns = [pa.ListArray.from_arrays(bounds.astype(np.int32), v.view(np.int32)) for v in (ids, starts)]
             yield pa.RecordBatch.from_arrays([part.column(0), *columns], ["key", "ids", "char_starts"])
 
     kind = docs.schema[key].dataType.simpleString()

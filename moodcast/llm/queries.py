@@ -43,12 +43,14 @@ def round_trip_digests(docs: DataFrame) -> DataFrame:
     """doc_id, n_tokens, digests of ids and decoded bytes, and split_chars: the
     tokens that begin inside a character."""
     path = tokenizer_file("byte_bpe_multi_50k.tiktoken")
-    decoded = byte_bpe.decode(byte_bpe.encode(docs, path), path)
+    encoded = byte_bpe.encode(docs, path)
+    split_chars = (F.size("char_starts") - F.size(F.array_distinct("char_starts"))).cast("long")
+    # Decoding carries every column along, so the places of characters are summed up before.
+    decoded = byte_bpe.decode(encoded.select("doc_id", "ids", split_chars.alias("split_chars")), path)
     return decoded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-        (F.size("char_starts") - F.size(F.array_distinct("char_starts"))).cast("long").alias("split_chars"))
+        F.sha2("decoded", 256).alias("decoded_sha256"), "split_chars")
 
 
 def token_archive_contents(spark: SparkSession, tables_dir: str) -> DataFrame:
