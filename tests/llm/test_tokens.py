@@ -5,6 +5,7 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -45,6 +46,19 @@ def test_ids_equal_those_of_another_library(spark, docs):
         assert row.char_starts == want
 
 
+def test_any_white_space_is_cut_as_by_the_pattern():
+    import tiktoken
+    with open(RANKS, "rb") as f:
+        content = f.read()
+    ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, content.splitlines())}
+    pattern = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+    other = tiktoken.Encoding("own", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+    rng = np.random.default_rng(2)
+    texts = ["".join(rng.choice(list("aabs'.,1é \n\t \n\x1c\xa0\x85\u3000"), rng.integers(0, 12))) for _ in range(20_000)]
+    ids, bounds = byte_bpe.ByteBpe.from_ranks(content).encode(pa.array(texts))
+    assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == [other.encode_ordinary(t) for t in texts]
+
+
 def test_code_lengths_are_optimal_and_limited():
     counts = np.array([0, 1, 1, 2, 3, 5, 8, 13, 21, 34])
     free, tight = token_archive.code_lengths(counts, 12), token_archive.code_lengths(counts, 4)
