@@ -17,6 +17,7 @@ from moodcast.llm import (
     decontamination,
     exact_dedup,
     language_id,
+    quality_rules,
     secret_scan,
     simhash,
     substring_dedup,
@@ -124,3 +125,9 @@ def repeated_passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame
     """What is left of every document without the 13-word passages of earlier ones."""
     return substring_dedup.without_repeats(read_table(spark, tables_dir, DOCUMENTS)).select(
         "doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def judged_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents are worth training on, learnt from the table of labels."""
+    return quality_rules.judge(read_table(spark, tables_dir, DOCUMENTS), read_table(spark, tables_dir, "labels")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "score")
