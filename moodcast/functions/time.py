@@ -20,6 +20,22 @@ def seconds_to_timestamp(seconds: Column | str) -> Column:
     return F.timestamp_micros(F.round(known * F.lit(1_000_000)).try_cast("bigint"))
 
 
+def instant(wall: Column | str, zone: str) -> Column:
+    """The moment at which clocks in ``zone`` showed the zone-less timestamp ``wall``.
+
+    Null for times that a clock change skips, and for those it repeats.
+    """
+    w = F.col(wall) if isinstance(wall, str) else wall
+    utc = F.convert_timezone(F.lit(zone), F.lit("UTC"), w)
+
+    def shown(time: Column) -> Column:
+        return F.convert_timezone(F.lit("UTC"), F.lit(zone), time)
+
+    hour = F.expr("INTERVAL 1 HOUR")
+    once = (shown(utc) == w) & (shown(utc + hour) != w) & (shown(utc - hour) != w)
+    return F.when(once, F.concat(utc.cast("string"), F.lit("Z")).cast("timestamp"))
+
+
 def utc_floor(time: Column | str, seconds: int) -> Column:
     """Start of the ``seconds``-long span holding ``time``, aligned to UTC in any session time zone."""
     t = F.col(time) if isinstance(time, str) else time

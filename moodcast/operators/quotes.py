@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from moodcast.functions.time import instant
+from moodcast.operators.mentions import price_asof
 from moodcast.operators.once import with_columns_once
 from moodcast.operators.strict_json import with_json
 
@@ -119,6 +121,24 @@ def merged_bars(bar_rows: DataFrame) -> DataFrame:
                     "m.fetch_id", "m.fetched_at"))
 
 
+def against_trades(bar_rows: DataFrame, ticks: DataFrame, zone: str = "America/New_York", minutes: int = 5) -> DataFrame:
+    """Each bar's close beside the last price traded in the ``minutes`` up to the bar's time.
+
+    ``bar_rows`` has one row per (symbol, bar_time), wall times in ``zone``;
+    those that a clock change skips or repeats are left out. ``ticks`` are
+    distinct counting prints. Without a print ``traded_at``, ``traded_price``
+    and ``deviation`` are null.
+    """
+    timed = (bar_rows.select("symbol", "bar_time", instant("bar_time", zone).alias("bar_end"), "close")
+             .where(F.col("bar_end").isNotNull()))
+    moments = timed.select(F.col("bar_time").cast("string").alias("doc_id"), "symbol", F.col("bar_end").alias("event_time"))
+    recent = F.col("tick_time") > F.col("event_time") - F.make_dt_interval(mins=F.lit(minutes))
+    traded = price_asof(moments, ticks).where(recent).select(
+        "symbol", F.col("doc_id").cast("timestamp_ntz").alias("bar_time"), F.col("tick_time").alias("traded_at"), F.col("price").alias("traded_price"))
+    return (timed.join(traded, ["symbol", "bar_time"], "left")
+            .withColumn("deviation", F.col("close") / F.col("traded_price") - 1))
+
+
 def newest_usable_fetch(payloads: DataFrame) -> DataFrame:
     """Per symbol, the newest fetch whose series is a non-empty object."""
     s = status(payloads).where(F.col("status") == "ok")

@@ -19,6 +19,7 @@ from pyspark.sql.window import Window
 
 from moodcast.functions.rules import RULE_A, RULE_B, keyword_class, market_signal, polarity
 from moodcast.functions.time import seconds_to_timestamp, utc_date, utc_floor
+from moodcast.operators.sizing import broadcast_if_small
 
 CLASSES = ("positive", "negative", "neutral")
 
@@ -139,6 +140,22 @@ def replay_duplicates(df: DataFrame) -> DataFrame:
             .where(F.col("n_docs") > 1))
 
 
+def replayed_copies(df: DataFrame) -> DataFrame:
+    """(doc_id, kept_doc_id) of every document that repeats an earlier one's post.
+
+    A post is (timestamp, user, text) compared exactly, nulls equal; its
+    smallest doc_id is kept. Documents without a timestamp are never copies.
+    Copies are counted inside tasks first and only posts with copies are
+    looked up again, by a digest of their identity.
+    """
+    identity = F.sha2(F.to_json(F.struct("timestamp", "user", "text"), {"ignoreNullFields": "false"}), 256)
+    posts = df.where(F.col("timestamp").isNotNull()).select("doc_id", identity.alias("post"))
+    repeated = (posts.groupBy("post").agg(F.min("doc_id").alias("kept_doc_id"), F.count(F.lit(1)).alias("n"))
+                .where(F.col("n") > 1).select("post", "kept_doc_id"))
+    return (posts.join(broadcast_if_small(repeated), "post").where(F.col("doc_id") != F.col("kept_doc_id"))
+            .select("doc_id", "kept_doc_id"))
+
+
 def audit(df: DataFrame) -> DataFrame:
     """Documents breaking the store's rules, with the failed checks in order.
 

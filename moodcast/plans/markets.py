@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from moodcast.functions.rules import market_signal
 from moodcast.functions.time import seconds_to_timestamp
-from moodcast.operators import mentions, quotes, store, ticks
+from moodcast.operators import backtest, mentions, outliers, quotes, store, ticks
 from moodcast.sources.split import read_split, write_split
 from moodcast.sources.tables import (
     PRICE_TICKS,
@@ -16,7 +16,7 @@ from moodcast.sources.tables import (
     TICKERS,
     read_table,
 )
-from moodcast.sources.workspace import run_dir
+from moodcast.sources.workspace import ensure_checkpoint_dir, run_dir
 
 DASHBOARD_SYMBOLS = ("TSLA", "AAPL", "AMZN", "GOOGL")
 RECENT_N = 200
@@ -96,6 +96,52 @@ def validate_price_ticks(spark: SparkSession, tables_dir: str,
     return read_split(spark, paths["quarantine"])
 
 
+def price_outliers(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Prints over five times, or under a fifth of, the usual price around them.
+
+    They pass the basic checks but spoil highs, closes and returns. The clean
+    prints and the quarantined ones are written as the tables ``prints`` and
+    ``quarantine`` (under ``out_dir``, or a fresh folder in the shared
+    checkpoint folder).
+    """
+    ensure_checkpoint_dir(spark)
+    base = out_dir or run_dir(spark, "price-outliers")
+    counting = ticks.counting_ticks(_ticks(spark, tables_dir), _tickers(spark, tables_dir)).checkpoint()
+    judged = outliers.with_usual_price(counting).withColumn("outlier", outliers.is_outlier()).checkpoint()
+    paths = write_split(judged.where(~F.col("outlier")).select(counting.columns),
+                        judged.where("outlier").select("tick_id", "symbol", "tick_time", "price", "usual_price"),
+                        base, ("prints", "quarantine"))
+    return read_split(spark, paths["quarantine"])
+
+
+def market_call_backtest(spark: SparkSession, tables_dir: str, symbols=DASHBOARD_SYMBOLS, n: int = RECENT_N,
+                         out_dir: str | None = None) -> DataFrame:
+    """The dashboard's call replayed over the whole store, with each symbol's return under it.
+
+    One row per symbol and spell of an unchanged call, kept as the table
+    ``spells``. The table ``report`` beside it tells per symbol and call how
+    often the price moved as called. Both are written under ``out_dir``, or a
+    fresh folder in the shared checkpoint folder.
+    """
+    base, chosen = out_dir or run_dir(spark, "market-calls"), _symbols(spark, symbols)
+    spells = backtest.signal_spells(_store(spark, tables_dir), n)
+    prints = ticks.counting_ticks(_ticks(spark, tables_dir), chosen).checkpoint()
+    backtest.spell_returns(spells, prints, chosen).select(
+        "symbol", "first_doc_id", "signal", "n_docs", "started_at", "ended_at", "start_price", "end_price", "price_return",
+    ).write.parquet(f"{base}/spells")
+    returns = spark.read.parquet(f"{base}/spells")
+    backtest.calls_kept(returns).write.parquet(f"{base}/report")
+    return returns
+
+
+def reconcile_quotes_with_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vendor 5-minute close beside the price actually traded at that moment."""
+    ensure_checkpoint_dir(spark)
+    # Both are read several times; payloads should be parsed once.
+    bars = quotes.merged_bars(quotes.counting_bars(_payloads(spark, tables_dir))).select("symbol", "bar_time", "close").checkpoint()
+    return quotes.against_trades(bars, ticks.counting_ticks(_ticks(spark, tables_dir), bars).checkpoint())
+
+
 def stock_vs_sentiment_report(spark: SparkSession, tables_dir: str, symbol: str = "TSLA",
                               n: int = 50) -> DataFrame:
     """Latest price of one symbol beside the mean score of the ``n`` newest posts."""

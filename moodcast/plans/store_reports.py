@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from moodcast.functions.text import lexicon_tokens
 from moodcast.operators import evaluation, store
+from moodcast.operators.influence import influence, repost_links
 from moodcast.operators.lexicon import count_tokens
 from moodcast.sources.tables import SCORED_POSTS, read_table
 
@@ -86,6 +87,11 @@ def store_replay_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
         _store(spark, tables_dir).select("doc_id", "timestamp", "user", "text"))
 
 
+def repost_influence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts ranked by how widely they are reposted, reposts by influential accounts counting more."""
+    return influence(repost_links(_store(spark, tables_dir)))
+
+
 def scored_store_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that break the store's own rules, with the failed checks."""
     return store.audit(_store(spark, tables_dir))

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodcast.functions.rules import RULE_A, RULE_B, keyword_class
-from moodcast.operators import messages, quotes
+from moodcast.operators import messages, quotes, store
+from moodcast.operators.sizing import broadcast_if_small
 from moodcast.operators.scoring import enrich
 from moodcast.sources import versioned
 from moodcast.sources.tables import (
@@ -26,7 +27,7 @@ from moodcast.sources.tables import (
     read_table,
 )
 from moodcast.sources.topic import post_messages_json, publish
-from moodcast.sources.workspace import run_dir
+from moodcast.sources.workspace import ensure_checkpoint_dir, run_dir
 
 STORE_COLUMNS = ["doc_id", "timestamp", "user", "text", "sentiment", "score", "vader_latency",
                  "nb_prediction", "nb_latency", "lr_prediction", "lr_latency"]
@@ -67,6 +68,30 @@ def rescore_store_posts(spark: SparkSession, tables_dir: str, store_path: str |
     return versioned.commit(rescored, base, version + 1).drop("origin")
 
 
+REMOVED_COPIES = "removed_copies"
+
+
+def remove_store_replays(spark: SparkSession, tables_dir: str, store_path: str | None = None) -> DataFrame:
+    """Remove documents that replayed batches inserted again; cleaning twice removes nothing.
+
+    The cleaned store and the removed documents, each with the doc_id that
+    stayed, are published together as one version (see ``removed_copies``).
+    """
+    ensure_checkpoint_dir(spark)
+    base = store_path or run_dir(spark, "scored-store")
+    version = max(versioned.versions(spark, base), default=-1)
+    docs = versioned.read_version(spark, base, version) if version >= 0 else _landed_store(spark, tables_dir)
+    copies = broadcast_if_small(store.replayed_copies(docs).checkpoint())
+    cleaned = versioned.commit(docs.join(copies, "doc_id", "left_anti"), base, version + 1,
+                               side_tables={REMOVED_COPIES: docs.join(copies, "doc_id")})
+    return cleaned.select(*STORE_COLUMNS)
+
+
+def removed_copies(spark: SparkSession, store_path: str) -> DataFrame | None:
+    """Every document that cleanings of the store removed, with ``kept_doc_id``."""
+    return versioned.read_side_table(spark, store_path, REMOVED_COPIES)
+
+
 def publish_posts(spark: SparkSession, tables_dir: str, target: str | None = None,
                   fmt: str = "text", options: dict | None = None) -> DataFrame:
     """Publish every stored post as a keyless UTF-8 JSON message.

@@ -2,7 +2,8 @@
 
 A versioned table is a folder of ``version=<n>`` sub-folders. Each holds
 either ``all`` rows of the table or only the rows ``added`` to the version
-before it, so an append never touches files already written. A writer fills
+before it, so an append never touches files already written, and may hold
+side tables that describe the change. A writer fills
 a private staging folder and then renames it to the next version number. The
 rename fails when that number is taken: of two writers that started from the
 same version, the second gets an error and can start over from the new one.
@@ -55,18 +56,29 @@ def read_current(spark: SparkSession, base: str) -> DataFrame | None:
     return read_version(spark, base, found[-1]) if found else None
 
 
-def commit(df: DataFrame, base: str, number: int | None = None, kind: str = ALL) -> DataFrame:
+def read_side_table(spark: SparkSession, base: str, name: str) -> DataFrame | None:
+    """The rows of the side table ``name`` from all versions that have one, or None."""
+    paths = [f"{base}/{_PREFIX}{number}/{name}" for number in versions(spark, base)]
+    present = [path for path in paths if _fs(spark, path)[1].exists(_fs(spark, path)[0])]
+    return spark.read.parquet(*present) if present else None
+
+
+def commit(df: DataFrame, base: str, number: int | None = None, kind: str = ALL,
+           side_tables: dict[str, DataFrame] | None = None) -> DataFrame:
     """Publish ``df`` as version ``number`` and return the table as of then.
 
     ``number`` is one more than the version that ``df`` was computed from; by
     default the next free one. ``kind`` tells whether ``df`` holds all rows or
-    those added. Raises RuntimeError when another writer took the number.
+    those added. ``side_tables`` appear together with the version, under their
+    names. Raises RuntimeError when another writer took the number.
     """
     spark = df.sparkSession
     if number is None:
         number = max(versions(spark, base), default=-1) + 1
     staging, target = f"{base}/_staging-{uuid.uuid4().hex}", f"{base}/{_PREFIX}{number}"
     df.write.mode("errorifexists").parquet(f"{staging}/{kind}")
+    for name, table in (side_tables or {}).items():
+        table.write.mode("errorifexists").parquet(f"{staging}/{name}")
     _rename_to_new(spark, staging, target)
     return read_version(spark, base, number)
 

@@ -98,3 +98,16 @@ def test_publish_round_trip(spark, tmp_path):
     assert j.count() == store.count() and mismatch.count() == 0
     assert msgs.where(F.col("key").isNotNull()).count() == 0
     assert spark.read.text(str(tmp_path / "out")).count() == store.count()
+
+
+def test_cleaning_a_store_twice_removes_nothing_more(spark, tmp_path):
+    base = str(tmp_path / "store")
+    once = store_writes.remove_store_replays(spark, tables_dir("sf0.001"), base)
+    removed = store_writes.removed_copies(spark, base)
+    landed = spark.read.parquet(os.path.join(tables_dir("sf0.001"), "scored_posts.parquet"))
+    assert 0 < removed.count() == landed.count() - once.count()
+    # Each removed document has its post in the store, under the id it names.
+    same = (removed["timestamp"] == once["timestamp"]) & removed["text"].eqNullSafe(once["text"]) & removed["user"].eqNullSafe(once["user"])
+    assert removed.join(once, (removed["kept_doc_id"] == once["doc_id"]) & same).count() == removed.count()
+    again = store_writes.remove_store_replays(spark, tables_dir("sf0.001"), base)
+    assert again.count() == once.count() and store_writes.removed_copies(spark, base).count() == removed.count()
