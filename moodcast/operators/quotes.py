@@ -141,14 +141,18 @@ def against_trades(bar_rows: DataFrame, ticks: DataFrame, zone: str = "America/N
 
 def newest_usable_fetch(payloads: DataFrame) -> DataFrame:
     """Per symbol, the newest fetch whose series is a non-empty object."""
-    s = status(payloads).where(F.col("status") == "ok")
-    return (s.groupBy("symbol").agg(F.max(F.struct("fetched_at", "fetch_id")).alias("m"))
+    return newest_fetch(status(payloads).where(F.col("status") == "ok"))
+
+
+def newest_fetch(fetches: DataFrame) -> DataFrame:
+    """Per symbol, the newest of ``fetches``."""
+    return (fetches.groupBy("symbol").agg(F.max(F.struct("fetched_at", "fetch_id")).alias("m"))
             .select("symbol", F.col("m.fetch_id").alias("fetch_id")))
 
 
-def close_series(payloads: DataFrame) -> DataFrame:
-    """Bars of each symbol's newest usable payload, numbered by ascending time."""
-    chosen = newest_usable_fetch(payloads)
+def close_series(payloads: DataFrame, chosen: DataFrame | None = None) -> DataFrame:
+    """Bars of each symbol's ``chosen`` fetch, numbered by ascending time; by default the newest usable one."""
+    chosen = newest_usable_fetch(payloads) if chosen is None else chosen
     b = counting_bars(payloads).join(chosen, ["symbol", "fetch_id"], "left_semi")
     # One payload holds at most a few hundred bars, so each window is small.
     w = Window.partitionBy("symbol").orderBy("bar_time")
@@ -159,8 +163,7 @@ def close_series(payloads: DataFrame) -> DataFrame:
 def newest_fetch_quote(payloads: DataFrame) -> DataFrame:
     """Per symbol, its newest fetch (usable or not): status and the close of its latest bar."""
     s = status(payloads)
-    newest = (s.groupBy("symbol").agg(F.max(F.struct("fetched_at", "fetch_id")).alias("m"))
-              .select("symbol", F.col("m.fetch_id").alias("fetch_id")))
+    newest = newest_fetch(s)
     chosen = s.join(newest, ["symbol", "fetch_id"], "left_semi").select(
         "symbol", "fetch_id", F.col("status").alias("quote_status"))
     last_bar = (counting_bars(payloads).join(newest, ["symbol", "fetch_id"], "left_semi")

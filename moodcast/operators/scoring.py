@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodcast.functions.rules import RULE_A, RULE_B, keyword_class, polarity
-from moodcast.operators.latency import LATENCY_COLUMNS, seconds_per_row
+from moodcast.operators.latency import COPY, LATENCY_COLUMNS, seconds_per_call
 from moodcast.operators.lexicon import LexiconLookup, lexicon_scores, lookup_if_small, score_columns
 
 
@@ -23,24 +23,26 @@ def enrich(posts: DataFrame, lexicon: DataFrame, text_col: str = "text",
     """``posts`` plus score, sentiment, nb_prediction, lr_prediction and three latencies.
 
     With ``measure_latency`` the scorers are run and timed at once, so ``posts``
-    must be materialised; every post gets the mean time of its batch. Without
+    must be materialised; every post gets the mean time of a call in its batch. Without
     it the latency columns are null, which keeps the output deterministic. A
     lexicon too large for a lookup table is joined; ``keys`` must then
     identify a post.
     """
     lookup = lookup or lookup_if_small(lexicon)
     text = F.col(text_col)
-    if lookup:
-        out = posts.withColumn("score", score_columns(text, lookup)["score"])
-    else:
-        out = (lexicon_scores(posts, lexicon, text_col, keys, strategy="join")
-               .drop("n_tokens", "n_rated", "valence_sum"))
+
+    def with_score(rows: DataFrame, *more_keys: str) -> DataFrame:
+        if lookup:
+            return rows.withColumn("score", score_columns(text, lookup)["score"])
+        return (lexicon_scores(rows, lexicon, text_col, (*keys, *more_keys), strategy="join")
+                .drop("n_tokens", "n_rated", "valence_sum"))
+
     rules = {"nb_prediction": keyword_class(text, RULE_A), "lr_prediction": keyword_class(text, RULE_B)}
     seconds = [None] * len(LATENCY_COLUMNS)
     if measure_latency:
-        n_rows = posts.count()
-        runs = [out.select("score"), *[posts.select(rule) for rule in rules.values()]]
-        seconds = [seconds_per_row(run, n_rows) for run in runs]
-    return out.withColumns({
+        seconds = seconds_per_call(posts, [
+            lambda rows: with_score(rows, COPY),
+            *[lambda rows, rule=rule: rows.withColumn("class", rule) for rule in rules.values()]])
+    return with_score(posts).withColumns({
         "sentiment": polarity("score"), **rules,
         **{c: F.lit(s).cast("double") for c, s in zip(LATENCY_COLUMNS, seconds)}})

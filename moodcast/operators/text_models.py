@@ -14,6 +14,10 @@ so no Python touches the rows.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
+from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.feature import (
@@ -197,6 +201,38 @@ def fit_classifiers(examples: DataFrame, kinds=("nb", "lr"), num_features: int =
     return models
 
 
+def fold_of(text: Column | str, n_folds: int) -> Column:
+    """The fold of a text; equal texts share one."""
+    return F.pmod(F.xxhash64(text), F.lit(n_folds)).cast("int")
+
+
+def unseen_predictions(examples: DataFrame, key: str = "example_id", kinds=("nb", "lr"), n_folds: int = 5) -> DataFrame:
+    """(kind, key, label, prediction): every example judged by models that never saw its text.
+
+    Examples are dealt into folds by text. For each fold, all stages,
+    document frequencies included, are fitted on the other folds. The folds
+    are fitted side by side, since each alone leaves most of a cluster idle.
+    An example whose text makes up the whole table has no prediction.
+    """
+    dealt = examples.select(key, "text", "label", fold_of("text", n_folds).alias("fold")).checkpoint()
+    sizes = {r.fold: r["count"] for r in dealt.groupBy("fold").count().collect()}
+
+    def judge(fold: int) -> list[DataFrame]:
+        held_out = dealt.where(F.col("fold") == fold).select(key, F.col("label").alias("truth"), "text")
+        if len(sizes) == 1:
+            guesses = {kind: held_out.withColumn("predicted_label", F.lit(None).cast("string")) for kind in kinds}
+        else:
+            models = fit_classifiers(dealt.where(F.col("fold") != fold), kinds)
+            guesses = {kind: predict(model, held_out) for kind, model in models.items()}
+        return [g.select(F.lit(kind).alias("kind"), key, F.col("truth").alias("label"), F.col("predicted_label").alias("prediction")).checkpoint()
+                for kind, g in guesses.items()]
+
+    empty = dealt.select(F.lit("").alias("kind"), key, "label", F.col("label").alias("prediction")).limit(0)
+    with ThreadPoolExecutor(n_folds) as pool:
+        parts = pool.map(inheritable_thread_target(examples.sparkSession)(judge), sorted(sizes))
+    return reduce(DataFrame.unionByName, [part for fold in parts for part in fold], empty)
+
+
 def model_labels(model: PipelineModel) -> list[str]:
     """Label order of a fitted pipeline: index i is the i-th label."""
     return list(model.stages[0].labelsArray[0])

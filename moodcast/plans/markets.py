@@ -171,8 +171,8 @@ def dashboard_panels(spark: SparkSession, tables_dir: str, symbols=DASHBOARD_SYM
 
     ``board``: per symbol, newest quote status and close beside the recent
     mood; ``feed``: the ``feed_n`` newest posts; ``latency``: mean latency per
-    scorer over the same ``n`` posts; ``series``: the close series of each
-    symbol's newest usable payload.
+    scorer over the same ``n`` posts; ``series``: the close series of the
+    fetch that the board shows, without rows where that one has no bars.
     """
     payloads = _payloads(spark, tables_dir)
     scored = _store(spark, tables_dir)
@@ -192,7 +192,7 @@ def dashboard_panels(spark: SparkSession, tables_dir: str, symbols=DASHBOARD_SYM
         "board": board,
         "feed": store.ranked_latest(scored, feed_n, ["doc_id", "user", "text", "sentiment", "score"]),
         "latency": store.latency_by_model(recent),
-        "series": quotes.close_series(payloads).join(chosen, "symbol", "left_semi"),
+        "series": quotes.close_series(payloads, quotes.newest_fetch(payloads)).join(chosen, "symbol", "left_semi"),
     }
 
 

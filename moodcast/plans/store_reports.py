@@ -13,6 +13,7 @@ from moodcast.functions.text import lexicon_tokens
 from moodcast.operators import evaluation, store
 from moodcast.operators.influence import influence, repost_links
 from moodcast.operators.lexicon import count_tokens
+from moodcast.operators.topics import mood_of_topics
 from moodcast.sources.tables import SCORED_POSTS, read_table
 
 STORE_COLUMNS = ["doc_id", "timestamp", "user", "text", "sentiment", "score", "vader_latency",
@@ -92,6 +93,11 @@ def repost_influence(spark: SparkSession, tables_dir: str) -> DataFrame:
     return influence(repost_links(_store(spark, tables_dir)))
 
 
+def mood_by_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Themes of the stored posts with their terms, size and mood, and how each moves the overall score."""
+    return mood_of_topics(_store(spark, tables_dir).select("text", "score", "sentiment"))
+
+
 def scored_store_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that break the store's own rules, with the failed checks."""
     return store.audit(_store(spark, tables_dir))

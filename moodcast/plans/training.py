@@ -8,10 +8,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodcast.functions.rules import rule_code_to_label
 from moodcast.operators import evaluation, messages, text_models
+from moodcast.operators.scoring import enrich
 from moodcast.sources.split import read_split, write_split
 from moodcast.sources.tables import (
     LABELLED_POSTS,
+    LEXICON,
     POST_MESSAGES,
     SCORED_POSTS,
     read_table,
@@ -232,6 +235,26 @@ def evaluate_models_on_labels(spark: SparkSession, tables_dir: str) -> DataFrame
     return evaluation.weighted_metrics(preds, by=("model",))
 
 
+def compare_scorers_on_hand_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The lexicon, both keyword rules and both classifiers against hand labels.
+
+    The classifiers judge only texts that they were not trained on.
+    """
+    ensure_checkpoint_dir(spark)
+    examples = _examples(spark, tables_dir).select("example_id", "text", "label").checkpoint()
+    scored = enrich(examples, read_table(spark, tables_dir, LEXICON), keys=("example_id",))
+    fixed = {"lexicon": F.col("sentiment"), "rule_a": rule_code_to_label("nb_prediction"), "rule_b": rule_code_to_label("lr_prediction")}
+    pairs = scored.select("label", F.explode(F.array(*[
+        F.struct(F.lit(name).alias("scorer"), prediction.alias("prediction")) for name, prediction in fixed.items()])).alias("p"))
+    learnt = text_models.unseen_predictions(examples)
+    names = F.when(F.col("kind") == "nb", MODEL_NAMES["nb"]).otherwise(MODEL_NAMES["lr"])
+    metrics = evaluation.weighted_metrics(
+        pairs.select("p.scorer", "label", "p.prediction").unionByName(learnt.select(names.alias("scorer"), "label", "prediction")), by=("scorer",))
+    scorers = spark.createDataFrame([(name,) for name in (*fixed, *MODEL_NAMES.values())], "scorer string")
+    return (scorers.join(metrics, "scorer", "left")
+            .withColumn("n_pairs", F.coalesce("n_pairs", F.lit(0)).cast("bigint")))
+
+
 def model_vs_lexicon_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts of (model, stored sentiment, predicted label) over the whole store."""
     paths = saved_models(spark, tables_dir)
