@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from moodcast.llm import exact_dedup, simhash
-from moodcast.llm.rows import without
+from moodcast.llm.rows import keyed, one_each, without
 
 SCHEMA = "doc_id long, text string, component_id string, count int"
 
@@ -106,6 +106,8 @@ def test_links_connect_dense_groups_in_blocks(spark, block):
     assert {frozenset(c) for c in joined.values()} == {frozenset(c) for c in components(set(prints), 3)}
 
 
-def test_rows_are_taken_out_by_id(spark):
-    docs = spark.createDataFrame([(1, "a"), (2, "b"), (2, "b"), (3, "c"), (None, "d")], "doc_id long, text string")
-    assert sorted(r.doc_id for r in without(docs, docs.where("doc_id = 3")).collect()) == [1, 2]
+def test_rows_without_an_id_of_their_own_are_told_apart(spark):
+    docs = spark.createDataFrame([(1, "a"), (2, "b"), (2, "b"), (2, "x"), (3, "c"), (None, "d"), (None, "e")], "doc_id long, text string")
+    left = without(docs, keyed(docs).where("text IN ('c', 'x', 'd')"))
+    assert sorted((r.doc_id or 0, r.text) for r in left.collect()) == [(0, "e"), (1, "a"), (2, "b"), (2, "b")]
+    assert sorted((r.doc_id or 0, r.text) for r in one_each(left).collect()) == [(0, "e"), (1, "a"), (2, "b")]

@@ -56,12 +56,18 @@ def test_benchmark_items_in_documents(spark):
     docs = spark.createDataFrame([*rows, rows[-1], (None, texts[6], 0)], "doc_id long, text string, n int")
     benchmark = spark.createDataFrame([*items.items(), (98, None), (99, " ")], "item_id long, text string")
 
-    def shingles(text):
+    def shingles(text, size):
         parts = re.findall(r"[a-z0-9]+", (text or "").lower())
-        return {" ".join(parts[i:i + 5]) for i in range(max(1, len(parts) - 4))} if parts else set()
-
-    want = {(d, i): len(shingles(t) & shingles(item)) for d, t in [*enumerate(texts), (None, texts[6])]
-            for i, item in items.items() if i != 20 and len(shingles(t) & shingles(item)) >= 0.8 * len(shingles(item))}
+        return {" ".join(parts[i:i + size]) for i in range(len(parts) - size + 1)}
+
+    want = {}
+    for i, item in items.items():
+        size = min(5, len(item.split()))  # shorter items are sought as they are
+        for d, text in [*enumerate(texts), (None, texts[6])]:
+            found = len(shingles(text, size) & shingles(item, size))
+            if i != 20 and found >= 0.8 * len(shingles(item, size)):
+                want[d, i] = found
+    assert sum(i == 0 for _, i in want) > 1
     got = decontamination.contained_items(docs, benchmark).collect()
     assert {(r.doc_id, r.item_id): r.n_found for r in got} == want and len(got) == len(want) > 12
     assert decontamination.contained_items(docs, benchmark.limit(0)).count() == 0
