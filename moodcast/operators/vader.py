@@ -25,7 +25,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodcast.operators.lexicon import LexiconLookup
+from moodcast.operators.lexicon import lookup_if_small
+from moodcast.operators.sizing import broadcast_if_small
 
 BOOST = 0.293
 CAPS_BOOST = 0.733
@@ -131,9 +132,10 @@ def compound_scores(posts: DataFrame, lexicon: DataFrame, keys: tuple[str, ...],
     not copied once per word). The heuristics are ordinary generated-code
     columns, applied in sequence, and the valences are summed back per post
     with a hash aggregate; when ``posts`` is hash-partitioned by ``keys`` the
-    regrouping needs no shuffle.
+    regrouping needs no shuffle. A lexicon too large for a lookup table is
+    joined to the words instead.
     """
-    lookup = LexiconLookup(lexicon)
+    lookup = lookup_if_small(lexicon)
     boosters = _booster_map()
     negators = _negators()
     k = list(keys)
@@ -159,6 +161,14 @@ def compound_scores(posts: DataFrame, lexicon: DataFrame, keys: tuple[str, ...],
                      _shifted(F.col("__w"), 3).alias("w3")).alias("__z"))
     t = per_post.select(*k, "__null", "__emph", "__n", "__capdiff", "__but",
                         F.posexplode_outer("__z").alias("i", "z"))
+    if lookup:
+        valence = {name: lookup.valence(F.col(f"z.{name}")) for name in ("lw", "l1", "l2", "l3")}
+    else:
+        valence = {name: F.col(f"__valence_{name}") for name in ("lw", "l1", "l2", "l3")}
+        for name in valence:
+            rated = lexicon.where("valence IS NOT NULL").groupBy("token").agg(F.max("valence").alias(f"__valence_{name}"))
+            rated = broadcast_if_small(rated.withColumnRenamed("token", "__token"))
+            t = t.join(rated, F.col(f"z.{name}") == F.col("__token"), "left").drop("__token")
     capdiff = F.col("__capdiff")
     lw = F.col("z.lw")
     prev = {1: F.col("z.l1"), 2: F.col("z.l2"), 3: F.col("z.l3")}
@@ -168,7 +178,7 @@ def compound_scores(posts: DataFrame, lexicon: DataFrame, keys: tuple[str, ...],
         return F.coalesce(F.array_contains(negators, x) | x.contains("n't"), F.lit(False))
 
     # Base valence with capital emphasis; boosters and "kind of" carry none.
-    raw = lookup.valence(lw)
+    raw = valence["lw"]
     skip = F.try_element_at(boosters, lw).isNotNull() | ((lw == "kind") & (F.col("z.n1") == "of"))
     v = F.when(raw.isNull() | skip, F.lit(0.0)).otherwise(raw)
     caps = _is_upper(F.col("z.w")) & capdiff & (v != 0)
@@ -178,8 +188,7 @@ def compound_scores(posts: DataFrame, lexicon: DataFrame, keys: tuple[str, ...],
     for step in (1, 2, 3):
         v = F.col("__v")
         p = prev[step]
-        applies = (F.col("i") >= step) & (v != 0) & ~F.coalesce(lookup.valence(p).isNotNull(),
-                                                                 F.lit(True))
+        applies = (F.col("i") >= step) & (v != 0) & valence[f"l{step}"].isNull()
         scalar = F.coalesce(F.try_element_at(boosters, p), F.lit(0.0))
         scalar = F.when(v < 0, -scalar).otherwise(scalar)
         scalar = F.when((scalar != 0) & _is_upper(prev_word[step]) & capdiff,

@@ -38,3 +38,10 @@ def test_phrases_and_idioms(spark):
     assert 0 < kind_of < plain
     assert bad < kind_of_bad < 0
     assert idiom > 0
+
+
+def test_a_large_lexicon_is_joined(spark, monkeypatch):
+    texts = ["the day is not very good", "GOOD but bad!!", "happy great good day", "never so good", "", None, "kind of great"]
+    want = score(spark, texts)
+    monkeypatch.setattr(vader, "lookup_if_small", lambda lexicon: None)
+    assert score(spark, texts) == want
