@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from moodcast.functions.rules import market_signal
 from moodcast.functions.time import seconds_to_timestamp
-from moodcast.operators import backtest, mentions, outliers, quotes, store, ticks
+from moodcast.operators import backtest, change_points, mentions, outliers, quotes, store, ticks
 from moodcast.sources.split import read_split, write_split
 from moodcast.sources.tables import (
     PRICE_TICKS,
@@ -252,6 +252,13 @@ def sentiment_price_lead_lag(spark: SparkSession, tables_dir: str, max_lag: int
     return mentions.sentiment_return_lead_lag(m, t, tickers, max_lag)
 
 
+def sentiment_change_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of steady mood about each symbol: where one ends, the mood lastingly changed."""
+    m = mentions.doc_mentions(_store(spark, tables_dir).select("doc_id", "text", "timestamp", "score"),
+                              _tickers(spark, tables_dir), keep=("timestamp", "score"))
+    return change_points.sentiment_runs(m)
+
+
 def symbol_signal_board(spark: SparkSession, tables_dir: str, n: int = RECENT_N) -> DataFrame:
     """Active symbols: latest close beside the mood of their own recent mentions."""
     tickers = _tickers(spark, tables_dir)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from moodcast.functions.text import lexicon_tokens
 from moodcast.operators import evaluation, store
+from moodcast.operators.bursts import term_bursts as find_bursts
 from moodcast.operators.influence import influence, repost_links
 from moodcast.operators.lexicon import count_tokens
 from moodcast.operators.topics import mood_of_topics
@@ -98,6 +99,11 @@ def mood_by_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mood_of_topics(_store(spark, tables_dir).select("text", "score", "sentiment"))
 
 
+def term_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words that suddenly became frequent in stored posts, from when to when and how strongly."""
+    return find_bursts(_store(spark, tables_dir).select("text", "timestamp"))
+
+
 def scored_store_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that break the store's own rules, with the failed checks."""
     return store.audit(_store(spark, tables_dir))

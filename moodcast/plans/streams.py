@@ -77,6 +77,13 @@ def stream_dedupe_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def stream_offset_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of offsets delivered by the topic, with their replays; each message is passed on once."""
+    out, cp = _dirs(spark, "offset-ranges")
+    _run(jobs.pass_on_once(_stream(spark, tables_dir, POST_MESSAGES), out, cp, DRAIN))
+    return jobs.read_offset_ranges(spark, out)
+
+
 def stream_recent_mood(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recent-mood summary kept up to date from the store as a stream."""
     out, cp = _dirs(spark, "recent-mood")

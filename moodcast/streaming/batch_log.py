@@ -28,6 +28,11 @@ class BatchLog:
         """Write one batch's rows, replacing any earlier attempt of the same batch."""
         df.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
 
+    def remove(self, spark: SparkSession, batch_id: int) -> None:
+        """Remove one batch; for those who wrote it and know that nobody needs it any more."""
+        p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.path}/batch_id={batch_id}")
+        p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+
     def read(self, spark: SparkSession) -> DataFrame:
         """All batches written so far, with a ``batch_id`` column."""
         if not _exists(spark, self.path):

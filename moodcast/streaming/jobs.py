@@ -3,8 +3,9 @@
 Every job takes a streaming DataFrame, output and checkpoint locations and a
 trigger, and returns the started ``StreamingQuery``. Delivery guarantees:
 
-- Replayed Kafka deliveries (the same partition and offset) are dropped by
-  their key, whenever they arrive.
+- Replayed Kafka deliveries (the same partition and offset) are dropped,
+  whenever they arrive. The scoring job and ``pass_on_once`` remember ranges of
+  offsets for it; running aggregates keep one small key per delivery.
 - Running aggregates keep their state in Spark's state store (checkpointed)
   and emit updated rows in update mode to a ``BatchLog``, whose readers take
   the newest row per key. A replayed micro-batch overwrites its own folder.
@@ -32,6 +33,7 @@ from moodcast.operators.sizing import broadcast_if_small
 from moodcast.operators.text_models import predict
 from moodcast.operators.ticks import clean_symbol, is_price
 from moodcast.streaming.batch_log import BatchLog
+from moodcast.streaming.deliveries import DeliveredOffsets
 
 DEFAULT_TRIGGER = {"processingTime": "30 seconds"}
 
@@ -86,17 +88,20 @@ def score_posts(messages: DataFrame, lexicon: DataFrame, out_dir: str, checkpoin
     as JVM expressions; with ``measure_latency`` each scorer is also timed
     per micro-batch. Invalid messages go to the reject log with their raw
     bytes and reason. The number of scored rows of every non-empty batch is
-    recorded in the batch-count log.
+    recorded in the batch-count log. Replayed deliveries are dropped.
     """
     lookup = lookup_if_small(lexicon)
-    parsed = parse_messages(distinct_deliveries(messages))
     logs = scoring_logs(out_dir)
+    delivered = DeliveredOffsets(f"{out_dir}/delivered")
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        if batch.isEmpty():
+    def write_batch(messages: DataFrame, batch_id: int) -> None:
+        with delivered.first_deliveries(messages, batch_id) as new:
+            batch = parse_messages(new.drop("topic")).persist()
+            if not batch.isEmpty():
+                write_scored(batch, batch_id)
             batch.unpersist()
-            return
+
+    def write_scored(batch: DataFrame, batch_id: int) -> None:
         good = batch.where(F.col("reason").isNull()).select(
             "partition", "offset", F.col("timestamp").alias("broker_time"),
             seconds_to_timestamp("event_seconds").alias("event_time"), "user", "text")
@@ -110,9 +115,9 @@ def score_posts(messages: DataFrame, lexicon: DataFrame, out_dir: str, checkpoin
         n_rows = spark.read.parquet(f"{logs['scored'].path}/batch_id={batch_id}").count()
         if n_rows:
             logs["batch_counts"].write(spark.createDataFrame([(n_rows,)], COUNT_SCHEMA), batch_id)
-        batch.unpersist()
 
-    return _start(parsed.writeStream.foreachBatch(write_batch), checkpoint, trigger)
+    wanted = messages.select("topic", "partition", "offset", "timestamp", "value")
+    return _start(wanted.writeStream.foreachBatch(write_batch), checkpoint, trigger)
 
 
 # --- de-duplication ----------------------------------------------------------
@@ -132,6 +137,30 @@ def dedupe_messages(messages: DataFrame, output: str, checkpoint: str,
                   checkpoint, trigger)
 
 
+MESSAGE_SCHEMA = "topic string, partition int, `offset` bigint, timestamp timestamp, value binary"
+
+
+def pass_on_once(messages: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Append each message of the topic once to the log ``messages``, late first deliveries included.
+
+    What has been delivered is kept as ranges of offsets, with the number of
+    replays in each (see ``read_offset_ranges``).
+    """
+    passed, delivered = BatchLog(f"{out_dir}/messages", MESSAGE_SCHEMA), DeliveredOffsets(f"{out_dir}/delivered")
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        with delivered.first_deliveries(batch, batch_id) as new:
+            passed.write(new, batch_id)
+
+    wanted = messages.select("topic", "partition", "offset", "timestamp", "value")
+    return _start(wanted.writeStream.foreachBatch(write_batch), checkpoint, trigger)
+
+
+def read_offset_ranges(spark, out_dir: str) -> DataFrame:
+    """Each unbroken run of delivered offsets with the number of replays of its messages."""
+    return DeliveredOffsets(f"{out_dir}/delivered").ranges(spark)
+
+
 # --- running aggregates over the store ----------------------------------------
 
 def _update_to_log(agg: DataFrame, log: BatchLog, checkpoint: str, trigger) -> StreamingQuery:
