@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from moodcast.functions.rules import polarity
 from moodcast.functions.time import seconds_to_timestamp, utc_date
-from moodcast.operators import messages, near_duplicates, sketches, store, vader
+from moodcast.operators import activity, messages, near_duplicates, sketches, store, vader
 from moodcast.operators.latency import LATENCY_COLUMNS
 from moodcast.operators.scoring import enrich
+from moodcast.sources import versioned
 from moodcast.sources.tables import LEXICON, POST_MESSAGES, SCORED_POSTS, read_table
-from moodcast.sources.workspace import ensure_checkpoint_dir
+from moodcast.sources.workspace import ensure_checkpoint_dir, run_dir
 
 
 def _good(spark: SparkSession, tables_dir: str, *columns) -> DataFrame:
@@ -35,6 +36,19 @@ def approx_score_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sketches.quantiles_per_day(s, utc_date(seconds_to_timestamp("timestamp")), "score")
 
 
+def rolling_activity_summary(spark: SparkSession, tables_dir: str, summaries_path: str | None = None) -> DataFrame:
+    """Posters, mood and scorer latency over the 7 and 28 days up to each day, from hourly summaries.
+
+    The store's documents are summarised into the table at ``summaries_path``
+    unless it exists; add later documents with ``activity.add_documents``.
+    """
+    base = summaries_path or run_dir(spark, "hourly-activity")
+    kept = versioned.read_current(spark, base)
+    if kept is None:
+        kept = activity.add_documents(spark, base, _store(spark, tables_dir).select("timestamp", "user", "score", "vader_latency"))
+    return activity.rolling(kept)
+
+
 def latency_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count, mean, approximate percentiles and maximum of each scorer's latency."""
     s = _store(spark, tables_dir).select("vader_latency", "nb_latency", "lr_latency")

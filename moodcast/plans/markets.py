@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from moodcast.functions.rules import market_signal
 from moodcast.functions.time import seconds_to_timestamp
-from moodcast.operators import backtest, change_points, mentions, outliers, quotes, store, ticks
+from moodcast.operators import backtest, change_points, events, mentions, outliers, quotes, store, ticks
 from moodcast.sources.split import read_split, write_split
 from moodcast.sources.tables import (
     PRICE_TICKS,
@@ -259,6 +259,23 @@ def sentiment_change_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     return change_points.sentiment_runs(m)
 
 
+def mood_event_study(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each sudden swing of a symbol's mood with the next day's return beyond what the market explains.
+
+    The tables ``events`` and ``report`` (mean abnormal return per direction
+    with its p-value) are written under ``out_dir``, or a fresh folder in the
+    shared checkpoint folder.
+    """
+    ensure_checkpoint_dir(spark)
+    base, tickers = out_dir or run_dir(spark, "mood-events"), _tickers(spark, tables_dir)
+    m = mentions.doc_mentions(_store(spark, tables_dir).select("doc_id", "text", "timestamp", "score"), tickers, keep=("timestamp", "score"))
+    days = events.judged_days(m, ticks.counting_ticks(_ticks(spark, tables_dir), tickers)).checkpoint()
+    days.where("direction IS NOT NULL").select(
+        "symbol", "day", "direction", "mood", "traded_on", "expected_return", "abnormal_return").write.parquet(f"{base}/events")
+    events.permutation_test(days).write.parquet(f"{base}/report")
+    return spark.read.parquet(f"{base}/events")
+
+
 def symbol_signal_board(spark: SparkSession, tables_dir: str, n: int = RECENT_N) -> DataFrame:
     """Active symbols: latest close beside the mood of their own recent mentions."""
     tickers = _tickers(spark, tables_dir)
