@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+from fractions import Fraction
 
 from moodcast.operators import mentions, near_duplicates
 
@@ -133,3 +134,17 @@ def test_near_duplicates_of_long_texts_and_chains(spark):
     want = brute_clusters(texts)
     assert len(want) == 122
     assert {r.text: (r.cluster, r.size) for r in near_duplicates.clusters(df).collect()} == want
+
+
+def test_near_duplicates_among_long_texts_with_one_ending(spark):
+    # Made-up texts: 300 long ones that all end in the same 19 words, few of
+    # them similar, and short ones that are all similar to one of them.
+    rng = random.Random(5)
+    ending = " ".join(f"end{i:02d}" for i in range(19))
+    texts = [" ".join(f"w{rng.randint(0, 9)}" for _ in range(8)) + " " + ending for _ in range(300)]
+    texts += ["one two three four", *[f"one two three four link{i}" for i in range(150)]]
+    want = brute_clusters(texts)
+    got = {r.text: (r.cluster, r.size) for r in near_duplicates.clusters(spark.createDataFrame([(t,) for t in texts], "text string")).collect()}
+    assert got == want
+    sets = near_duplicates.word_sets(spark.createDataFrame([(t,) for t in texts[300:]], "text string")).withColumnRenamed("text", "sid")
+    assert near_duplicates.short_set_links(sets, Fraction(4, 5), 14).count() == 150
