@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 from collections import defaultdict
 
 import pandas as pd
@@ -89,3 +90,15 @@ def test_job_matches_brute_force(spark, folder):
     want = brute_force(rows, near)
     assert_reports_equal(got, want)
     assert any(v[3] > 0 for v in want.values())
+
+
+def test_long_texts_with_one_ending(spark, tmp_path):
+    # Made-up posts: long texts that end in the same words, few of them similar.
+    rng = random.Random(7)
+    ending = " ".join(f"end{i:02d}" for i in range(19))
+    rows = [("bot", float(i), " ".join(f"w{rng.randint(0, 9)}" for _ in range(8)) + " " + ending) for i in range(250)]
+    rows += [("bot", 1000.0, "one two three four"), ("human", 5.0, "one two three four five")]
+    spark.createDataFrame(rows, "user string, timestamp double, text string").write.parquet(f"{tmp_path}/scored_posts.parquet")
+    sets = {x: set(x.split()) for _, _, x in rows}
+    near = {x for x, a in sets.items() if any(x != y and len(a & b) >= 0.8 * len(a | b) for y, b in sets.items())}
+    assert_reports_equal(collect(analytics.bot_activity_report(spark, str(tmp_path))), brute_force(rows, near))
