@@ -19,6 +19,7 @@ COPY = "copy_number"
 
 FIRST_CALLS, MOST_CALLS = 4_000, 30_000_000
 MEASURABLE_SECONDS = 0.1
+LONG_SECONDS = 5  # beside this, the time to compile a scorer's code is small
 CLOCK_SECONDS = 1e-9  # a call takes at least this long
 
 
@@ -42,9 +43,14 @@ def seconds_per_call(posts: DataFrame, scorers: Sequence[Callable[[DataFrame], D
     def repeated(times: int) -> DataFrame:
         return posts.withColumn(COPY, F.explode(F.sequence(F.lit(1), F.lit(times))))
 
-    found = []
+    found, plain = [], None
     for scorer in scorers:
-        _seconds(scorer(repeated(1)))  # compiles the code
+        took = _seconds(scorer(repeated(1)))  # compiles the code
+        if took >= LONG_SECONDS:
+            plain = plain or _seconds(repeated(1))
+            if took - plain >= LONG_SECONDS:
+                found.append((took - plain) * at_once / n_rows)
+                continue
         times = -(-FIRST_CALLS // n_rows)
         while True:
             rows = repeated(times)

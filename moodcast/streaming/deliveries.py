@@ -8,7 +8,7 @@ run again after a failure starts from the same ranges and so decides the same wa
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,11 +33,13 @@ def merged_ranges(ranges: DataFrame) -> DataFrame:
                                         F.sum("n_replays").alias("n_replays")).drop("run"))
 
 
-def sort_out(messages: DataFrame, seen: DataFrame, block: int = BLOCK) -> tuple[DataFrame, DataFrame]:
+def sort_out(messages: DataFrame, seen: DataFrame, block: int = BLOCK,
+             hold: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> tuple[DataFrame, DataFrame]:
     """The messages whose offsets are not in ``seen``, one row each, and the ranges seen afterwards.
 
     Rows of ``messages`` with one (topic, partition, offset) are whole copies.
-    They are counted inside tasks before any shuffle.
+    They are counted inside tasks before any shuffle. ``hold`` may persist the
+    counted rows, which both results are taken from.
     """
     counted = (messages.groupBy(*messages.columns).agg(F.count(F.lit(1)).alias("n_rows"))
                .withColumn("block", F.floor(F.col("offset") / block)))
@@ -45,7 +47,7 @@ def sort_out(messages: DataFrame, seen: DataFrame, block: int = BLOCK) -> tuple[
         *PLACE, "first_offset", "last_offset",
         F.explode(F.sequence(F.floor(F.col("first_offset") / block), F.floor(F.col("last_offset") / block))).alias("block")))
     same = [counted[c] == known[c] for c in (*PLACE, "block")] + [counted["offset"].between(known["first_offset"], known["last_offset"])]
-    marked = counted.join(known, same, "left").select(counted["*"], "first_offset", "last_offset")
+    marked = hold(counted.join(known, same, "left").select(counted["*"], "first_offset", "last_offset"))
     new = marked.where(F.col("first_offset").isNull())
     # Offsets in a row differ from their rank by the same number.
     rank = F.row_number().over(Window.partitionBy(*PLACE, "block").orderBy("offset"))
@@ -76,13 +78,19 @@ class DeliveredOffsets:
         Whoever writes them must do so under ``batch_id`` too, replacing what
         an earlier attempt of the batch wrote.
         """
-        batch = batch.persist()
+        held: list[DataFrame] = []
+
+        def hold(rows: DataFrame) -> DataFrame:
+            held.append(rows.persist())
+            return held[-1]
+
         try:
-            new, ranges = sort_out(batch, self.ranges(batch.sparkSession, batch_id))
+            new, ranges = sort_out(batch, self.ranges(batch.sparkSession, batch_id), hold=hold)
             self.log.write(ranges, batch_id)
             yield new
         finally:
-            batch.unpersist()
+            for rows in held:
+                rows.unpersist()
         # Recovery may repeat the newest batch, which needs the ranges before it; older ones have served.
         self._written.append(batch_id)
         while len(self._written) > 2:
