@@ -36,11 +36,13 @@ from math import ceil, comb
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodcast.functions.text import lexicon_tokens
+from moodcast.functions.text import lexicon_token_set
 from moodcast.operators.components import connected_components
+from moodcast.operators.once import with_columns_once
 from moodcast.operators.sizing import broadcast_if_small
 from moodcast.sources.workspace import ensure_checkpoint_dir
 
+SET_KEY = ["hash", "other_hash"]
 MAX_SUBSETS = 128  # that a short set may list
 MAX_GROUP = 5_000  # long sets that are paired directly; splitting smaller groups costs more than their pairs
 
@@ -59,13 +61,12 @@ def word_sets(texts: DataFrame) -> DataFrame:
     """text, n_docs and its sorted distinct word set, for texts with a non-empty set."""
     items = (texts.where(F.col("text").isNotNull()).groupBy("text")
              .agg(F.count(F.lit(1)).alias("n_docs")))
-    return (items.withColumn("wset", F.array_sort(F.array_distinct(lexicon_tokens("text"))))
-            .where(F.size("wset") > 0))
+    return with_columns_once(items, ["text", "n_docs"], {"wset": lexicon_token_set("text")}).where(F.size("wset") > 0)
 
 
-def _set_id(words):
-    """An id of a sorted word set."""
-    return F.sha2(F.to_json(words), 256)
+def _keyed(sets: DataFrame, words: str) -> DataFrame:
+    """``sets`` with SET_KEY, two hashes that tell the sorted word sets in ``words`` apart."""
+    return sets.withColumns({"hash": F.xxhash64(words), "other_hash": F.xxhash64(F.lit(1), words)})
 
 
 def longest_short_set(t: Fraction, max_subsets: int = MAX_SUBSETS) -> int:
@@ -79,19 +80,27 @@ def short_set_links(sets: DataFrame, t: Fraction, longest: int) -> DataFrame:
     Two sets that share ``k`` words are similar if ``k`` is at least
     ``t / (1 + t)`` times the sum of their sizes. If two sets meet at a subset
     of that size, both are also similar to the smallest set that lists it, so
-    links to that one are enough.
+    links to that one are enough. Two sets that both have more words than a
+    small subset are not similar by it, so only the set that equals it is
+    looked up there.
     """
     spark = sets.sparkSession
     kept = spark.createDataFrame(
         [(n, k, list(places)) for n in range(1, longest + 1) for k in range(ceil(t * n), n + 1) for places in combinations(range(n), k)],
         "n int, k int, places array<int>")
-    listed = (sets.withColumn("n", F.size("wset")).join(F.broadcast(kept), "n")
-              .select("sid", "n", "k", _set_id(F.transform("places", lambda i: F.get("wset", i))).alias("subset")))
-    hubs = (listed.groupBy("subset").agg(F.min(F.struct("n", "sid")).alias("hub"), F.count(F.lit(1)).alias("size"))
-            .where("size > 1").select("subset", "hub"))
-    return (listed.join(hubs, "subset")
-            .where((F.col("sid") != F.col("hub.sid"))
-                   & (F.col("k") * F.lit(t.numerator + t.denominator) >= F.lit(t.numerator) * (F.col("n") + F.col("hub.n"))))
+
+    def listed(which) -> DataFrame:
+        subsets = (sets.withColumn("n", F.size("wset")).join(F.broadcast(kept.where(which)), "n")
+                   .select("sid", "n", "k", F.transform("places", lambda i: F.get("wset", i)).alias("subset")))
+        return _keyed(subsets, "subset").drop("subset")
+
+    def enough(n, other):
+        return F.col("k") * F.lit(t.numerator + t.denominator) >= F.lit(t.numerator) * (n + other)
+
+    proper = F.col("k") < F.col("n")
+    hubs = listed(~proper | enough(F.col("k") + 1, F.col("k") + 1)).groupBy(SET_KEY).agg(F.min(F.struct("n", "sid")).alias("hub"))
+    return (listed(proper).join(hubs, SET_KEY)
+            .where((F.col("sid") != F.col("hub.sid")) & enough(F.col("n"), F.col("hub.n")))
             .select(F.col("hub.sid").alias("a"), F.col("sid").alias("b")))
 
 
@@ -206,8 +215,10 @@ def clusters(texts: DataFrame, threshold: float = 0.8, max_group: int = MAX_GROU
     ensure_checkpoint_dir(texts.sparkSession)
     t = Fraction(threshold).limit_denominator(10_000)
     # Word sets feed three branches; materialise them once.
-    items = word_sets(texts).withColumn("sid", _set_id("wset")).checkpoint()
-    sets = items.groupBy("sid", "wset").agg(F.min("text").alias("min_text"), F.count(F.lit(1)).alias("n_texts")).checkpoint()
+    items = _keyed(word_sets(texts), "wset").checkpoint()
+    # Links are found between short numbers, which stay the same once they are stored.
+    sets = (items.groupBy(*SET_KEY, "wset").agg(F.min("text").alias("min_text"), F.count(F.lit(1)).alias("n_texts"))
+            .withColumn("sid", F.monotonically_increasing_id()).checkpoint())
     short = longest_short_set(t)
     links = short_set_links(sets.select("sid", "wset"), t, short).unionByName(
         similar_set_pairs(sets.select("sid", "wset"), threshold, max_group, longer_than=short))
@@ -215,5 +226,5 @@ def clusters(texts: DataFrame, threshold: float = 0.8, max_group: int = MAX_GROU
     named = sets.drop("wset").join(component, "sid", "left").withColumn("component", F.coalesce("component", "sid"))
     found = (named.groupBy("component").agg(F.min("min_text").alias("cluster"), F.sum("n_texts").alias("size"))
              .where("size >= 2"))
-    return (items.join(named.join(found, "component").select("sid", "cluster", "size"), "sid")
+    return (items.join(named.join(found, "component").select(*SET_KEY, "cluster", "size"), SET_KEY)
             .select("text", "cluster", "size", "n_docs"))

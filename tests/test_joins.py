@@ -148,3 +148,22 @@ def test_near_duplicates_among_long_texts_with_one_ending(spark):
     assert got == want
     sets = near_duplicates.word_sets(spark.createDataFrame([(t,) for t in texts[300:]], "text string")).withColumnRenamed("text", "sid")
     assert near_duplicates.short_set_links(sets, Fraction(4, 5), 14).count() == 150
+
+
+def test_near_duplicates_of_short_texts_at_each_size(spark):
+    # Made-up texts of 3 to 14 words from a small pool, for thresholds that let
+    # sets meet at subsets that are no set themselves.
+    rng = random.Random(11)
+    texts = []
+    for n in range(3, 15):
+        base = rng.sample(range(40), n)
+        texts += [" ".join(f"w{w}" for w in {*base[i % 3:], *rng.sample(range(40), i % 3)}) for i in range(12)]
+    df = spark.createDataFrame([(t,) for t in texts], "text string")
+    for t in (0.6, 0.8, 0.9):
+        assert {r.text: (r.cluster, r.size) for r in near_duplicates.clusters(df, t).collect()} == brute_clusters(texts, t), t
+
+
+def test_words_of_a_text_are_split_once(spark):
+    sets = near_duplicates.word_sets(spark.createDataFrame([("Up, up and AWAY!",), ("...",)], "text string"))
+    assert [r.wset for r in sets.collect()] == [["and", "away", "up"]]
+    assert sets._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
