@@ -19,7 +19,8 @@ from functools import reduce
 
 from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression, NaiveBayes
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel, NaiveBayes
+from pyspark.ml.common import _py2java
 from pyspark.ml.feature import (
     IDF,
     HashingTF,
@@ -29,10 +30,12 @@ from pyspark.ml.feature import (
     VectorSlicer,
 )
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import DenseMatrix, Vectors
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodcast.functions.text import with_first_marks
+from moodcast.operators import wide_regression
 
 LABELS = ("positive", "negative", "neutral")
 NUM_FEATURES = 262144
@@ -160,8 +163,23 @@ def classifier_pipeline(kind: str, num_features: int = NUM_FEATURES) -> Pipeline
     return Pipeline(stages=[label_indexer(), *feature_stages(num_features), clf])
 
 
+def fit_wide_regression(lr: LogisticRegression, featurized: DataFrame, num_features: int, n_occurring: int,
+                        n_classes: int, buckets_per_block: int = 50_000) -> LogisticRegressionModel:
+    """The model that ``lr`` would fit, without a gradient on Spark's driver at every evaluation."""
+    rows = featurized.select("label_index", vector_entries("features").alias("entries"))
+    fitted = wide_regression.fit(rows, num_features, -(-n_occurring // buckets_per_block), n_classes,
+                                 lr.getMaxIter(), lr.getTol())
+    sc = featurized.sparkSession.sparkContext
+    matrix = DenseMatrix(n_classes, num_features, fitted.coefficients.ravel(order="F"))
+    model = LogisticRegressionModel(sc._jvm.org.apache.spark.ml.classification.LogisticRegressionModel(
+        lr.uid, _py2java(sc, matrix), _py2java(sc, Vectors.dense(fitted.intercepts)), n_classes, True))
+    model.iterations = fitted.iterations
+    return model
+
+
 def fit_classifiers(examples: DataFrame, kinds=("nb", "lr"), num_features: int = NUM_FEATURES,
-                    rows_per_partition: int = 200_000) -> dict[str, PipelineModel]:
+                    rows_per_partition: int = 200_000, gathered_buckets: int = 20_000
+                    ) -> dict[str, PipelineModel]:
     """Fit each classifier on the same training rows and the same fitted feature stages.
 
     The rows are checkpointed once, in one partition per ``rows_per_partition``
@@ -175,6 +193,10 @@ def fit_classifiers(examples: DataFrame, kinds=("nb", "lr"), num_features: int =
     optimiser iteration handles the occurring buckets instead of all
     ``num_features``. Naive Bayes keeps every bucket, because its smoothing
     spreads over all of them.
+
+    MLlib's optimiser takes 24 bytes for each occurring bucket to Spark's
+    driver, about a hundred times. Where more than ``gathered_buckets`` occur,
+    the same model is fitted with coefficients that stay on the executors.
     """
     rows = examples.select("text", "label")
     n = rows.count()
@@ -190,9 +212,14 @@ def fit_classifiers(examples: DataFrame, kinds=("nb", "lr"), num_features: int =
         elif kind == "lr":
             doc_freq = features.stages[-1].docFreq
             occurring = [i for i, d in enumerate(doc_freq) if d > 0]
+            lr = classifier_pipeline("lr", num_features).getStages()[-1]
+            if len(occurring) > gathered_buckets:
+                n_classes = len(features.stages[0].labelsArray[0])
+                fitted = fit_wide_regression(lr, featurized, num_features, len(occurring), n_classes)
+                models[kind] = PipelineModel(stages=[*features.stages, fitted])
+                continue
             slicer = VectorSlicer(inputCol="features", outputCol="active_features",
                                   indices=occurring)
-            lr = classifier_pipeline("lr", num_features).getStages()[-1]
             lr = lr.setFeaturesCol("active_features")
             fitted = lr.fit(slicer.transform(featurized))
             models[kind] = PipelineModel(stages=[*features.stages, slicer, fitted])

@@ -196,7 +196,7 @@ def train_logistic_regression(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def fit_iterations(lr_model) -> int:
     """Optimiser iterations of a freshly fitted logistic regression."""
-    return int(lr_model.summary.totalIterations)
+    return int(lr_model.summary.totalIterations if lr_model.hasSummary else lr_model.iterations)
 
 
 def _predictions(spark: SparkSession, tables_dir: str, paths: dict[str, str]) -> DataFrame:
