@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import time
 from collections.abc import Callable, Sequence
+from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,15 +18,18 @@ from pyspark.sql import functions as F
 LATENCY_COLUMNS = ("vader_latency", "nb_latency", "lr_latency")
 COPY = "copy_number"
 
-FIRST_CALLS, MOST_CALLS = 4_000, 30_000_000
+MOST_CALLS = 30_000_000
 MEASURABLE_SECONDS = 0.1
-LONG_SECONDS = 5  # beside this, the time to compile a scorer's code is small
 CLOCK_SECONDS = 1e-9  # a call takes at least this long
 
 
+def _run(job: DataFrame) -> None:
+    job.write.format("noop").mode("overwrite").save()
+
+
 def _seconds(job: DataFrame) -> float:
     start = time.perf_counter()
-    job.write.format("noop").mode("overwrite").save()
+    _run(job)
     return time.perf_counter() - start
 
 
@@ -43,18 +47,19 @@ def seconds_per_call(posts: DataFrame, scorers: Sequence[Callable[[DataFrame], D
     def repeated(times: int) -> DataFrame:
         return posts.withColumn(COPY, F.explode(F.sequence(F.lit(1), F.lit(times))))
 
-    found, plain = [], None
+    none = posts.withColumn(COPY, F.explode(F.slice(F.sequence(F.lit(1), F.lit(1)), 1, 0)))
+
+    @cache
+    def reading(times: int) -> float:
+        return _seconds(repeated(times))
+
+    _run(none)  # compiles the code and calls nothing
+    found = []
     for scorer in scorers:
-        took = _seconds(scorer(repeated(1)))  # compiles the code
-        if took >= LONG_SECONDS:
-            plain = plain or _seconds(repeated(1))
-            if took - plain >= LONG_SECONDS:
-                found.append((took - plain) * at_once / n_rows)
-                continue
-        times = -(-FIRST_CALLS // n_rows)
+        _run(scorer(none))
+        times = 1
         while True:
-            rows = repeated(times)
-            extra = _seconds(scorer(rows)) - _seconds(rows)
+            extra = _seconds(scorer(repeated(times))) - reading(times)
             if extra >= MEASURABLE_SECONDS or n_rows * times * 8 > MOST_CALLS:
                 break
             times *= 8

@@ -85,18 +85,23 @@ def lookup_if_small(lexicon: DataFrame) -> LexiconLookup | None:
 
 
 def score_columns(text: Column, lookup: LexiconLookup) -> dict[str, Column]:
-    """n_tokens, n_rated, valence_sum and score of a text, computed inside its row."""
+    """n_tokens, n_rated, valence_sum and score of a text, computed inside its row.
+
+    The score is normalised as the last step of its own sum, so each text is
+    split and looked up once for it. A text without rated words sums to 0,
+    which normalises to 0; a null text has no score.
+    """
     tokens = lexicon_tokens(text)
     rated = F.filter(F.transform(tokens, lookup.valence), lambda v: v.isNotNull())
-    valence_sum = F.aggregate(rated, F.lit(0.0), lambda acc, v: acc + v)
-    n_rated = F.size(rated).cast("bigint")
+
+    def add(total: Column, valence: Column) -> Column:
+        return total + valence
+
     return {
         "n_tokens": F.size(tokens).cast("bigint"),
-        "n_rated": n_rated,
-        "valence_sum": valence_sum,
-        "score": F.when(text.isNull(), F.lit(None).cast("double"))
-                  .when(n_rated == 0, F.lit(0.0))
-                  .otherwise(normalise_score(valence_sum)),
+        "n_rated": F.size(rated).cast("bigint"),
+        "valence_sum": F.aggregate(rated, F.lit(0.0), add),
+        "score": F.aggregate(rated, F.lit(0.0), add, lambda total: normalise_score(total)),
     }
 
 

@@ -19,7 +19,7 @@ prints are counted in their own windows whatever their delay.
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -106,15 +106,15 @@ def score_posts(messages: DataFrame, lexicon: DataFrame, out_dir: str, checkpoin
             "partition", "offset", F.col("timestamp").alias("broker_time"),
             seconds_to_timestamp("event_seconds").alias("event_time"), "user", "text")
         scored = enrich(good, lexicon, measure_latency=measure_latency, lookup=lookup)
-        logs["scored"].write(scored, batch_id)
+        written = Observation()
+        logs["scored"].write(scored.observe(written, F.count(F.lit(1)).alias("n_rows")), batch_id)
         rejects = batch.where(F.col("reason").isNotNull()).select(
             "partition", "offset", F.col("timestamp").alias("broker_time"),
             F.col("value").alias("raw_value"), "reason")
         logs["rejects"].write(rejects, batch_id)
-        spark = batch.sparkSession
-        n_rows = spark.read.parquet(f"{logs['scored'].path}/batch_id={batch_id}").count()
+        n_rows = written.get["n_rows"]
         if n_rows:
-            logs["batch_counts"].write(spark.createDataFrame([(n_rows,)], COUNT_SCHEMA), batch_id)
+            logs["batch_counts"].write(batch.sparkSession.createDataFrame([(n_rows,)], COUNT_SCHEMA), batch_id)
 
     wanted = messages.select("topic", "partition", "offset", "timestamp", "value")
     return _start(wanted.writeStream.foreachBatch(write_batch), checkpoint, trigger)

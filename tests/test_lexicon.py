@@ -58,6 +58,14 @@ def test_literal_plan_has_no_shuffle(spark):
     assert "Exchange" not in plan and "Python" not in plan
 
 
+def test_a_score_splits_each_text_once(spark):
+    posts = spark.createDataFrame([("a good day",)], "text string")
+    lookup = lex.lookup_if_small(lexicon_frame(spark))
+    scored = posts.select(lex.score_columns(F.col("text"), lookup)["score"].alias("score"))
+    physical = scored._jdf.queryExecution().executedPlan().toString()
+    assert physical.count("split(") == 1
+
+
 @settings(max_examples=10, deadline=None)
 @given(st.lists(st.text(alphabet=st.sampled_from(list("goodbatre :)!\t GOB")), max_size=30),
                 min_size=1, max_size=20))

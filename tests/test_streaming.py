@@ -56,6 +56,19 @@ def test_scoring_restart_and_replay_add_no_rows(spark, tmp_path):
     assert row.vader_latency >= 0 and row.nb_latency >= 0 and row.lr_latency >= 0
 
 
+def test_a_batch_of_rejects_has_no_count(spark, tmp_path):
+    """Made-up messages: three posts, then a batch with nothing but corrupt values."""
+    src, out, cp = (str(tmp_path / n) for n in ("topic", "out", "cp"))
+    lexicon = spark.createDataFrame([("good", 1.9)], "token string, valence double")
+    for rows in ([message(i, "good") for i in range(3)], [(None, b"{oops", "posts", 0, i, T0, 1) for i in (3, 4)]):
+        land(spark, src, rows)
+        stream = spark.readStream.schema(SCHEMAS["post_messages"]).parquet(src)
+        jobs.score_posts(stream, lexicon, out, cp, DRAIN).awaitTermination()
+    logs = jobs.scoring_logs(out)
+    assert [r.n_rows for r in logs["batch_counts"].read(spark).collect()] == [3]
+    assert (logs["scored"].read(spark).count(), logs["rejects"].read(spark).count()) == (3, 2)
+
+
 def test_batch_log_replay_overwrites(spark, tmp_path):
     log = BatchLog(str(tmp_path / "log"), "k string, n bigint")
     log.write(spark.createDataFrame([("a", 1)], "k string, n bigint"), 0)
