Mentions stream: leave out messages without a dollar sign first

Symptom: stream_symbol_mentions spent 559 JVM seconds and 67 GC seconds per input GB.
Evidence: every message was shuffled, kept in the de-duplication state and parsed as JSON, though only 316,542 of 911,528 hold a dollar sign, plain or escaped.
Fix: a text search drops the others before deliveries are compared; copies of a message are equal, so none is missed.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 659 -> 555 s, shuffle 0.71 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 2164 -> 1014 s, shuffle 4.13 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 2.07 -> 2.07 GB, longest task 23 -> 11 s, peak JVM execution memory of a task 202 -> 106 MB; with hot keys, at 1 GB of input CPU 636 -> 471 s, shuffle 0.71 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -86,6 +86,12 @@ def cashtag_symbols(text: Column | str) -> Column:
     return F.transform(found, lambda s: F.upper(s))
 
 
+def may_hold_cashtag(json_text: Column | str) -> Column:
+    """False for JSON text without a dollar sign, plain or escaped, so no string in it has a cashtag."""
+    t = _col(json_text)
+    return t.contains("$") | t.contains("\\u0024")
+
+
 def normalise_score(valence_sum: Column | str, alpha: float = 15.0) -> Column:
     """Map a valence sum into [-1, 1] as ``s / sqrt(s * s + alpha)``."""
     s = _col(valence_sum)

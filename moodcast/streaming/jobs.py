@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from moodcast.functions.text import cashtag_symbols
+from moodcast.functions.text import cashtag_symbols, may_hold_cashtag
 from moodcast.functions.time import seconds_to_timestamp, utc_floor
 from moodcast.operators import quotes, store
 from moodcast.operators.lexicon import lookup_if_small
@@ -260,8 +260,12 @@ MENTION_SCHEMA = "symbol string, hour timestamp, user string, n bigint"
 
 def symbol_mentions(messages: DataFrame, tickers: DataFrame, log_path: str, checkpoint: str,
                     trigger: dict | None = None) -> StreamingQuery:
-    """Running posts per (listed symbol, broker hour, user); a post counts once per symbol."""
-    good = good_post_stream(messages)
+    """Running posts per (listed symbol, broker hour, user); a post counts once per symbol.
+
+    Messages without a dollar sign are left out before deliveries are compared
+    and decoded: they mention nothing, and neither do their copies.
+    """
+    good = good_post_stream(messages.where(may_hold_cashtag(F.col("value").cast("string"))))
     listed = broadcast_if_small(tickers.select("symbol").distinct())
     m = (good.select("user", utc_floor("timestamp", 3600).alias("hour"),
                      F.explode(F.array_distinct(cashtag_symbols("text"))).alias("symbol"))

@@ -140,6 +140,20 @@ def test_reject_rates_count_each_delivery_once_across_restarts(spark, tmp_path):
     assert (second.n_messages, second.n_null_value, second.reject_rate) == (1, 1, 1.0)
 
 
+def test_only_messages_with_a_dollar_sign_are_remembered_for_mentions(spark, tmp_path):
+    """Made-up posts: plain and escaped cashtags, repeats, a price, no user, and odd values."""
+    src, log, cp = (str(tmp_path / n) for n in ("topic", "log", "cp"))
+    texts = ["$ACME up", "\\u0024acme \\u0024\\u0041CME", "$5 only", "no tag", "", "$OTHER"]
+    land(spark, src, [message(i, text, user=f"u{i}") for i, text in enumerate(texts)] + [message(0, "$ACME up", user="u0")]
+         + [(None, value, "posts", 0, i, T0, 1) for i, value in enumerate([None, b"", b'{"text": "$ACME"}', b"\xff$ACME", b'"$ACME"'], 10)])
+    tickers = spark.createDataFrame([("ACME",)], "symbol string")
+    query = jobs.symbol_mentions(spark.readStream.schema(SCHEMAS["post_messages"]).parquet(src), tickers, log, cp, DRAIN)
+    query.awaitTermination()
+    assert [(r.symbol, r.n_posts, r.n_users) for r in jobs.read_symbol_mentions(spark, log).collect()] == [("ACME", 3, 2)]
+    kept = [s["numRowsTotal"] for p in query.recentProgress for s in p["stateOperators"] if s["operatorName"] == "dedupe"]
+    assert max(kept) == 7
+
+
 def test_posts_of_a_partition_far_behind_are_scored(spark, tmp_path):
     """Made-up posts; partition 1 is two days behind partition 0."""
     src, out, cp = (str(tmp_path / n) for n in ("topic", "out", "cp"))
