@@ -39,7 +39,7 @@ def sort_out(messages: DataFrame, seen: DataFrame, block: int = BLOCK,
 
     Rows of ``messages`` with one (topic, partition, offset) are whole copies.
     They are counted inside tasks before any shuffle. ``hold`` may persist the
-    counted rows, which both results are taken from.
+    counted rows, which both results are taken from, and add columns to them.
     """
     counted = (messages.groupBy(*messages.columns).agg(F.count(F.lit(1)).alias("n_rows"))
                .withColumn("block", F.floor(F.col("offset") / block)))
@@ -56,7 +56,8 @@ def sort_out(messages: DataFrame, seen: DataFrame, block: int = BLOCK,
             .drop("block", "run"))
     again = (marked.where(F.col("first_offset").isNotNull()).groupBy(*PLACE, "first_offset", "last_offset")
              .agg(F.sum("n_rows").alias("n_replays")))
-    return new.select(messages.columns), merged_ranges(seen.unionByName(runs).unionByName(again))
+    return (new.drop("n_rows", "block", "first_offset", "last_offset"),
+            merged_ranges(seen.unionByName(runs).unionByName(again)))
 
 
 class DeliveredOffsets:
@@ -72,16 +73,20 @@ class DeliveredOffsets:
         return self.log.read_batch(spark, ids[-1]) if ids else spark.createDataFrame([], RANGES)
 
     @contextmanager
-    def first_deliveries(self, batch: DataFrame, batch_id: int) -> Iterator[DataFrame]:
+    def first_deliveries(self, batch: DataFrame, batch_id: int,
+                         decode: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> Iterator[DataFrame]:
         """The messages of a micro-batch that were not delivered before; remembers them.
 
-        Whoever writes them must do so under ``batch_id`` too, replacing what
-        an earlier attempt of the batch wrote.
+        They are persisted until the context ends, together with the columns
+        that ``decode`` adds, so each message is held and decoded once. Whoever
+        writes them must do so under ``batch_id`` too, replacing what an earlier
+        attempt of the batch wrote.
         """
         held: list[DataFrame] = []
 
         def hold(rows: DataFrame) -> DataFrame:
-            held.append(rows.persist())
+            held.append(decode(rows).persist())
+            held[-1].count()  # both results are read at the same time and would each decode what is not held yet
             return held[-1]
 
         try:

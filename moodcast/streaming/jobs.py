@@ -95,11 +95,9 @@ def score_posts(messages: DataFrame, lexicon: DataFrame, out_dir: str, checkpoin
     delivered = DeliveredOffsets(f"{out_dir}/delivered")
 
     def write_batch(messages: DataFrame, batch_id: int) -> None:
-        with delivered.first_deliveries(messages, batch_id) as new:
-            batch = parse_messages(new.drop("topic")).persist()
+        with delivered.first_deliveries(messages, batch_id, decode=parse_messages) as batch:
             if not batch.isEmpty():
                 write_scored(batch, batch_id)
-            batch.unpersist()
 
     def write_scored(batch: DataFrame, batch_id: int) -> None:
         good = batch.where(F.col("reason").isNull()).select(

@@ -69,6 +69,27 @@ def test_a_batch_of_rejects_has_no_count(spark, tmp_path):
     assert (logs["scored"].read(spark).count(), logs["rejects"].read(spark).count()) == (3, 2)
 
 
+def test_scored_posts_come_from_one_set_of_held_messages(spark, tmp_path, monkeypatch):
+    """Made-up posts, one delivered twice, one without members and one without a value."""
+    plans, write = {}, BatchLog.write
+
+    def noted(log, rows, batch_id):
+        plans[os.path.basename(log.path)] = rows._jdf.queryExecution().optimizedPlan().toString()
+        write(log, rows, batch_id)
+
+    monkeypatch.setattr(BatchLog, "write", noted)
+    src, out, cp = (str(tmp_path / n) for n in ("topic", "out", "cp"))
+    land(spark, src, [message(0, "good"), message(0, "good"), (None, b"{}", "posts", 0, 1, T0, 1), (None, None, "posts", 0, 2, T0, 1)])
+    lexicon = spark.createDataFrame([("good", 1.9)], "token string, valence double")
+    jobs.score_posts(spark.readStream.schema(SCHEMAS["post_messages"]).parquet(src), lexicon, out, cp, DRAIN).awaitTermination()
+    logs = jobs.scoring_logs(out)
+    assert [(r.offset, r.text) for r in logs["scored"].read(spark).collect()] == [(0, "good")]
+    assert sorted((r.offset, r.reason) for r in logs["rejects"].read(spark).collect()) == [(1, "no_text"), (2, "null_value")]
+    for name in ("scored", "rejects"):
+        held_from = plans[name].index("InMemoryRelation")
+        assert plans[name].count("InMemoryRelation") == 1 and "parseJson" not in plans[name][:held_from]
+
+
 def test_batch_log_replay_overwrites(spark, tmp_path):
     log = BatchLog(str(tmp_path / "log"), "k string, n bigint")
     log.write(spark.createDataFrame([("a", 1)], "k string, n bigint"), 0)
