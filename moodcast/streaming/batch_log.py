@@ -58,10 +58,18 @@ class BatchLog:
         """The rows one batch wrote."""
         return spark.read.schema(self.schema).parquet(f"{self.path}/batch_id={batch_id}")
 
-    def latest_per_key(self, spark: SparkSession, keys: list[str]) -> DataFrame:
-        """For each key, the row from the newest batch that wrote it."""
+    def latest_per_key(self, spark: SparkSession, keys: list[str], repeated: bool = False) -> DataFrame:
+        """For each key, the row from the newest batch that wrote it.
+
+        A batch of a running aggregate holds each key once. So a log of one
+        batch, as a backfill leaves it, is read as it is, without a shuffle.
+        With ``repeated``, a batch may hold a key more than once, and the
+        greatest of its rows counts.
+        """
         df = self.read(spark)
         cols = [c for c in df.columns if c not in keys and c != "batch_id"]
+        if not repeated and len(self.batch_ids(spark)) == 1:
+            return df.select(*keys, *cols)
         newest = F.max(F.struct("batch_id", *cols)).alias("__m")
         return df.groupBy(*keys).agg(newest).select(*keys, *[F.col(f"__m.{c}").alias(c)
                                                              for c in cols])

@@ -400,7 +400,7 @@ def read_quote_bars(spark, out_dir: str) -> DataFrame:
 
 def read_quote_status(spark, out_dir: str) -> DataFrame:
     """Status of every fetch seen."""
-    return BatchLog(f"{out_dir}/status", QUOTE_STATUS_SCHEMA).latest_per_key(spark, ["fetch_id"])
+    return BatchLog(f"{out_dir}/status", QUOTE_STATUS_SCHEMA).latest_per_key(spark, ["fetch_id"], repeated=True)
 
 
 # --- model scoring ---------------------------------------------------------

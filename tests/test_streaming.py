@@ -99,6 +99,25 @@ def test_batch_log_replay_overwrites(spark, tmp_path):
     assert [tuple(r) for r in log.latest_per_key(spark, ["k"]).collect()] == [("a", 2)]
 
 
+def test_a_log_of_one_batch_is_read_without_a_shuffle(spark, tmp_path):
+    schema = "k string, n bigint, m bigint"
+    log = BatchLog(str(tmp_path / "log"), schema)
+
+    def latest():
+        rows = log.latest_per_key(spark, ["k"])
+        return rows._jdf.queryExecution().executedPlan().toString().count("Exchange"), {tuple(r) for r in rows.collect()}
+
+    assert latest()[1] == set()
+    log.write(spark.createDataFrame([("a", 1, 1), (None, 1, None), ("b", 1, 1)], schema), 3)
+    assert latest() == (0, {("a", 1, 1), (None, 1, None), ("b", 1, 1)})
+    log.write(spark.createDataFrame([("a", 2, None), (None, 2, 2)], schema), 4)
+    shuffles, rows = latest()
+    assert shuffles and rows == {("a", 2, None), (None, 2, 2), ("b", 1, 1)}
+    twice = BatchLog(str(tmp_path / "twice"), schema)
+    twice.write(spark.createDataFrame([("a", 1, 1), ("a", 2, 1)], schema), 0)
+    assert [tuple(r) for r in twice.latest_per_key(spark, ["k"], repeated=True).collect()] == [("a", 2, 1)]
+
+
 def test_recent_mood_stream_equals_batch_in_several_batches(spark, tmp_path):
     folder = tables_dir("sf0.001")
     store = spark.read.parquet(os.path.join(folder, "scored_posts.parquet"))
